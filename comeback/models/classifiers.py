@@ -16,6 +16,7 @@ from comeback.operators.encoding import MAX_CATEGORIES
 from comeback.operators.features import FEATURES
 from comeback.operators.splits import SEED
 from comeback.sources import folders
+from comeback.sources.workspace import checkpoint
 
 # Class i is always label i. Indexing by frequency would invert the probability whenever buyers are
 # the majority, and lose a class when only one label occurs.
@@ -90,6 +91,10 @@ class Learner(ABC):
     def _stages(self, vector: str) -> list[Estimator]:
         """The stages from the assembled ``vector`` column to the prediction."""
 
+    def _examples(self, rows: DataFrame) -> DataFrame:
+        """The labelled rows as the ensemble takes them."""
+        return rows
+
     def fit(self, rows: DataFrame) -> Classifier:
         """Learn ``label`` from ``rows``. They are read several times, so checkpoint them first."""
         if rows.isEmpty():
@@ -100,7 +105,7 @@ class Learner(ABC):
         ensemble.setParams(maxDepth=self.max_depth, seed=self.seed, predictionCol="_class")
         ensemble.setRawPredictionCol("_raw").setProbabilityCol("_chances")
         pipeline = Pipeline(stages=[assembler, *encoders, ensemble])
-        return Classifier(pipeline.fit(rows.select(*self.features, label)))
+        return Classifier(pipeline.fit(self._examples(rows.select(*self.features, label))))
 
 
 @dataclass(frozen=True)
@@ -109,6 +114,11 @@ class BoostedTrees(Learner):
 
     step: float = 0.1
 
+    def _examples(self, rows: DataFrame) -> DataFrame:
+        # Boosting passes over its input once per level of every tree. An idle customer repeats the
+        # same row in snapshot after snapshot, and one weighted row teaches the same as its copies.
+        return checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+
     def _stages(self, vector: str) -> list[Estimator]:
         return [
             MinMaxScaler(inputCol=vector, outputCol="_scaled"),
@@ -118,7 +128,9 @@ class BoostedTrees(Learner):
                 maxCategories=MAX_CATEGORIES,
                 handleInvalid="keep",
             ),
-            GBTClassifier(featuresCol="_indexed", maxIter=self.trees, stepSize=self.step),
+            GBTClassifier(
+                featuresCol="_indexed", weightCol="_copies", maxIter=self.trees, stepSize=self.step
+            ),
         ]
 
 

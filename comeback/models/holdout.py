@@ -70,7 +70,7 @@ def train_and_classify(learner: Learner, rows: DataFrame) -> DataFrame:
     )
 
 
-def score_out_of_time(classifier: Classifier, later_rows: DataFrame) -> DataFrame:
-    """Add ``probability``, ``prediction`` and their ``auc`` to the rows of a later month."""
-    scored = classifier.score(later_rows).withColumn("prediction", predicted_label())
-    return with_measures(scored, auc=overall_auc(scored, "probability"))
+def with_prediction_and_auc(scored: DataFrame) -> DataFrame:
+    """Add ``prediction`` and the overall ``auc`` to scored rows that the model never saw."""
+    predicted = scored.withColumn("prediction", predicted_label())
+    return with_measures(predicted, auc=overall_auc(scored, "probability"))

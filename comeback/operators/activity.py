@@ -89,7 +89,7 @@ def gap_histogram(lines: DataFrame) -> DataFrame:
 
 
 def _standings(lines: DataFrame, months: Sequence[int]) -> DataFrame:
-    """Where each customer stands at each snapshot, from a single shuffle of one row per task."""
+    """Where each customer stands at each snapshot. One aggregate serves all of them."""
     watched = sorted({*months, *(month - 1 for month in months)})
     customers = (
         attributable(lines)

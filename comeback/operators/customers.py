@@ -47,7 +47,7 @@ def non_buyer_history(lines: DataFrame, month: str) -> DataFrame:
 
 
 def month_days(lines: DataFrame) -> DataFrame:
-    """First and last active day and the line count per customer and month; works on streams too.
+    """First and last active day and the line count per customer and month.
 
     Cancellations count like any line. Undated lines form a row whose month and days are null.
     """

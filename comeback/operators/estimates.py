@@ -22,7 +22,7 @@ CUSTOMER_SKETCH_BITS = 12
 MONTH_SKETCH_BITS = 14
 
 # A percentile's rank is off by at most one row in this many.
-RANK_ACCURACY = 10_000
+RANK_ACCURACY = 2_000
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 AUC_POINTS = 2_000
 
@@ -97,7 +97,7 @@ def feature_quantiles(rows: DataFrame, percents: Sequence[int] = PERCENTS) -> Da
 
 
 def approximate_auc(rows: DataFrame, score: str, groups: Sequence[str]) -> DataFrame:
-    """Per group, exact label counts and the ROC area within 0.001, in one pass with no sort.
+    """Per group, exact label counts and the ROC area within 0.0015, in one pass with no sort.
 
     Each label's scores are stood in for by ``AUC_POINTS`` evenly spaced quantiles. That moves the
     label's distribution, and with it the area, by at most half a step plus the rank error.

@@ -47,15 +47,13 @@ def feature_columns(names: Sequence[str] = FEATURES) -> list[Column]:
     The gaps between consecutive buying days add up to last day minus first day. The delay divides
     that by the number of days, not of gaps, so a one-time buyer has a delay of 0.
     """
-    delay = F.datediff("last_day", "first_day") / F.col("total_buying_days")
-    delays = {DELAY: delay, DELAY_IN_MONTHS: delay / DAYS_PER_MONTH}
+    delay = "datediff(last_day, first_day) / total_buying_days"
+    delays = {DELAY: delay, DELAY_IN_MONTHS: f"{delay} / {DAYS_PER_MONTH}"}
 
-    def feature(name: str) -> Column:
-        if name in delays:
-            return delays[name]
-        return F.zeroifnull(name).cast(FEATURE_TYPES.get(name, "bigint"))
+    def feature(name: str) -> str:
+        return delays.get(name, f"CAST(zeroifnull({name}) AS {FEATURE_TYPES.get(name, 'bigint')})")
 
-    return [feature(name).alias(name) for name in names]
+    return [F.expr(f"{feature(name)} AS {name}") for name in names]
 
 
 def training_set(lines: DataFrame, months: Iterable[str], lookback: int | None = None) -> DataFrame:

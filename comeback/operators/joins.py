@@ -1,11 +1,13 @@
 """Filter a large table by a set of keys without letting one key overload a task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.sources.workspace import checkpoint
 
-# The most 64-bit keys that are ever broadcast: some tens of megabytes.
+# The most short keys that are ever broadcast: some tens of megabytes.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -46,23 +48,20 @@ def _heavy_customers(lines: DataFrame, limit: int) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
-    """Mark 64-bit keys for broadcast if ``at_most``, a bound on their number, allows it."""
-    return F.broadcast(keys) if at_most <= BROADCAST_KEYS else keys
+    """Mark short keys for broadcast if ``at_most``, a bound on their number, allows it."""
+    return F.broadcast(keys) if at_most <= BROADCAST_KEYS else keys.distinct()
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, at_most: int) -> DataFrame:
-    """The distinct ``rows`` that a much larger table with the same columns lacks.
+def not_yet_stored(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], at_most: int
+) -> DataFrame:
+    """One of the ``rows`` for each ``key`` that the much larger table ``stored`` lacks.
 
-    If ``at_most``, a bound on the number of rows, is small, their hashes are broadcast to thin out
-    the stored table during its scan, so that only likely matches are shuffled and compared.
+    If ``at_most``, a bound on the number of rows, is small, hashes of their keys are broadcast to
+    thin the stored table out during its scan, so that only likely matches are shuffled and compared.
     """
-    columns = rows.columns
+    stored = stored.select(*key)
     if at_most <= BROADCAST_KEYS:
-        hashes = F.broadcast(rows.select(F.xxhash64(*columns).alias("_hash")))
-        stored = stored.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
-    # Grouping, unlike an anti join, merges copies of a frequent row before the shuffle.
-    marked = rows.withColumn("_stored", F.lit(False)).unionByName(
-        stored.withColumn("_stored", F.lit(True))
-    )
-    known = marked.groupBy(*columns).agg(F.max("_stored").alias("_stored"))
-    return known.where(~F.col("_stored")).drop("_stored")
+        hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
+        stored = stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    return rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")

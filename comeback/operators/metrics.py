@@ -96,6 +96,17 @@ def confusion(rows: DataFrame, prediction: str, groups: Sequence[str] = ()) -> D
     )
 
 
+def calibration(rows: DataFrame, probability: str, bands: int = 10) -> DataFrame:
+    """Predicted against observed buying rates, in equally wide bands of probability from 1 up."""
+    band = F.least(F.floor(F.col(probability) * bands) + 1, F.lit(bands)).cast("int")
+    return rows.groupBy(band.alias("band")).agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("label") == 1).alias("buyers"),
+        F.avg(probability).alias("predicted_rate"),
+        F.avg("label").alias("observed_rate"),
+    )
+
+
 def log_loss(rows: DataFrame, probability: str, groups: Sequence[str] = ()) -> DataFrame:
     """Per group, the mean negative logarithm of the chance given to the true label."""
     chance = F.when(F.col("label") == 1, F.col(probability)).otherwise(1 - F.col(probability))

@@ -16,9 +16,10 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>`` (up to and including the row) and ``all_<amount>`` per group.
 
-    ``order`` must be unique within a group, and groups must not be null. Rows are cut into ranges
-    of similar size; each range is summed by itself and offset by the ranges before it. The only
-    window over a whole group sees one row per range.
+    Rows are cut into ranges of similar size; each range is summed by itself and offset by the ranges
+    before it. The offsets, fewer than ranges plus groups, are all that is broadcast or passes through
+    a window over a whole group. So this is for a few large groups, such as months or features; many
+    small ones need only a plain window. Groups must not be null, and ``order`` must be unique in each.
     """
     # Range bounds come from a sample, so the checkpoint pins them for both uses and for retries.
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
@@ -37,11 +38,15 @@ def running_totals(
 
     in_range = Window.partitionBy(*place).orderBy(*order)
     in_range = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(in_range) for name in amounts
-    }
-    totalled = ranged.join(offsets, place).withColumns(running)
-    return totalled.select(*rows.columns, *running, *[f"all_{name}" for name in amounts])
+    # One range per task: hashing the range numbers would put several in some tasks and none in others.
+    tasks = max(ranged.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    spread = ranged.repartitionById(tasks, "_range")
+    summed = spread.withColumns({f"_within_{name}": F.sum(name).over(in_range) for name in amounts})
+    return summed.join(F.broadcast(offsets), place).select(
+        *rows.columns,
+        *[F.expr(f"_before_{name} + _within_{name} AS running_{name}") for name in amounts],
+        *[f"all_{name}" for name in amounts],
+    )
 
 
 def with_rank(

@@ -62,9 +62,5 @@ def in_billing_period(lines: DataFrame, begin_month: str, end_month: str) -> Dat
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each feed message once, however often it was delivered.
-
-    On a stream this keeps every id in the state store. There is no watermark on purpose: the feed
-    sets no limit on how late a message or its redelivery may come.
-    """
+    """Each feed message once, however often it was delivered."""
     return messages.dropDuplicates(["message_id"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.lines import sum_or_zero
 from comeback.operators.features import FEATURES, feature_values
-from comeback.operators.metrics import roc_auc
+from comeback.operators.metrics import cumulative_labels, roc_auc
 from comeback.sources.literals import small_frame
 
 
@@ -24,6 +24,24 @@ def feature_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def feature_drift(rows: DataFrame, month: str) -> DataFrame:
+    """How far each feature's distribution in snapshot ``month`` lies from that in all the others.
+
+    ``distance`` is the Kolmogorov-Smirnov statistic: the largest difference, over all values,
+    between the two sides' shares of rows at or below the value. It is null if a side has no rows.
+    """
+    sides = rows.withColumn("label", (F.col("snapshot_month") == month).cast("int"))
+    counts = cumulative_labels(feature_values(sides, ["label"]), "value", ["feature"])
+    month_share = F.try_divide("running_positives", "all_positives")
+    baseline_share = F.try_divide("running_negatives", "all_negatives")
+    means = [
+        F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side)).alias(name)
+        for name, side in (("baseline_mean", "negatives"), ("month_mean", "positives"))
+    ]
+    distance = F.max(F.abs(month_share - baseline_share)).alias("distance")
+    return counts.groupBy("feature").agg(*means, distance)
+
+
 def feature_auc(rows: DataFrame) -> DataFrame:
     """The ROC area of each feature used alone as a score: the baselines for a trained model."""
     areas = roc_auc(feature_values(rows, ["label"]), "value", ["feature"])

@@ -103,7 +103,7 @@ def control_totals(lines: DataFrame, *groups: str) -> DataFrame:
 
 
 def daily_spend(messages: DataFrame) -> DataFrame:
-    """Daily purchase and cancellation totals of feed messages; works on streams too.
+    """Daily purchase and cancellation totals of feed messages.
 
     A line is late if it was posted in a later calendar month than it is dated.
     """

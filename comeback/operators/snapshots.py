@@ -62,15 +62,15 @@ class Snapshots:
         """
         values = partials.drop("customer_id", "history_bits", "label_bits").columns
         names = F.lit([format_month(month) for month in self.months])
-        copies = partials.repartition("customer_id").select(
-            "*", F.posexplode(names).alias("bit", "snapshot_month")
-        )
-        in_history = F.getbit("history_bits", "bit") == 1
-        label = F.coalesce(F.getbit("label_bits", "bit"), F.lit(0))
-        return copies.where(in_history | (label == 1)).select(
-            *ROW_KEY,
-            *[F.when(in_history, F.col(name)).alias(name) for name in values],
-            label.alias("label"),
+        return (
+            partials.repartition("customer_id")
+            .select("*", F.posexplode(names).alias("bit", "snapshot_month"))
+            .where("getbit(history_bits, bit) = 1 OR getbit(label_bits, bit) = 1")
+            .selectExpr(
+                *ROW_KEY,
+                *[f"IF(getbit(history_bits, bit) = 1, {name}, NULL) AS {name}" for name in values],
+                "coalesce(getbit(label_bits, bit), 0) AS label",
+            )
         )
 
     def _first_month(self) -> int | None:

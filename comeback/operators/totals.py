@@ -20,16 +20,19 @@ from comeback.functions.lines import (
 from comeback.functions.months import month_number
 from comeback.operators.preparation import attributable
 
-# How two partial totals become one; every other total is summed.
-_COMBINERS = {"first_day": F.min, "last_day": F.max, "label": F.max}
+
+def _combiner(name: str) -> str:
+    """The aggregate that makes one total of several; it follows from the total's name."""
+    if name.startswith("first_"):
+        return "min"
+    return "max" if name.startswith("last_") or name == "label" else "sum"
 
 
 def combine(totals: DataFrame, *keys: str) -> DataFrame:
     """Add partial totals up to one row per key. A null total contributes nothing."""
     names = [name for name in totals.columns if name not in keys]
-    return totals.groupBy(*keys).agg(
-        *[_COMBINERS.get(name, F.sum)(name).alias(name) for name in names]
-    )
+    combined = [F.expr(f"{_combiner(name)}({name}) AS {name}") for name in names]
+    return totals.groupBy(*keys).agg(*combined)
 
 
 def with_purchases(totals: DataFrame) -> DataFrame:
@@ -60,14 +63,13 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
         F.count("*").alias("purchase_lines"),
         F.count_if(is_domestic()).alias("domestic_lines"),
     )
-    cancelled = F.col("cancelled")
     of_purchases = months.drop("customer_id", "month", "cancelled").columns
     of_cancellations = ["total_spend", "total_quantity", "total_distinct_month"]
-    return months.select(
+    return months.selectExpr(
         "customer_id",
         "month",
-        *[F.when(~cancelled, F.col(name)).alias(name) for name in of_purchases],
-        *[F.when(cancelled, F.col(name)).alias(f"{name}_c") for name in of_cancellations],
+        *[f"IF(cancelled, NULL, {name}) AS {name}" for name in of_purchases],
+        *[f"IF(cancelled, {name}, NULL) AS {name}_c" for name in of_cancellations],
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from comeback.operators.reports import control_totals
 from comeback.parallel import map_concurrently
+from comeback.plans.ledger import Ledger
 from comeback.sources.delimited import Dialect, parse_records, read_text_lines
 from comeback.sources.files import read_lines, write_lines
 from comeback.sources.schemas import ARCHIVE_SCHEMA, LINE_COLUMNS, LINE_SCHEMA
@@ -80,11 +81,19 @@ def load_lines(
     """Invoice lines from files of any format.
 
     CSV goes through a record table at ``records_path``, so that it is validated and parsed only
-    once. Other formats are read in place, with ``columns`` as the names of their eight fields.
+    once. The formats ``records`` and ``ledger`` are a stored ``RecordTable`` and ``Ledger``. Spark's
+    other formats are read in place, with ``columns`` as the names of their eight fields.
     """
-    if file_format.lower() == "csv":
-        return ingest_files(spark, input_path, records_path, dialect).lines().drop("file_name")
-    return read_lines(spark, input_path, file_format, columns)
+    match file_format.lower():
+        case "csv":
+            lines = ingest_files(spark, input_path, records_path, dialect).lines()
+        case "records":
+            lines = RecordTable(spark, input_path).existing().lines()
+        case "ledger":
+            lines = Ledger(spark, input_path).existing().read()
+        case _:
+            lines = read_lines(spark, input_path, file_format, columns)
+    return lines.select(*LINE_COLUMNS)
 
 
 def audit_archive(archive: DataFrame, quarantine_path: str, dialect: Dialect = Dialect()) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.lines import line_spend, money_sum
 from comeback.functions.months import month_of, or_unknown
-from comeback.operators.preparation import distinct_messages
+from comeback.operators.joins import not_yet_stored
 from comeback.sources.schemas import LINE_SCHEMA
 from comeback.sources.tables import Table
 
@@ -21,23 +21,25 @@ class Ledger(Table):
         schema = f"{LINE_SCHEMA}, message_id bigint, invoice_month string"
         super().__init__(spark, path, schema, partition_by=["invoice_month"])
 
-    def open_with(self, lines: DataFrame) -> None:
+    def open_with(self, rows: DataFrame) -> None:
         """Store the lines that precede the feed, unless that has been done.
 
         They lie roughly in date order, so each task meets few months and no shuffle is needed.
         """
-        opening = _with_month(lines).withColumn("message_id", F.lit(None).cast("bigint"))
-        self.append(opening, "opening")
+        super().open_with(_with_month(rows).withColumn("message_id", F.lit(None)))
 
     def merge(self, feed: DataFrame) -> None:
         """Add each message that is not stored yet to its own month. No stored file is rewritten.
 
-        Parquet's null counts let the search for stored ids skip all of the opening lines.
+        Only the feed's own months are searched for stored ids, and within them Parquet's null
+        counts skip the opening lines.
         """
-        stored = self.read().select("message_id").dropna()
-        new = distinct_messages(feed).join(stored, "message_id", "left_anti")
+        delivered = _with_month(feed)
+        per_month = dict(delivered.groupBy("invoice_month").count().collect())
+        stored = self.read().where(F.col("invoice_month").isin(*per_month) & F.isnotnull("message_id"))
+        new = not_yet_stored(delivered, stored, ["message_id"], sum(per_month.values()))
         # A rebalance gathers each month into few files, but splits a month too large for one task.
-        self.append(_with_month(new).hint("rebalance", "invoice_month"))
+        self.append(new.hint("rebalance", "invoice_month"))
 
     def reconciliation(self) -> DataFrame:
         """Per month: opening lines, lines from the feed, their sum, and the spend of all."""

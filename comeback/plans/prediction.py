@@ -25,6 +25,10 @@ from comeback.sources.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 OUT_OF_TIME = "out_of_time"
+SCORES_SCHEMA = (
+    "snapshot_month string, customer_id bigint, label int, split string, gbt_probability double, "
+    "forest_probability double, gbt_test_auc double, forest_test_error double"
+)
 RANKING_SCHEMA = (
     "customer_id bigint, total_spend double, total_distinct_month bigint, probability double, "
     "propensity_rank bigint"
@@ -41,6 +45,13 @@ class PredictionRun:
     forest_test_error: float | None
     scores: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Store the models under ``gbt`` and ``forest``, and the table ``scores``."""
+        spark = self.scores.sparkSession
+        self.boosted.save(spark, f"{folder}/gbt")
+        self.forest.save(spark, f"{folder}/forest")
+        Table(spark, f"{folder}/scores", SCORES_SCHEMA).replace(self.scores)
+
 
 def run_prediction(
     spark: SparkSession,

@@ -62,7 +62,7 @@ class RefreshableTrainingSet:
 
     def open_with(self, lines: DataFrame) -> None:
         """Store the training set of the ledger, unless that has been done."""
-        self.table.upsert(training_set(lines, self.months), "opening")
+        self.table.open_with(training_set(lines, self.months))
 
     def refresh(self, lines: DataFrame, feed: DataFrame) -> DataFrame:
         """Bring the table up to date with the ledger ``lines`` plus all ``feed`` messages so far.

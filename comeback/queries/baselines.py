@@ -7,6 +7,7 @@ from comeback.operators.features import labelled_spend, training_set
 from comeback.queries import sql_parts as sql
 from comeback.queries.inputs import (
     MODEL_MONTHS,
+    SCORING_MONTH,
     TRAINING_MONTHS,
     WATCHED_MONTHS,
     ledger,
@@ -26,6 +27,29 @@ SELECT snapshot_month, feature, count(*) AS row_count, min(value) AS min_value,
 FROM {sql.long_form(sql.labelled_rows(sql.snapshots(MODEL_MONTHS)))} GROUP BY 1, 2"""
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved from the training months to the scoring month.
+
+    Lifetime totals only grow, so this shows when a model is due for retraining.
+    """
+    rows = training_set(ledger(spark, data_dir), MODEL_MONTHS)
+    return profiling.feature_drift(rows, SCORING_MONTH)
+
+
+FEATURE_DRIFT_SQL = f"""
+SELECT feature, avg(value) FILTER (NOT later) AS baseline_mean,
+       avg(value) FILTER (later) AS month_mean, max(abs(month_share - baseline_share)) AS distance
+FROM (
+    SELECT *,
+           sum(later::INT) OVER so_far / nullif(sum(later::INT) OVER whole, 0) AS month_share,
+           sum(1 - later::INT) OVER so_far / nullif(sum(1 - later::INT) OVER whole, 0)
+           AS baseline_share
+    FROM (SELECT *, snapshot_month = '{SCORING_MONTH}' AS later
+          FROM {sql.long_form(sql.labelled_rows(sql.snapshots(MODEL_MONTHS)))})
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value))
+GROUP BY 1"""
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each feature among buyers and non-buyers."""
     return estimates.feature_quantiles(training_rows(spark, data_dir))

@@ -7,6 +7,7 @@ from comeback.models import experiments, holdout
 from comeback.models.classifiers import BoostedTrees, RandomForest
 from comeback.models.inspection import forest_rules, importance_table
 from comeback.models.rule_tree import grow_rule_tree
+from comeback.operators import metrics
 from comeback.operators.features import FEATURES, training_set
 from comeback.operators.snapshots import ROW_KEY
 from comeback.operators.splits import split_rows
@@ -60,11 +61,26 @@ def forest_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.train_and_classify(RandomForest(), rows).drop(*FEATURES)
 
 
-def gbt_out_of_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the scoring month with the boosted trees, and measure how well they hold up."""
+def _scored_later_month(spark: SparkSession, data_dir: str) -> DataFrame:
     training, later = training_and_later_rows(spark, data_dir, SCORING_MONTH)
-    classifier = holdout.fit_train_side(BoostedTrees(), split_rows(training))
-    return holdout.score_out_of_time(classifier, later).drop("snapshot_month", *FEATURES)
+    return holdout.fit_train_side(BoostedTrees(), split_rows(training)).score(later)
+
+
+def gbt_out_of_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score a month after the training months with the boosted trees, and see how they hold up."""
+    scored = _scored_later_month(spark, data_dir)
+    return holdout.with_prediction_and_auc(scored).drop("snapshot_month", *FEATURES)
+
+
+def gbt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the boosted trees' probabilities in the scoring month can be taken at face value."""
+    return metrics.calibration(_scored_later_month(spark, data_dir), "probability")
+
+
+def gbt_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the scoring month's buyers a campaign reaches by following the boosted trees."""
+    scores = _scored_later_month(spark, data_dir).select("customer_id", "label", "probability")
+    return metrics.decile_lift(checkpoint(scores), "probability")
 
 
 def next_month_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

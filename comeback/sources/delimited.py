@@ -2,7 +2,7 @@
 
 Spark's CSV reader guesses its way through stray quotes and loosely written numbers, so a damaged
 record could pass as a sale. Here files are read as splittable text, each line's form is checked,
-and only then is it converted to the declared schema. A bad line keeps its raw text and a reason.
+and only then are its fields cast to the declared schema. A bad line keeps its raw text and a reason.
 """
 
 import re
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from comeback.sources import folders
-from comeback.sources.files import batch_limit
-from comeback.sources.schemas import EXPORT_COLUMNS, LINE_COLUMNS, LINE_SCHEMA
+from comeback.sources.files import file_stream
+from comeback.sources.schemas import EXPORT_COLUMNS, LINE_COLUMNS, LINE_TYPES
+
+ISO_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # How numbers must be written; the digit counts keep each within its column's type.
 NUMBER_FORMS = {
@@ -23,10 +25,35 @@ NUMBER_FORMS = {
     "customer_id": "[0-9]{1,18}",
 }
 
+# The parts of a date format: numeric fields, quoted text, and punctuation.
+_DATE_PART = re.compile(r"(yyyy|MM?|dd?|HH?|mm?|ss?|S{2,6})|'([^']+)'|([^A-Za-z'])")
+
 
 def _literal(text: str) -> str:
     """A Java pattern that matches exactly ``text``, inside or outside a character class."""
-    return "".join(rf"\x{{{ord(char):x}}}" for char in text)
+    return "".join(char if char.isalnum() else f"\\{char}" for char in text)
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
+
+
+def _date_form(date_format: str) -> tuple[str, str]:
+    """The pattern of a date in ``date_format``, and the replacement that puts it in ISO order."""
+    parts = _DATE_PART.findall(date_format)
+    letters = [field[0] for field, _, _ in parts if field]
+    if _DATE_PART.sub("", date_format) or sorted(letters) != sorted({*letters, *"yMd"}):
+        raise ValueError(f"expected yyyy, M, d and perhaps H, m, s, S once each: {date_format!r}")
+    pattern = ""
+    for field, quoted, punctuation in parts:
+        if not field:
+            pattern += _literal(quoted or punctuation)
+        elif field == "yyyy":
+            pattern += "(?<y>(?!0000)[0-9]{4})"
+        else:
+            pattern += f"(?<{field[0]}>[0-9]{{{len(field)},{max(len(field), 2)}}})"
+    groups = {letter: f"${{{letter}}}" if letter in letters else "0" for letter in "yMdHmsS"}
+    return pattern, "{y}-{M}-{d} {H}:{m}:{s}.{S}".format(**groups)
 
 
 @dataclass(frozen=True)
@@ -39,44 +66,49 @@ class Dialect:
 
     separator: str = ","
     header: bool = True
-    date_format: str = "yyyy-MM-dd HH:mm:ss"
+    date_format: str = ISO_DATE_FORMAT
     line_end: str | None = None
 
     def __post_init__(self):
-        if len(self.separator) != 1 or self.separator in '"\r\n.-0123456789' + self.date_format:
-            raise ValueError(f"{self.separator!r} can't separate fields that hold these values")
-        if re.search("[A-Za-z]", re.sub("'[^']*'|[yMdHmsS]", "", self.date_format)):
-            raise ValueError(f"the date format may hold only numeric fields: {self.date_format!r}")
+        if len(self.separator) != 1 or self.separator in '"\r\n':
+            raise ValueError(f"{self.separator!r} can't separate fields")
+        _date_form(self.date_format)
 
     @property
     def header_line(self) -> str:
         """The header as this source writes it."""
         return self.separator.join(EXPORT_COLUMNS)
 
-    @property
-    def date_form(self) -> str:
-        """Pattern of a date written in ``date_format`` with ASCII digits. There is no year 0."""
-
-        def form(match: re.Match) -> str:
-            part = match.group()
-            if not match.group(1):
-                return _literal(part.strip("'"))
-            if part == "yyyy":
-                return "(?!0000)[0-9]{4}"
-            return "[0-9]{1,2}" if len(part) == 1 else f"[0-9]{{{len(part)}}}"
-
-        return re.sub(r"'[^']*'|([yMdHmsS])\1*|.", form, self.date_format)
-
-    def matches(self, **forms: str) -> Column:
-        """Whether a line has eight well-formed fields, the named ones empty or in their form."""
-        separator = _literal(self.separator)
-        # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-        any_text = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
-        fields = [
-            f'(?:{forms[name]}|"(?:{forms[name]})?")?' if name in forms else any_text
-            for name in LINE_COLUMNS
-        ]
-        return F.col("line_text").rlike(rf"\A{separator.join(fields)}\z")
+
+def _split_fields(line: Column, separator: str) -> Column:
+    """A line's fields as written, or null if its quotes are not those of eight proper fields."""
+    separator = _literal(separator)
+    # Possessive quantifiers keep matching linear and off the stack, however long a field is.
+    field = f'("(?:[^"]++|"")*+"|[^"{separator}]*+)'
+    record = _whole(separator.join([field] * len(LINE_COLUMNS)))
+    plain = F.split(line, separator, len(LINE_COLUMNS) + 1)
+    quoted = F.regexp_extract_all(line, F.lit(rf"{field}(?:{separator}|\z)"))
+    return F.when(~line.contains('"'), plain).when(
+        line.rlike(record), F.slice(quoted, 1, len(LINE_COLUMNS))
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def _typed(name: str, dialect: Dialect) -> Column:
+    """The named text column in its declared type, or null if it is not in its form."""
+    text = F.col(name)
+    if name == "invoice_date":
+        pattern, iso_order = _date_form(dialect.date_format)
+        in_order = dialect.date_format == ISO_DATE_FORMAT
+        iso_text = text if in_order else F.regexp_replace(text, pattern, iso_order)
+        text = F.when(text.rlike(_whole(pattern)), iso_text)
+    elif name in NUMBER_FORMS:
+        text = F.when(text.rlike(_whole(NUMBER_FORMS[name])), text)
+    return text.try_cast(LINE_TYPES[name])
 
 
 def parse_records(text_lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
@@ -85,26 +117,22 @@ def parse_records(text_lines: DataFrame, dialect: Dialect = Dialect()) -> DataFr
     Empty lines and headers, wherever they stand, give no row. ``reason`` is null for a good
     record. Otherwise it is ``fields`` or the first field that is not in its form.
     """
+    line, fields = F.col("line_text"), F.col("_fields")
     skipped = ["", dialect.header_line] if dialect.header else [""]
-    options = {"sep": dialect.separator, "escape": '"', "timestampNTZFormat": dialect.date_format}
-    in_form = F.col("in_form")
-    record = F.when(in_form | dialect.matches(), F.from_csv("line_text", LINE_SCHEMA, options))
-    parsed = (
-        text_lines.where(~F.col("line_text").isin(skipped))
-        .withColumn("in_form", dialect.matches(invoice_date=dialect.date_form, **NUMBER_FORMS))
-        # Through a generator, a line is converted once and not again by every later filter.
-        .withColumn("record", F.explode(F.array(record)))
-    )
-    real_time = F.col("record.invoice_date").isNotNull() | dialect.matches(invoice_date="")
-    reason = (
-        F.when(in_form & real_time, F.lit(None))
-        .when(F.col("record").isNull(), "fields")
-        .when(~dialect.matches(quantity=NUMBER_FORMS["quantity"]), "quantity")
-        .when(~(real_time & dialect.matches(invoice_date=dialect.date_form)), "invoice_date")
-        .when(~dialect.matches(price=NUMBER_FORMS["price"]), "price")
-        .otherwise("customer_id")
+    records = (
+        text_lines.where(~line.isin(skipped))
+        .withColumn("_fields", _split_fields(line, dialect.separator))
+        .withColumns({name: _unquoted(F.get(fields, i)) for i, name in enumerate(LINE_COLUMNS)})
+        .withColumns({f"_{name}": _typed(name, dialect) for name in LINE_COLUMNS})
     )
-    return parsed.select(*text_lines.columns, "record.*", reason.alias("reason"))
+    reason = F.when(~F.array_size(fields).eqNullSafe(len(LINE_COLUMNS)), "fields")
+    for name, kind in LINE_TYPES.items():
+        if kind != "string":
+            reason = reason.when(F.isnotnull(name) & F.isnull(f"_{name}"), name)
+    values = [F.col(f"_{name}").alias(name) for name in LINE_COLUMNS]
+    parsed = records.select(*text_lines.columns, *values, reason.alias("reason"))
+    # A filter can't move below a generator. Otherwise it would parse the line anew for each test.
+    return parsed.select(*text_lines.columns, F.inline(F.array(F.struct(*LINE_COLUMNS, "reason"))))
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -130,8 +158,7 @@ def stream_text_lines(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Like ``read_text_lines``, as a stream of the files that land in a folder."""
-    reader = spark.readStream.options(**batch_limit(files_per_batch))
-    return _text_lines(spark, reader, path, dialect)
+    return _text_lines(spark, file_stream(spark, files_per_batch), path, dialect)
 
 
 def _text_lines(

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from comeback.sources import folders
 from comeback.sources.schemas import LINE_COLUMNS, LINE_TYPES, MESSAGE_SCHEMA, TABLE_SCHEMAS
 
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
-BYTES_PER_BATCH = 16 * 1024**3
 
 # Spark's defaults for text formats cut times to milliseconds and trim CSV values.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -59,11 +59,16 @@ def write_lines(lines: DataFrame, path: str, file_format: str = "parquet", **opt
     lines.write.format(file_format).options(**options).save(path)
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """Reader options that work a backlog off in batches of bounded size."""
-    if files_per_batch is None:
-        return {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return {"maxFilesPerTrigger": files_per_batch}
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Feed messages from Parquet files."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. Without a limit, a batch takes all files that are waiting."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    # By default Spark ignores a file whose modification time is a week older than the newest one's.
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def stream_messages(
@@ -74,5 +79,4 @@ def stream_messages(
         # A file stream accepts a folder or a pattern, so name the one file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**batch_limit(files_per_batch))
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(MESSAGE_SCHEMA).parquet(path)

@@ -5,6 +5,7 @@ layout.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from comeback.sources import folders
 from comeback.sources.literals import small_frame
 
+OPENING = "opening"
 FULL_WRITE = "full"
 
 
@@ -25,17 +27,29 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        self._struct = StructType.fromDDL(schema)
+        self.columns = self._struct.fieldNames()
         self.partition_by = list(partition_by)
 
     def is_unwritten(self) -> bool:
         """Whether no write has finished yet."""
         return not self._versions()
 
+    def existing(self) -> Self:
+        """This table, for callers to whom an unwritten one means a mistaken path."""
+        if self.is_unwritten():
+            raise FileNotFoundError(f"no table has been written under {self.path}")
+        return self
+
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return any(version.label == label for version in self._versions())
 
+    def open_with(self, rows: DataFrame) -> None:
+        """Write the table's first rows, unless it has been written to already."""
+        if self.is_unwritten():
+            self.append(rows, OPENING)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. A labelled write happens once, however often it is repeated."""
         if label is None or not self.holds(label):
@@ -75,7 +89,7 @@ class Table:
         return [version.path for version in versions if version.number >= start]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
+        writer = rows.to(self._struct).write.partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(folder)
 

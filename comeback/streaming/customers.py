@@ -1,6 +1,6 @@
 """Streaming jobs that start from the ledger and keep one row per customer current.
 
-The ledger is read once, by ``open_with``. After that a batch touches only its own customers' rows.
+The ledger is read only by ``open_with``. After that a batch rewrites only its own customers' rows.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from comeback.functions.months import dated_within, parse_month
 from comeback.models.classifiers import Classifier
 from comeback.operators.features import VALUE_COUNTS, feature_columns
 from comeback.operators.joins import broadcast_if_few, not_yet_stored
-from comeback.operators.preparation import attributable, distinct_messages
+from comeback.operators.preparation import attributable
 from comeback.operators.totals import (
     combine,
     count_kinds,
@@ -24,10 +24,8 @@ from comeback.operators.totals import (
     with_purchases,
 )
 from comeback.plans.prediction import train_and_save
-from comeback.sources.tables import KeyedTable, Table
-from comeback.streaming.jobs import BatchJob
-
-OPENING = "opening"
+from comeback.sources.tables import OPENING, KeyedTable, Table
+from comeback.streaming.jobs import FeedJob, StreamJob
 
 # Across batches even days and months can recur, so they are remembered like items and invoices.
 # Stored values name their count by its position here, so new counts go at the end.
@@ -42,13 +40,18 @@ _AMOUNTS = {
 }
 _TOTAL_TYPES = {**_AMOUNTS, **dict.fromkeys(_COUNTS, "bigint"), "label": "int"}
 
+# A line counts toward its item, its month, and its day or its cancelling invoice.
+_VALUES_PER_LINE = 3
+
 
-class _CustomerJob(BatchJob):
+class _CustomerJob(StreamJob):
     """A job whose ``table`` has one row per customer and opens with the ledger's."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    row_schema: str
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"customer_id bigint, {schema}"
+        schema = f"customer_id bigint, {self.row_schema}"
         self.table = KeyedTable(spark, f"{self.folder}/table", schema, ["customer_id"])
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -56,43 +59,44 @@ class _CustomerJob(BatchJob):
             raise RuntimeError(f"{self.folder} has not been opened with the ledger yet")
         return super().start(stream, every)
 
-    def _stored_rows(self, batch: DataFrame, size: int) -> DataFrame:
-        return self.table.read(broadcast_if_few(batch.select("customer_id").distinct(), size))
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _stored_rows(self, lines: DataFrame, at_most: int) -> DataFrame:
+        return self.table.read(broadcast_if_few(lines.select("customer_id"), at_most))
 
 
 class LiveLabels(_CustomerJob):
-    """Labels an open month: a customer with earlier purchases becomes a buyer with their first line
-    in it. Keeping the earliest time is unaffected by redeliveries, so no message ids are kept.
+    """Labels an open month: an earlier purchaser becomes a buyer with their first line in it.
+
+    A redelivery can't change the earliest time, so no record of the messages is kept.
     """
 
+    row_schema = "label int, first_line_at timestamp_ntz"
+
     def __init__(self, spark: SparkSession, folder: str, month: str):
-        super().__init__(spark, folder, "label int, first_line_at timestamp_ntz")
+        super().__init__(spark, folder)
         self.month = parse_month(month)
 
     def open_with(self, lines: DataFrame) -> None:
         """Write the starting labels from the ledger, unless that has been done."""
-        if not self.table.is_unwritten():
-            return
         in_month = dated_within(self.month, self.month)
-        customers = attributable(lines).where(dated_within(None, self.month)).groupBy("customer_id")
-        customers = customers.agg(
+        relevant = attributable(lines).where(dated_within(None, self.month))
+        customers = relevant.groupBy("customer_id").agg(
             F.max(~in_month & ~is_cancellation()).alias("purchased_before"),
             F.max(in_month).cast("int").alias("label"),
             F.min(F.when(in_month, F.col("invoice_date"))).alias("first_line_at"),
         )
-        self.table.upsert(customers.where("purchased_before"), OPENING)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        self.table.open_with(customers.where("purchased_before"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         in_month = attributable(stream).where(dated_within(self.month, self.month))
         return in_month.select("customer_id", "invoice_date")
 
-    def store(self, batch: DataFrame, label: str, size: int) -> None:
+    def store(self, batch: DataFrame, label: str) -> None:
         arrived = batch.groupBy("customer_id").agg(F.min("invoice_date").alias("arrived"))
         earlier = (
-            self._stored_rows(batch, size)
+            self._stored_rows(batch, batch.count())
             .join(arrived, "customer_id")
             .where(F.col("first_line_at").isNull() | (F.col("arrived") < F.col("first_line_at")))
             .withColumns({"label": F.lit(1), "first_line_at": F.col("arrived")})
@@ -100,7 +104,7 @@ class LiveLabels(_CustomerJob):
         self.table.upsert(earlier, label)
 
 
-class LiveFeatures(_CustomerJob):
+class LiveFeatures(_CustomerJob, FeedJob):
     """Keeps every customer's twelve features current.
 
     ``table`` holds totals that a batch's totals are added to. ``seen`` holds each item, invoice,
@@ -108,16 +112,28 @@ class LiveFeatures(_CustomerJob):
     a snapshot ``month``, history ends before that month, and lines in it set ``label``.
     """
 
+    row_schema = ", ".join(f"{name} {kind}" for name, kind in _TOTAL_TYPES.items())
+
     def __init__(self, spark: SparkSession, folder: str, month: str | None = None):
-        super().__init__(spark, folder, ", ".join(map(" ".join, _TOTAL_TYPES.items())))
         self.month = None if month is None else parse_month(month)
-        self.seen = Table(spark, f"{self.folder}/seen", "customer_id bigint, kind int, value string")
+        super().__init__(spark, folder)
+        seen_schema = "customer_id bigint, kind int, value string"
+        self.seen = Table(spark, f"{self.folder}/seen", seen_schema)
 
     def open_with(self, lines: DataFrame) -> None:
         """Write the starting features from the ledger, unless that has been done."""
-        if self.table.is_unwritten():
-            self.seen.append(self._values(lines).distinct(), OPENING)
-            self._upsert_sum(self._additions(lines, OPENING), OPENING)
+        self.seen.open_with(self._values(lines).distinct())
+        self.table.open_with(combine(self._additions(lines, OPENING), "customer_id"))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return attributable(stream).where(dated_within(None, self.month)).drop("description")
+
+    def fold(self, messages: DataFrame, label: str, at_most: int) -> None:
+        # Each write depends only on the writes before it, so a replay can resume between them.
+        values, bound = self._values(messages), _VALUES_PER_LINE * at_most
+        self.seen.append(not_yet_stored(values, self.seen.read(), values.columns, bound), label)
+        stored, added = self._stored_rows(messages, at_most), self._additions(messages, label)
+        self.table.upsert(combine(stored.unionByName(added), "customer_id"), label)
 
     def result(self) -> DataFrame:
         return self._features(self.table.read())
@@ -130,22 +146,10 @@ class LiveFeatures(_CustomerJob):
         label = [] if self.month is None else [F.zeroifnull("label").alias("label")]
         return with_purchases(totals).select("customer_id", *feature_columns(), *label)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        relevant = attributable(stream).where(dated_within(None, self.month))
-        return distinct_messages(relevant.drop("posted_at", "description"))
-
-    def store(self, batch: DataFrame, label: str, size: int) -> None:
-        # Each write depends only on writes before it, so a replay can resume between the two.
-        self.seen.append(not_yet_stored(self._values(batch), self.seen.read(), 3 * size), label)
-        stored = self._stored_rows(batch, size)
-        additions = self._additions(batch, label)
-        self._upsert_sum(stored.unionByName(additions, allowMissingColumns=True), label)
-
     def _history(self, lines: DataFrame) -> DataFrame:
         return lines if self.month is None else lines.where(dated_within(None, self.month - 1))
 
     def _values(self, lines: DataFrame) -> DataFrame:
-        """At most three rows per line: its item, its month, and its day or cancelling invoice."""
         return sightings(self._history(lines), _COUNTS).drop("month")
 
     def _additions(self, lines: DataFrame, label: str) -> DataFrame:
@@ -157,10 +161,6 @@ class LiveFeatures(_CustomerJob):
         additions = counts.unionByName(amounts, allowMissingColumns=True)
         return additions.unionByName(labels, allowMissingColumns=True)
 
-    def _upsert_sum(self, partials: DataFrame, label: str) -> None:
-        typed = {name: F.col(name).cast(kind) for name, kind in _TOTAL_TYPES.items()}
-        self.table.upsert(combine(partials, "customer_id").withColumns(typed), label)
-
 
 class LiveScores(_CustomerJob):
     """Rescores customers' chance of buying in ``month`` as their lines arrive.
@@ -168,9 +168,10 @@ class LiveScores(_CustomerJob):
     The model is saved in the job's folder before the stream starts, so restarts use the same one.
     """
 
+    row_schema = "total_spend double, total_buying_days int, label int, probability double"
+
     def __init__(self, spark: SparkSession, folder: str, month: str):
-        schema = "total_spend double, total_buying_days int, label int, probability double"
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder)
         self.features = LiveFeatures(spark, f"{self.folder}/features", month)
         self.model_path = f"{self.folder}/model"
 
@@ -184,18 +185,14 @@ class LiveScores(_CustomerJob):
         if not Classifier.is_saved(self.spark, self.model_path):
             self.classifier = train_and_save(lines, training_months, self.model_path)
         self.features.open_with(lines)
-        if self.table.is_unwritten():
-            self._rescore(OPENING)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        self.table.open_with(self._scores(OPENING))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.features.transform(stream)
 
-    def store(self, batch: DataFrame, label: str, size: int) -> None:
-        self.features.store(batch, label, size)
-        self._rescore(label)
+    def store(self, batch: DataFrame, label: str) -> None:
+        self.features.store(batch, label)
+        self.table.upsert(self._scores(label), label)
 
-    def _rescore(self, label: str) -> None:
-        self.table.upsert(self.classifier.score(self.features.written_by(label)), label)
+    def _scores(self, label: str) -> DataFrame:
+        return self.classifier.score(self.features.written_by(label))

@@ -1,38 +1,23 @@
-"""What all streaming jobs share: a folder, restarts, and exactly-once writes."""
+"""What all streaming jobs share: a folder, restarts, and counting everything exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-# Message ids are remembered for good, so state belongs on disk and not on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment the settings that the session leaves open."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from comeback.operators.joins import not_yet_stored
+from comeback.sources.literals import small_frame
+from comeback.sources.schemas import MESSAGE_SCHEMA
+from comeback.sources.tables import Table
 
 
 class StreamJob(ABC):
-    """A streaming job whose progress and results lie together in ``folder``.
+    """A streaming job whose progress and tables lie together in ``folder``.
 
-    A job started on the same folder carries on where the last one stopped.
+    Started on the same folder, a job carries on where it stopped. Spark then replays the batch that
+    was interrupted; every write is labelled with the batch's number, so a table that has the batch
+    already skips it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,19 +25,27 @@ class StreamJob(ABC):
         self.folder = folder.rstrip("/")
 
     @abstractmethod
-    def result(self) -> DataFrame:
-        """What is stored now."""
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the job."""
 
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
+    def store(self, batch: DataFrame, label: str) -> None:
+        """Write one transformed batch, with ``label`` on every write."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What is stored now."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process ``stream`` at an interval such as ``"5 minutes"``, or only what has arrived."""
+        """Process ``stream`` at an interval such as ``"1 hour"``, or only what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
-            return writer.trigger(**trigger).start()
+        return (
+            self.transform(stream)
+            .writeStream.foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -60,32 +53,31 @@ class StreamJob(ABC):
         return self.result()
 
 
-class BatchJob(StreamJob):
-    """A job that writes each batch to tables.
+class FeedJob(StreamJob):
+    """A job that takes each feed message once, however often and however late it is delivered.
 
-    Spark replays the batch that a stop interrupted. Writes are labelled with the batch's number, so
-    a table that has the batch already skips it.
-    """
-
-    output_mode = "append"
+    The feed sets no limit on lateness, so a watermark would lose messages, and Spark's state store
+    without one would grow for ever on the executors. Instead the messages taken are appended to the
+    table ``received``. A redelivery repeats ``posted_at``, so a batch is compared only with the
+    messages of its own posting days, and Parquet's statistics skip the rest.
 
-    @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+    ``transform`` must keep ``message_id`` and ``posted_at``.
+    """
 
-    @abstractmethod
-    def store(self, batch: DataFrame, label: str, size: int) -> None:
-        """Write a batch of ``size`` rows, with ``label`` on every write."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self._on_batch)
-
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # Counting runs the whole batch, which commits its state even if all writes are skipped.
-        batch.persist()
-        try:
-            if size := batch.count():
-                self.store(batch, f"batch-{number}", size)
-        finally:
-            batch.unpersist()
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        kept = self.transform(small_frame(spark, [], MESSAGE_SCHEMA)).schema.toNullable().toDDL()
+        self.received = Table(spark, f"{self.folder}/received", f"{kept}, posted_day date")
+
+    def fold(self, messages: DataFrame, label: str, at_most: int) -> None:
+        """Update the job's other tables, if any, with no more than ``at_most`` new messages."""
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        delivered = batch.withColumn("posted_day", F.to_date("posted_at"))
+        per_day = dict(delivered.groupBy("posted_day").count().collect())
+        if not per_day:
+            return
+        at_most = sum(per_day.values())
+        same_days = self.received.read().where(F.col("posted_day").isin(*per_day))
+        self.received.append(not_yet_stored(delivered, same_days, ["message_id"], at_most), label)
+        self.fold(self.received.read_write(label), label, at_most)

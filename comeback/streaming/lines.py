@@ -5,22 +5,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from comeback.functions.lines import MONEY, line_spend, money_sum
 from comeback.operators.customers import month_days
-from comeback.operators.preparation import attributable, distinct_messages, prepare_lines
+from comeback.operators.joins import broadcast_if_few
+from comeback.operators.preparation import attributable, prepare_lines
 from comeback.operators.reports import daily_spend
 from comeback.operators.totals import combine
 from comeback.plans.ingest import GOOD, RecordTable, sort_records
 from comeback.sources.delimited import Dialect
-from comeback.sources.literals import small_frame
-from comeback.sources.schemas import MESSAGE_SCHEMA
 from comeback.sources.tables import KeyedTable, Table
-from comeback.streaming.jobs import BatchJob, StreamJob
+from comeback.streaming.jobs import FeedJob, StreamJob
 
 
-class FileLoader(BatchJob):
+class FileLoader(StreamJob):
     """Loads a stream of text lines into ``records``; the result is a load report per file."""
 
     def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = Dialect()):
@@ -34,46 +32,39 @@ class FileLoader(BatchJob):
             f"anonymous_records bigint, spend {MONEY}",
         )
 
-    def result(self) -> DataFrame:
-        # The parts of a large file may have come in different batches.
-        return combine(self._reports.read(), "file_name")
-
     def transform(self, stream: DataFrame) -> DataFrame:
         return sort_records(stream, self.dialect)
 
-    def store(self, batch: DataFrame, label: str, size: int) -> None:
+    def store(self, batch: DataFrame, label: str) -> None:
+        self.records.append(batch, label)
         good = F.col("status") == GOOD
-        report = batch.groupBy("file_name").agg(
+        files = self.records.read_write(label).groupBy("file_name")
+        report = files.agg(
             F.count_if(good).alias("good_records"),
             F.count_if(~good).alias("bad_records"),
             F.count_if(good & F.col("customer_id").isNull()).alias("anonymous_records"),
             money_sum(line_spend()).alias("spend"),
         )
-        self.records.append(batch, label)
         self._reports.append(report, label)
 
+    def result(self) -> DataFrame:
+        # The parts of a large file may have come in different batches.
+        return combine(self._reports.read(), "file_name")
 
-class PreparedLines(StreamJob):
-    """Appends each feed message that has a customer, once, as a prepared line."""
 
-    def result(self) -> DataFrame:
-        schema = self._prepare(small_frame(self.spark, [], MESSAGE_SCHEMA)).schema
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/lines")
+class PreparedLines(FeedJob):
+    """Appends each feed message that has a customer, once, as a prepared line."""
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Spark's file sink logs the files of finished batches, and readers see only those.
-        writer = self._prepare(stream).writeStream.format("parquet")
-        return writer.option("path", f"{self.folder}/lines")
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return prepare_lines(stream)
 
-    @staticmethod
-    def _prepare(messages: DataFrame) -> DataFrame:
-        return distinct_messages(prepare_lines(messages.drop("posted_at")))
+    def result(self) -> DataFrame:
+        return self.received.read().drop("posted_at", "posted_day")
 
 
-class _RunningAggregate(BatchJob):
-    """Aggregates the distinct messages in the state store and upserts the groups that changed."""
+class _RunningTotals(FeedJob):
+    """Adds each batch's totals to the stored rows with the same ``key``, and upserts those."""
 
-    output_mode = "update"
     schema: str
     key: Sequence[str]
     inputs: Sequence[str]
@@ -82,22 +73,23 @@ class _RunningAggregate(BatchJob):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{self.folder}/table", self.schema, self.key)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     @abstractmethod
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
-        """Group the messages by ``key``."""
+    def totals(self, messages: DataFrame) -> DataFrame:
+        """The messages grouped by ``key``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = attributable(stream).select("message_id", *self.inputs)
-        return self._aggregate(distinct_messages(messages))
+        return attributable(stream).select("message_id", "posted_at", *self.inputs)
+
+    def fold(self, messages: DataFrame, label: str, at_most: int) -> None:
+        added = self.totals(messages)
+        stored = self.table.read(broadcast_if_few(added.select(*self.key), at_most))
+        self.table.upsert(combine(stored.unionByName(added), *self.key), label)
 
-    def store(self, batch: DataFrame, label: str, size: int) -> None:
-        self.table.upsert(batch, label)
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
-class CustomerMonthDays(_RunningAggregate):
+class CustomerMonthDays(_RunningTotals):
     """Keeps each month's buyers, with first and last active day and line count, current."""
 
     schema = (
@@ -107,11 +99,11 @@ class CustomerMonthDays(_RunningAggregate):
     key = ("customer_id", "invoice_month")
     inputs = ("customer_id", "invoice_date")
 
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
+    def totals(self, messages: DataFrame) -> DataFrame:
         return month_days(messages)
 
 
-class DailySpend(_RunningAggregate):
+class DailySpend(_RunningTotals):
     """Keeps daily purchase and cancellation totals current, and how much of them came late."""
 
     schema = (
@@ -119,7 +111,7 @@ class DailySpend(_RunningAggregate):
         f"late_lines bigint, late_spend {MONEY}"
     )
     key = ("invoice_day", "cancel_flag")
-    inputs = ("posted_at", "customer_id", "invoice_date", "invoice", "quantity", "price")
+    inputs = ("customer_id", "invoice_date", "invoice", "quantity", "price")
 
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
+    def totals(self, messages: DataFrame) -> DataFrame:
         return daily_spend(messages)
