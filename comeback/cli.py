@@ -8,10 +8,15 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.months import month_span, parse_month, parse_months
+from comeback.operators.features import training_set
 from comeback.plans.ingest import ingest_files, load_lines
 from comeback.plans.ledger import Ledger
 from comeback.plans.prediction import rank_customers, run_prediction, train_and_save
-from comeback.plans.training_tables import backfill_snapshots, build_snapshots
+from comeback.plans.training_tables import (
+    RefreshableTrainingSet,
+    backfill_snapshots,
+    build_snapshots,
+)
 from comeback.queries import (
     baselines,
     customers,
@@ -26,7 +31,6 @@ from comeback.session import start_session
 from comeback.sources.delimited import ISO_DATE_FORMAT, Dialect, stream_text_lines
 from comeback.sources.files import read_messages, stream_messages
 from comeback.sources.schemas import EXPORT_COLUMNS, LINE_COLUMNS
-from comeback.sources.workspace import new_folder
 from comeback.streaming.customers import LiveFeatures, LiveLabels, LiveScores
 from comeback.streaming.jobs import StreamJob
 from comeback.streaming.lines import CustomerMonthDays, DailySpend, FileLoader, PreparedLines
@@ -48,8 +52,10 @@ def month(text: str) -> str:
 
 def month_list(text: str) -> list[str]:
     """Months and spans of months, such as ``2011-03,2011-05..2011-09``."""
-    spans = [part.partition("..") for part in text.split(",")]
-    months = [each for first, dots, last in spans for each in month_span(first, last if dots else first)]
+    months = []
+    for part in text.split(","):
+        first, dots, last = part.partition("..")
+        months += month_span(first, last if dots else first)
     parse_months(months)
     return months
 
@@ -92,7 +98,7 @@ def _source(args: Namespace) -> dict:
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return load_lines(spark, records_path=new_folder(spark, "records"), **_source(args))
+    return load_lines(spark, **_source(args))
 
 
 def _follow(job: StreamJob, args: Namespace) -> None:
@@ -125,14 +131,22 @@ def snapshots(spark: SparkSession, args: Namespace) -> None:
     build(_lines(spark, args), args.months, args.target)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Fold the feed's late lines into a stored training set, which opens with the invoice files."""
+    ledger = _lines(spark, args)
+    stored = RefreshableTrainingSet(spark, args.target, args.months)
+    stored.open_with(ledger)
+    stored.refresh(ledger, read_messages(spark, args.feed)).groupBy("row_status").count().show()
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the boosted trees and save them."""
-    train_and_save(_lines(spark, args), args.months, args.model)
+    train_and_save(training_set(_lines(spark, args), args.months), args.model)
 
 
 def rank(spark: SparkSession, args: Namespace) -> None:
     """Rank customers by a saved model's chance that they buy in a month."""
-    rank_customers(_lines(spark, args), args.month, args.model, args.target)
+    rank_customers(training_set(_lines(spark, args), [args.month]), args.model, args.target)
 
 
 def follow_files(spark: SparkSession, args: Namespace) -> None:
@@ -184,6 +198,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     ingest: ("source", "target", *DIALECT),
     merge_feed: (*SOURCE, "feed", "target"),
     snapshots: (*SOURCE, "target", "--months", "--rebuild"),
+    refresh: (*SOURCE, "feed", "target", "--months"),
     train: (*SOURCE, "model", "--months"),
     rank: (*SOURCE, "model", "target", "--month"),
     follow_files: ("source", "target", "--every", *DIALECT),

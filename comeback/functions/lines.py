@@ -13,13 +13,12 @@ MONEY = "decimal(38,2)"
 
 def is_cancellation() -> Column:
     """Whether the line is a cancellation. A line without an invoice number is a purchase."""
-    invoice = F.col("invoice")
-    return invoice.isNotNull() & invoice.startswith(CANCELLATION_PREFIX)
+    return F.expr(f"invoice IS NOT NULL AND startswith(invoice, '{CANCELLATION_PREFIX}')")
 
 
 def is_postage() -> Column:
     """Whether the line charges for postage rather than goods."""
-    return F.col("stock_code").eqNullSafe(POSTAGE_CODE)
+    return F.expr(f"stock_code <=> '{POSTAGE_CODE}'")
 
 
 def is_domestic(home_country: str = HOME_COUNTRY) -> Column:
@@ -44,7 +43,7 @@ def invoice_day() -> Column:
 
 def line_spend() -> Column:
     """Quantity times price as a decimal, so that sums are exact in any order."""
-    return F.col("quantity") * F.col("price")
+    return F.expr("quantity * price")
 
 
 def sum_or_zero(value: Column | str) -> Column:

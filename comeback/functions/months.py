@@ -58,14 +58,9 @@ def month_from_text(text: str) -> Column:
     return year.try_cast("int") * 12 + month.try_cast("int") - 1
 
 
-def month_number(moment: Column | str) -> Column:
-    """Month number of a date or timestamp."""
-    return F.year(moment) * 12 + F.month(moment) - 1
-
-
-def month_start(number: Column) -> Column:
-    """First day of a numbered month."""
-    return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, 12) + 1, F.lit(1))
+def month_number(moment: str) -> Column:
+    """Month number of the named date or timestamp column."""
+    return F.expr(f"year({moment}) * 12 + month({moment}) - 1")
 
 
 def month_of(moment: Column | str) -> Column:
@@ -75,7 +70,7 @@ def month_of(moment: Column | str) -> Column:
 
 def month_text(number: str) -> Column:
     """The ``yyyy-MM`` text of the named month-number column; null stays null."""
-    return month_of(month_start(F.col(number)))
+    return month_of(F.expr(f"make_date(int(floor({number} / 12)), pmod({number}, 12) + 1, 1)"))
 
 
 def or_unknown(month: Column) -> Column:
@@ -88,10 +83,13 @@ def dated_within(first: int | None, last: int | None) -> Column:
 
     The test compares the raw timestamp with constants, so it can be pushed into the scan.
     """
-    moment = F.col("invoice_date")
-    test = moment.isNotNull()
+
+    def start_of(number: int) -> str:
+        return f"make_timestamp_ntz({number // 12}, {number % 12 + 1}, 1, 0, 0, 0)"
+
+    tests = ["invoice_date IS NOT NULL"]
     if first is not None:
-        test &= moment >= month_start(F.lit(first)).cast("timestamp_ntz")
+        tests.append(f"invoice_date >= {start_of(first)}")
     if last is not None:
-        test &= moment < month_start(F.lit(last + 1)).cast("timestamp_ntz")
-    return test
+        tests.append(f"invoice_date < {start_of(last + 1)}")
+    return F.expr(" AND ".join(tests))

@@ -96,16 +96,16 @@ class Learner(ABC):
         return rows
 
     def fit(self, rows: DataFrame) -> Classifier:
-        """Learn ``label`` from ``rows``. They are read several times, so checkpoint them first."""
-        if rows.isEmpty():
-            raise ValueError("there are no training rows; check the snapshot months")
+        """Learn ``label`` from ``rows``. They may be read several times, so checkpoint them."""
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
+        examples = self._examples(rows.select(*self.features, label))
+        if examples.isEmpty():
+            raise ValueError("there are no training rows; check the snapshot months")
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="_vector")
         *encoders, ensemble = self._stages("_vector")
         ensemble.setParams(maxDepth=self.max_depth, seed=self.seed, predictionCol="_class")
         ensemble.setRawPredictionCol("_raw").setProbabilityCol("_chances")
-        pipeline = Pipeline(stages=[assembler, *encoders, ensemble])
-        return Classifier(pipeline.fit(self._examples(rows.select(*self.features, label))))
+        return Classifier(Pipeline(stages=[assembler, *encoders, ensemble]).fit(examples))
 
 
 @dataclass(frozen=True)

@@ -6,15 +6,15 @@ than a modest one.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.lines import is_cancellation
-from comeback.functions.months import month_number, month_text
+from comeback.functions.months import dated_within, month_number, month_text, parse_months
 from comeback.operators.features import FEATURES, VALUE_COUNTS
-from comeback.operators.metrics import label_counts, pair_share
+from comeback.operators.metrics import label_counts, pair_share, pairs_won
 from comeback.operators.preparation import attributable
-from comeback.operators.snapshots import ROW_KEY, Snapshots, in_passes
+from comeback.operators.snapshots import ROW_KEY, carry_forward, merge_early
 from comeback.operators.totals import counted_values
 
 # Log2 of a HyperLogLog sketch's registers: standard errors of about 1.6% and 0.8%.
@@ -29,31 +29,27 @@ AUC_POINTS = 2_000
 
 def distinct_features(lines: DataFrame, months: Iterable[str]) -> DataFrame:
     """The training set's rows with estimated item and invoice counts and the exact label."""
-    # Sketches ignore the empty string, which is a value here, so they are fed hashes.
-    sketches = [
-        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), CUSTOMER_SKETCH_BITS).alias(
-            name
+    snapshots = parse_months(months)
+    partials = (
+        attributable(lines)
+        .where(dated_within(None, snapshots[-1]))
+        .groupBy("customer_id", merge_early(month_number("invoice_date"), snapshots))
+        .agg(
+            F.count_if(~is_cancellation()).alias("purchase_lines"),
+            *[
+                _text_sketch(text).alias(f"sketch_{name}")
+                for name, text in counted_values(VALUE_COUNTS).items()
+            ],
         )
-        for name, value in counted_values(VALUE_COUNTS).items()
-    ]
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in VALUE_COUNTS]
-
-    def build(snapshots: Snapshots) -> DataFrame:
-        partials = (
-            snapshots.relevant_lines(attributable(lines))
-            .withColumn("month", month_number("invoice_date"))
-            .groupBy(
-                "customer_id",
-                snapshots.history_bits().alias("history_bits"),
-                snapshots.label_bits().alias("label_bits"),
-            )
-            .agg(*sketches, F.max(~is_cancellation()).alias("purchased"))
-        )
-        rows = snapshots.fan_out(partials).groupBy(*ROW_KEY)
-        rows = rows.agg(*estimates, F.max("label").alias("label"), F.max("purchased").alias("keep"))
-        return rows.where("keep").drop("keep")
+    )
+    estimates = [F.hll_sketch_estimate(f"sketch_{name}").alias(name) for name in VALUE_COUNTS]
+    rows = carry_forward(partials, snapshots).where("purchase_lines > 0")
+    return rows.select(*ROW_KEY, *estimates, "label")
+
 
-    return in_passes(months, build)
+def _text_sketch(text: Column) -> Column:
+    """Aggregate: a sketch of texts. It is fed hashes, because it would ignore the empty string."""
+    return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), CUSTOMER_SKETCH_BITS)
 
 
 def monthly_buyers(lines: DataFrame) -> DataFrame:
@@ -120,5 +116,5 @@ def approximate_auc(rows: DataFrame, score: str, groups: Sequence[str]) -> DataF
     # The window holds at most twice AUC_POINTS rows.
     in_order = Window.partitionBy(*groups).orderBy("point")
     curves = points.withColumn("running_negatives", F.sum("negatives").over(in_order))
-    areas = curves.groupBy(*groups, "exact").agg(pair_share().alias("auc"))
-    return areas.select(*groups, "exact.*", "auc")
+    area = pair_share(pairs_won("running_negatives")).alias("auc")
+    return curves.groupBy(*groups, "exact").agg(area).select(*groups, "exact.*", "auc")

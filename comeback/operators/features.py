@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.lines import MONEY, invoice_day, is_cancellation, line_spend, money_sum
-from comeback.functions.months import month_from_text, month_start
+from comeback.operators.lookback import lookback_totals
 from comeback.operators.ordering import with_rank
 from comeback.operators.preparation import attributable
 from comeback.operators.snapshots import ROW_KEY, snapshot_totals
-from comeback.operators.totals import lifetime_totals
+from comeback.operators.totals import lifetime_totals, with_purchases
 
 DAYS_PER_MONTH = 30
 DELAY = "delay_between_2_buying_act"
@@ -62,7 +62,10 @@ def training_set(lines: DataFrame, months: Iterable[str], lookback: int | None =
     Features describe the lines before the month, or only the ``lookback`` months before it, and a
     customer needs a purchase among them. ``label`` is 1 if they have any line in the month.
     """
-    totals = snapshot_totals(lines, months, VALUE_COUNTS, lookback)
+    if lookback is None:
+        totals = snapshot_totals(lines, months, VALUE_COUNTS)
+    else:
+        totals = lookback_totals(lines, months, VALUE_COUNTS, lookback)
     return totals.select(*ROW_KEY, *feature_columns(), "label")
 
 
@@ -74,7 +77,7 @@ def labelled_spend(lines: DataFrame, months: Iterable[str]) -> DataFrame:
 
 def extended_features(lines: DataFrame, months: Iterable[str]) -> DataFrame:
     """For each training row, further signals: tenure, recency, invoices, postage and home share."""
-    start = month_start(month_from_text("snapshot_month"))
+    start = F.to_date("snapshot_month")
     return snapshot_totals(lines, months, ["total_invoice"]).select(
         *ROW_KEY,
         F.datediff(start, "first_day").alias("days_since_first_purchase"),
@@ -86,6 +89,12 @@ def extended_features(lines: DataFrame, months: Iterable[str]) -> DataFrame:
     )
 
 
+def customer_features(lines: DataFrame) -> DataFrame:
+    """The twelve features of each purchasing customer, over any selection of lines."""
+    totals = with_purchases(lifetime_totals(lines, VALUE_COUNTS))
+    return totals.select("customer_id", *feature_columns())
+
+
 def purchase_features(lines: DataFrame) -> DataFrame:
     """The purchase features and the invoice count of each customer, over all lines."""
     purchases = lines.where(~is_cancellation())

@@ -1,14 +1,21 @@
-"""Filter a large table by a set of keys without letting one key overload a task."""
+"""Joins in which one key may hold a large share of the rows.
+
+Each broadcasts its other side only once that is known to be small, and otherwise shuffles in a way
+that keeps a heavy key from overloading a task.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.parallel import shuffle_tasks
 from comeback.sources.workspace import checkpoint
 
 # The most short keys that are ever broadcast: some tens of megabytes.
 BROADCAST_KEYS = 2_000_000
+# The largest list with free text in it that is ever broadcast, measured as JSON.
+BROADCAST_BYTES = 32 * 2**20
 
 
 def lines_of(
@@ -47,6 +54,22 @@ def _heavy_customers(lines: DataFrame, limit: int) -> DataFrame:
     return checkpoint(counts.where(F.col("count") > lines.count() / limit).select("customer_id"))
 
 
+def join_list(
+    rows: DataFrame, entries: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Join customers' rows to a list by a ``key`` that has only a few values, such as the month.
+
+    If the list is too large to broadcast, the customers are cut into slices and each gets a copy.
+    """
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    if entries.agg(size).first()[0] <= broadcast_bytes:
+        return rows.join(F.broadcast(entries), key)
+    slices = shuffle_tasks(rows.sparkSession)
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64("customer_id"), slices))
+    copies = entries.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return sliced.join(copies, [key, "_slice"]).drop("_slice")
+
+
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     """Mark short keys for broadcast if ``at_most``, a bound on their number, allows it."""
     return F.broadcast(keys) if at_most <= BROADCAST_KEYS else keys.distinct()
@@ -58,7 +81,7 @@ def not_yet_stored(
     """One of the ``rows`` for each ``key`` that the much larger table ``stored`` lacks.
 
     If ``at_most``, a bound on the number of rows, is small, hashes of their keys are broadcast to
-    thin the stored table out during its scan, so that only likely matches are shuffled and compared.
+    thin the stored table out during its scan. Only likely matches are then shuffled and compared.
     """
     stored = stored.select(*key)
     if at_most <= BROADCAST_KEYS:

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.lines import sum_or_zero
-from comeback.operators.ordering import running_totals, with_rank
+from comeback.operators.ordering import (
+    RANGE,
+    earlier_ranges,
+    running_totals,
+    with_rank,
+    within_ranges,
+)
 
 
 def label_counts() -> list[Column]:
@@ -24,23 +30,33 @@ def cumulative_labels(
     return running_totals(counts, ["positives", "negatives"], [order], groups)
 
 
-def pair_share() -> Column:
-    """Aggregate over ascending cumulative labels: the share of positive-negative pairs in which
-    the positive scores higher, a tie counting half. Null if there is no pair.
+def pairs_won(running_negatives: str) -> Column:
+    """Aggregate over ascending label counts: the positive-negative pairs in which the positive
+    scores higher, a tie counting half.
     """
-    beaten = F.col("running_negatives") - F.col("negatives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("positives") * beaten), pairs)
+    return F.expr(f"sum(positives * ({running_negatives} - negatives / 2))")
+
+
+def pair_share(pairs: Column) -> Column:
+    """Aggregate: ``pairs`` as a share of all positive-negative pairs; null if there is none."""
+    return F.try_divide(pairs, F.expr("double(sum(positives)) * sum(negatives)"))
 
 
 def roc_auc(rows: DataFrame, score: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group, the label counts and the area under the ROC curve, with no binning."""
-    curves = cumulative_labels(rows, score, groups).groupBy(*groups)
-    return curves.agg(
-        sum_or_zero("positives").alias("positives"),
-        sum_or_zero("negatives").alias("negatives"),
-        pair_share().alias("auc"),
+    """Per group, the label counts and the area under the ROC curve, with no binning.
+
+    Each range of scores counts its own pairs, and its positives beat all lower ranges' negatives.
+    """
+    totals = [sum_or_zero(name).alias(name) for name in ("positives", "negatives")]
+    counts = rows.groupBy(*groups, score).agg(*label_counts())
+    ranges = (
+        within_ranges(counts, ["negatives"], [score], groups)
+        .groupBy(*groups, RANGE)
+        .agg(*totals, pairs_won("within_negatives").alias("won"))
+        .withColumn("lower_negatives", earlier_ranges("negatives", groups))
     )
+    won = F.expr("sum(won + double(positives) * lower_negatives)")
+    return ranges.groupBy(*groups).agg(*totals, pair_share(won).alias("auc"))
 
 
 def overall_auc(rows: DataFrame, score: str) -> float | None:

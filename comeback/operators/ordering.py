@@ -1,12 +1,38 @@
-"""Ranks and running totals over groups too large for one task."""
+"""Ranks and running totals over groups too large for one task.
+
+Rows are cut into ranges of similar size; each range is summed by itself and offset by the ranges
+before it. The offsets, fewer than ranges plus groups, are all that is broadcast or passes through a
+window over a whole group. So this is for a few large groups, such as months or features; many small
+ones need only a plain window. Groups must not be null, and the order must be unique in each.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comeback.parallel import shuffle_tasks
 from comeback.sources.workspace import checkpoint
 
+RANGE = "range_no"
+
+
+def within_ranges(
+    rows: DataFrame, amounts: Sequence[str], order: Sequence[Column | str], groups: Sequence[str]
+) -> DataFrame:
+    """Add each row's ``range_no``, and ``within_<amount>``, its running total inside the range."""
+    ranged = rows.repartitionByRange(*groups, *order).withColumn(RANGE, F.spark_partition_id())
+    # One range per task; hashing their numbers would put several in some tasks and none in others.
+    spread = ranged.repartitionById(shuffle_tasks(rows.sparkSession), RANGE)
+    so_far = Window.partitionBy(*groups, RANGE).orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spread.withColumns({f"within_{name}": F.sum(name).over(so_far) for name in amounts})
+
+
+def earlier_ranges(amount: str, groups: Sequence[str]) -> Column:
+    """Over one row per range: the sum of ``amount`` in the group's ranges before this one."""
+    return F.sum(amount).over(Window.partitionBy(*groups).orderBy(RANGE)) - F.col(amount)
+
 
 def running_totals(
     rows: DataFrame,
@@ -14,37 +40,19 @@ def running_totals(
     order: Sequence[Column | str],
     groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``running_<amount>`` (up to and including the row) and ``all_<amount>`` per group.
-
-    Rows are cut into ranges of similar size; each range is summed by itself and offset by the ranges
-    before it. The offsets, fewer than ranges plus groups, are all that is broadcast or passes through
-    a window over a whole group. So this is for a few large groups, such as months or features; many
-    small ones need only a plain window. Groups must not be null, and ``order`` must be unique in each.
-    """
-    # Range bounds come from a sample, so the checkpoint pins them for both uses and for retries.
-    ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    ranged = checkpoint(ranged)
-    place = [*groups, "_range"]
-
-    by_range = Window.partitionBy(*groups).orderBy("_range")
-    so_far = by_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Add ``running_<amount>`` (up to and including the row) and ``all_<amount>`` per group."""
+    # Range bounds come from a sample, so the checkpoint pins them for both uses.
+    ranged = checkpoint(within_ranges(rows, amounts, order, groups))
+    place, whole = [*groups, RANGE], Window.partitionBy(*groups)
     sums = ranged.groupBy(*place).agg(*[F.sum(name).alias(name) for name in amounts])
     offsets = sums.select(
         *place,
-        *[(F.sum(name).over(so_far) - F.col(name)).alias(f"_before_{name}") for name in amounts],
+        *[earlier_ranges(name, groups).alias(f"before_{name}") for name in amounts],
         *[F.sum(name).over(whole).alias(f"all_{name}") for name in amounts],
     )
-
-    in_range = Window.partitionBy(*place).orderBy(*order)
-    in_range = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One range per task: hashing the range numbers would put several in some tasks and none in others.
-    tasks = max(ranged.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    spread = ranged.repartitionById(tasks, "_range")
-    summed = spread.withColumns({f"_within_{name}": F.sum(name).over(in_range) for name in amounts})
-    return summed.join(F.broadcast(offsets), place).select(
+    return ranged.join(F.broadcast(offsets), place).select(
         *rows.columns,
-        *[F.expr(f"_before_{name} + _within_{name} AS running_{name}") for name in amounts],
+        *[F.expr(f"before_{name} + within_{name} AS running_{name}") for name in amounts],
         *[f"all_{name}" for name in amounts],
     )
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.lines import is_cancellation, line_spend, money_sum, sum_or_zero
-from comeback.functions.months import is_month, month_from_text, month_number
+from comeback.functions.months import dated_within, is_month, month_from_text, month_number
+from comeback.operators.joins import join_list
 from comeback.operators.preparation import attributable
 from comeback.operators.totals import combine
 
@@ -57,7 +58,10 @@ def period_totals(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """
     cancelled, last_seen = F.col("cancelled"), F.col("last_seen")
     invoices = F.when(last_seen.isNull() | (last_seen < F.col("begin")), F.col("invoices"))
-    in_periods = _monthly_invoices(lines).join(_period_months(periods), "month")
+    months = _period_months(periods)
+    covered = lines.where(dated_within(*months.agg(F.min("month"), F.max("month")).first()))
+    # Shuffling by customer first spares the shuffle of a copy for each overlapping period.
+    in_periods = join_list(_monthly_invoices(covered).repartition("customer_id"), months, "month")
     return in_periods.groupBy("period_name", "customer_id").agg(
         money_sum(F.when(~cancelled, F.col("spend"))).alias("purchase_spend"),
         money_sum(F.when(cancelled, F.col("spend"))).alias("cancel_spend"),

@@ -1,21 +1,19 @@
 """Customer totals as they stood at the start of several months, all computed in one job.
 
 A snapshot's *history* is the lines dated before its month, and its *label* says whether the
-customer has any line in the month itself. Lines are never copied per snapshot: each snapshot is one
-bit of an integer, partial totals carry the bits of the histories they belong to, and only those few
-rows per customer fan out at the end.
+customer has any line in the month itself. Histories only grow, so once each item and invoice is
+counted in the month it was first seen, every total is a running total over the customer's months.
+Rows are copied per snapshot only after the last shuffle, so further snapshots cost little.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.months import dated_within, format_month, parse_months
 from comeback.operators.totals import (
-    combine,
+    combined,
     count_kinds,
     monthly_totals,
     sightings,
@@ -23,99 +21,53 @@ from comeback.operators.totals import (
 )
 
 ROW_KEY = ("snapshot_month", "customer_id")
-SNAPSHOTS_PER_PASS = 63
 
+_BY_MONTH = "PARTITION BY customer_id ORDER BY month"
 
-@dataclass(frozen=True)
-class Snapshots:
-    """Ascending snapshot months, as many as fit the bits of one integer.
 
-    With a ``lookback``, a history is only that many months long.
-    """
-
-    months: Sequence[int]
-    lookback: int | None = None
-
-    def history_lines(self, lines: DataFrame) -> DataFrame:
-        """The lines in the span of the histories."""
-        return lines.where(dated_within(self._first_month(), self.months[-1] - 1))
-
-    def relevant_lines(self, lines: DataFrame) -> DataFrame:
-        """The lines in the span of the histories and the snapshot months."""
-        return lines.where(dated_within(self._first_month(), self.months[-1]))
+def merge_early(month: Column, snapshots: Sequence[int]) -> Column:
+    """``month``, with all those before the first snapshot made one: every history has them all."""
+    return F.greatest(month, F.lit(snapshots[0] - 1)).alias("month")
 
-    def history_bits(self) -> Column:
-        """The snapshots whose history includes the row's ``month``."""
-        if self.lookback is None:
-            return self._bits(lambda month: f"month < {month}")
-        return self._bits(lambda month: f"month < {month} AND month >= {month - self.lookback}")
-
-    def label_bits(self) -> Column:
-        """The snapshot, if any, whose own month is the row's ``month``."""
-        return self._bits(lambda month: f"month = {month}")
-
-    def fan_out(self, partials: DataFrame) -> DataFrame:
-        """Replace ``history_bits`` and ``label_bits`` by a row for each snapshot they name.
-
-        The rows get ``snapshot_month`` and ``label``; outside a history their other values are
-        null. They come partitioned by customer, so grouping them needs no further shuffle.
-        """
-        values = partials.drop("customer_id", "history_bits", "label_bits").columns
-        names = F.lit([format_month(month) for month in self.months])
-        return (
-            partials.repartition("customer_id")
-            .select("*", F.posexplode(names).alias("bit", "snapshot_month"))
-            .where("getbit(history_bits, bit) = 1 OR getbit(label_bits, bit) = 1")
-            .selectExpr(
-                *ROW_KEY,
-                *[f"IF(getbit(history_bits, bit) = 1, {name}, NULL) AS {name}" for name in values],
-                "coalesce(getbit(label_bits, bit), 0) AS label",
-            )
-        )
 
-    def _first_month(self) -> int | None:
-        return None if self.lookback is None else self.months[0] - self.lookback
+def carry_forward(partials: DataFrame, snapshots: Sequence[int]) -> DataFrame:
+    """Turn partial totals by ``customer_id`` and active ``month`` into labelled snapshot rows.
 
-    def _bits(self, test: Callable[[int], str]) -> Column:
-        terms = [f"IF({test(month)}, {1 << bit}L, 0L)" for bit, month in enumerate(self.months)]
-        return F.expr(" | ".join(terms))
-
-
-def in_passes(
-    months: Iterable[str], build: Callable[[Snapshots], DataFrame], lookback: int | None = None
-) -> DataFrame:
-    """Check a month list and unite ``build`` over it; a pass takes five years of snapshots."""
-    if lookback is not None and lookback < 1:
-        raise ValueError(f"a lookback must be at least one month, got {lookback}")
-    numbers = parse_months(months)
-    starts = range(0, len(numbers), SNAPSHOTS_PER_PASS)
-    passes = [Snapshots(numbers[start : start + SNAPSHOTS_PER_PASS], lookback) for start in starts]
-    return reduce(DataFrame.unionByName, map(build, passes))
+    The running totals after one active month hold for each snapshot up to the next active month,
+    and only that last snapshot has label 1. The calendar bounds a customer's rows in the window.
+    """
+    names = [name for name in partials.columns if name not in ("customer_id", "month")]
+    running = partials.selectExpr(
+        "customer_id",
+        "month",
+        f"lead(month, 1, {snapshots[-1] + 1}) OVER ({_BY_MONTH}) AS next_month",
+        *[f"{combined(name)} OVER ({_BY_MONTH} ROWS UNBOUNDED PRECEDING) {name}" for name in names],
+    )
+    listed = ", ".join(f"({number}, '{format_month(number)}')" for number in snapshots)
+    return (
+        running.where(f"month < next_month AND next_month >= {snapshots[0]}")
+        .selectExpr("*", f"inline(array({listed})) AS (snapshot, snapshot_month)")
+        .where("month < snapshot AND snapshot <= next_month")
+        .selectExpr(*ROW_KEY, *names, "int(snapshot = next_month) AS label")
+    )
 
 
 def snapshot_totals(
-    lines: DataFrame,
-    months: Iterable[str],
-    counts: Sequence[str] = (),
-    lookback: int | None = None,
+    lines: DataFrame, months: Iterable[str], counts: Sequence[str] = ()
 ) -> DataFrame:
     """History totals and ``label`` per snapshot month and customer with a purchase in history.
 
     ``counts`` names the distinct item and invoice counts to include; without any, the ledger is
     scanned once.
     """
-
-    def build(snapshots: Snapshots) -> DataFrame:
-        bits = {"history_bits": snapshots.history_bits(), "label_bits": snapshots.label_bits()}
-        partials = monthly_totals(snapshots.relevant_lines(lines)).withColumns(bits).drop("month")
-        if counts:
-            values = (
-                sightings(snapshots.history_lines(lines), counts)
-                .groupBy("customer_id", "kind", "value")
-                .agg(F.bit_or(snapshots.history_bits()).alias("history_bits"))
-            )
-            counted = count_kinds(values, counts, "customer_id", "history_bits")
-            partials = partials.unionByName(counted, allowMissingColumns=True)
-        return with_purchases(combine(snapshots.fan_out(partials), *ROW_KEY))
-
-    return in_passes(months, build, lookback)
+    snapshots = parse_months(months)
+    partials = monthly_totals(lines.where(dated_within(None, snapshots[-1])))
+    if counts:
+        first_seen = (
+            sightings(lines.where(dated_within(None, snapshots[-1] - 1)), counts)
+            .groupBy("customer_id", "kind", "value")
+            .agg(merge_early(F.min("month"), snapshots))
+        )
+        counted = count_kinds(first_seen, counts, "customer_id", "month")
+        partials = partials.unionByName(counted, allowMissingColumns=True)
+    return with_purchases(carry_forward(partials, snapshots))

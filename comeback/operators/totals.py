@@ -20,19 +20,20 @@ from comeback.functions.lines import (
 from comeback.functions.months import month_number
 from comeback.operators.preparation import attributable
 
+# Totals are summed, unless the first word of their name is listed here.
+_COMBINERS = {"first": "min", "last": "max", "label": "max", "sketch": "hll_union_agg"}
 
-def _combiner(name: str) -> str:
-    """The aggregate that makes one total of several; it follows from the total's name."""
-    if name.startswith("first_"):
-        return "min"
-    return "max" if name.startswith("last_") or name == "label" else "sum"
+
+def combined(name: str) -> str:
+    """The SQL aggregate that makes one total of several partial ones."""
+    function = _COMBINERS.get(name.partition("_")[0], "sum")
+    return f"{function}({name})"
 
 
 def combine(totals: DataFrame, *keys: str) -> DataFrame:
     """Add partial totals up to one row per key. A null total contributes nothing."""
     names = [name for name in totals.columns if name not in keys]
-    combined = [F.expr(f"{_combiner(name)}({name}) AS {name}") for name in names]
-    return totals.groupBy(*keys).agg(*combined)
+    return totals.groupBy(*keys).agg(*[F.expr(f"{combined(name)} AS {name}") for name in names])
 
 
 def with_purchases(totals: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def sightings(lines: DataFrame, counts: Sequence[str]) -> DataFrame:
 def count_kinds(values: DataFrame, counts: Sequence[str], *keys: str) -> DataFrame:
     """Turn sightings that hold each value once into partial totals, one column per count."""
     return values.groupBy(*keys).agg(
-        *[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counts)]
+        *[F.expr(f"count_if(kind = {kind}) AS {name}") for kind, name in enumerate(counts)]
     )
 
 

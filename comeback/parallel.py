@@ -1,4 +1,4 @@
-"""Run independent Spark actions side by side."""
+"""How work is spread: actions that run side by side, and the width of a shuffle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,11 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 9
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks into which the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

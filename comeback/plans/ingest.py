@@ -14,6 +14,7 @@ from comeback.sources.delimited import Dialect, parse_records, read_text_lines
 from comeback.sources.files import read_lines, write_lines
 from comeback.sources.schemas import ARCHIVE_SCHEMA, LINE_COLUMNS, LINE_SCHEMA
 from comeback.sources.tables import Table
+from comeback.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -74,18 +75,20 @@ def load_lines(
     spark: SparkSession,
     input_path: str,
     file_format: str,
-    records_path: str,
+    records_path: str | None = None,
     dialect: Dialect = Dialect(),
     columns: Sequence[str] = LINE_COLUMNS,
 ) -> DataFrame:
     """Invoice lines from files of any format.
 
-    CSV goes through a record table at ``records_path``, so that it is validated and parsed only
-    once. The formats ``records`` and ``ledger`` are a stored ``RecordTable`` and ``Ledger``. Spark's
-    other formats are read in place, with ``columns`` as the names of their eight fields.
+    CSV goes through a record table, at ``records_path`` or in the shared folder, so that it is
+    validated and parsed only once. The formats ``records`` and ``ledger`` are a stored
+    ``RecordTable`` and ``Ledger``. Spark's other formats are read in place, with ``columns`` as the
+    names of their eight fields.
     """
     match file_format.lower():
         case "csv":
+            records_path = records_path or new_folder(spark, "records")
             lines = ingest_files(spark, input_path, records_path, dialect).lines()
         case "records":
             lines = RecordTable(spark, input_path).existing().lines()
@@ -96,7 +99,9 @@ def load_lines(
     return lines.select(*LINE_COLUMNS)
 
 
-def audit_archive(archive: DataFrame, quarantine_path: str, dialect: Dialect = Dialect()) -> DataFrame:
+def audit_archive(
+    archive: DataFrame, quarantine_path: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Validate archived text lines; store and return each bad one with its place and reason."""
     table = Table(archive.sparkSession, quarantine_path, f"{ARCHIVE_SCHEMA}, reason string")
     table.replace(parse_records(archive, dialect).where(F.col("reason").isNotNull()))

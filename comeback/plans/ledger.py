@@ -36,7 +36,8 @@ class Ledger(Table):
         """
         delivered = _with_month(feed)
         per_month = dict(delivered.groupBy("invoice_month").count().collect())
-        stored = self.read().where(F.col("invoice_month").isin(*per_month) & F.isnotnull("message_id"))
+        same_months = self.read().where(F.col("invoice_month").isin(*per_month))
+        stored = same_months.where(F.col("message_id").isNotNull())
         new = not_yet_stored(delivered, stored, ["message_id"], sum(per_month.values()))
         # A rebalance gathers each month into few files, but splits a month too large for one task.
         self.append(new.hint("rebalance", "invoice_month"))

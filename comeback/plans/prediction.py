@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from comeback.functions.months import parse_month, parse_months
 from comeback.models import holdout
 from comeback.models.classifiers import BoostedTrees, Classifier, Learner, RandomForest
-from comeback.operators.features import training_set
+from comeback.operators.features import FEATURES, training_set
 from comeback.operators.ordering import with_rank
-from comeback.operators.snapshots import ROW_KEY
 from comeback.operators.splits import split_rows
 from comeback.parallel import map_concurrently
 from comeback.plans.ingest import load_lines
@@ -50,7 +49,12 @@ class PredictionRun:
         spark = self.scores.sparkSession
         self.boosted.save(spark, f"{folder}/gbt")
         self.forest.save(spark, f"{folder}/forest")
-        Table(spark, f"{folder}/scores", SCORES_SCHEMA).replace(self.scores)
+        scores_table(spark, folder).replace(self.scores)
+
+
+def scores_table(spark: SparkSession, run_folder: str) -> Table:
+    """The scores of the run that was saved in ``run_folder``."""
+    return Table(spark, f"{run_folder}/scores", SCORES_SCHEMA)
 
 
 def run_prediction(
@@ -72,8 +76,9 @@ def run_prediction(
         raise ValueError(f"the scoring month {scoring_month} must follow the training months")
     lines = load_lines(spark, input_path, file_format, records_path, dialect, columns)
     later = F.col("snapshot_month") == scoring_month
+    split = F.when(later, OUT_OF_TIME).otherwise(F.col("split"))
     rows = split_rows(training_set(lines, [*training_months, scoring_month]))
-    rows = checkpoint(rows.withColumn("split", F.when(later, OUT_OF_TIME).otherwise(F.col("split"))))
+    rows = checkpoint(rows.withColumn("split", split))
 
     fit = partial(holdout.fit_train_side, rows=rows)
     boosted, forest = map_concurrently(spark, fit, [BoostedTrees(), RandomForest()])
@@ -83,28 +88,32 @@ def run_prediction(
         "gbt_test_auc": holdout.held_out_auc(scored, "gbt_probability"),
         "forest_test_error": holdout.held_out_error(scored, "forest_probability"),
     }
-    scores = scored.select(*ROW_KEY, "label", "split", "gbt_probability", "forest_probability")
-    return PredictionRun(boosted, forest, scores=holdout.with_measures(scores, **measures), **measures)
+    scores = holdout.with_measures(scored.drop(*FEATURES), **measures)
+    return PredictionRun(boosted, forest, scores=scores, **measures)
 
 
 def train_and_save(
-    lines: DataFrame, months: Sequence[str], model_path: str, learner: Learner = BoostedTrees()
+    rows: DataFrame, model_path: str, learner: Learner = BoostedTrees()
 ) -> Classifier:
-    """Train on all rows of the given snapshots and save the classifier with its encodings."""
-    classifier = learner.fit(checkpoint(training_set(lines, months)))
-    classifier.save(lines.sparkSession, model_path)
+    """Train on all of the labelled feature rows and save the classifier with its encodings."""
+    classifier = learner.fit(rows)
+    classifier.save(rows.sparkSession, model_path)
     log.info("saved %s", classifier.summary())
     return classifier
 
 
-def rank_customers(lines: DataFrame, month: str, model_path: str, scores_path: str) -> DataFrame:
-    """Rank customers by a saved model's chance that they buy in ``month``; store and return that.
+def ranking_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``rank_customers`` writes."""
+    return Table(spark, path, RANKING_SCHEMA)
+
+
+def rank_customers(rows: DataFrame, model_path: str, ranking_path: str) -> DataFrame:
+    """Rank one snapshot's feature rows by a saved model's chance of buying; store and return that.
 
-    No labels are needed, so the month may lie in the future. Ties go by ``customer_id``.
+    No labels are needed, so the snapshot month may lie in the future. Ties go by ``customer_id``.
     """
-    spark = lines.sparkSession
-    table = Table(spark, scores_path, RANKING_SCHEMA)
-    scored = Classifier.load(spark, model_path).score(training_set(lines, [month]).drop("label"))
+    table = ranking_table(rows.sparkSession, ranking_path)
+    scored = Classifier.load(rows.sparkSession, model_path).score(rows)
     scores = checkpoint(scored.select(*table.columns[:-1]))
     table.replace(with_rank(scores, "propensity_rank", [F.desc("probability"), "customer_id"]))
     return table.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.months import is_month
 from comeback.operators.features import TRAINING_SCHEMA, training_set
+from comeback.operators.joins import join_list
 from comeback.operators.periods import invalid_periods, period_totals
 from comeback.sources.literals import small_frame
 from comeback.sources.tables import Table
@@ -45,9 +46,11 @@ class RunTables(Table):
         _report_skipped(requests.where(~is_month("snapshot_month")), "snapshot request")
         valid = requests.where(is_month("snapshot_month")).select("run_name", "snapshot_month")
         # The calendar bounds the distinct valid months.
-        months = [month for (month,) in valid.select("snapshot_month").distinct().collect()]
-        rows = training_set(lines, months) if months else small_frame(self.spark, [], TRAINING_SCHEMA)
-        by_run = rows.join(valid.distinct(), "snapshot_month")
+        if months := [month for (month,) in valid.select("snapshot_month").distinct().collect()]:
+            rows = training_set(lines, months)
+        else:
+            rows = small_frame(self.spark, [], TRAINING_SCHEMA)
+        by_run = join_list(rows, valid.distinct(), "snapshot_month")
         self.replace(by_run.withColumn("folder", _run_folder(F.col("run_name"))))
 
     def all_runs(self) -> DataFrame:

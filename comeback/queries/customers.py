@@ -66,6 +66,16 @@ SELECT customer_id, invoice_month,
 FROM ({PREPARED_LINES_SQL}) GROUP BY 1, 2"""
 
 
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchasing customer's twelve features over the whole ledger, ready to be scored."""
+    return features.customer_features(ledger(spark, data_dir))
+
+
+CUSTOMER_FEATURES_SQL = f"""
+SELECT customer_id, {sql.FEATURE_AGGREGATES} FROM {_DATED}
+GROUP BY 1 HAVING bool_or(NOT cancelled)"""
+
+
 def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchases over the whole ledger, summarised."""
     return features.purchase_features(ledger(spark, data_dir))

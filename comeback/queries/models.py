@@ -85,9 +85,10 @@ def gbt_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_month_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a boosted model, then use it to rank customers by their chance of buying next month."""
-    lines, folder = ledger(spark, data_dir), new_folder(spark, "propensity")
-    train_and_save(lines, TRAINING_MONTHS, f"{folder}/model")
-    return rank_customers(lines, COMING_MONTH, f"{folder}/model", f"{folder}/scores")
+    training, coming = training_and_later_rows(spark, data_dir, COMING_MONTH)
+    folder = new_folder(spark, "propensity")
+    train_and_save(training, f"{folder}/model")
+    return rank_customers(coming.drop("label"), f"{folder}/model", f"{folder}/ranking")
 
 
 def gbt_five_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-They give the jobs append, replace-by-month and upsert on plain Parquet; ``folders`` describes the
-layout.
+Plain Parquet has no upsert, and Spark's overwrite deletes before it writes, so a stopped job would
+lose the table. Here every write adds a folder (see ``folders``) and readers pick the current ones.
+The jobs store through these three classes only, so a table format could take their place.
 """
 
 from collections.abc import Sequence
@@ -153,6 +154,8 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or update ``rows``, which must hold each key at most once."""
+        if label is not None and self.holds(label):
+            return
         if len(self._current_folders()) >= self.compact_after:
             self.replace(self.read())
         self.append(rows, label)

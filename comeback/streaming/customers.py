@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from comeback.functions.lines import MONEY, is_cancellation
 from comeback.functions.months import dated_within, parse_month
 from comeback.models.classifiers import Classifier
-from comeback.operators.features import VALUE_COUNTS, feature_columns
+from comeback.operators.features import VALUE_COUNTS, feature_columns, training_set
 from comeback.operators.joins import broadcast_if_few, not_yet_stored
 from comeback.operators.preparation import attributable
 from comeback.operators.totals import (
@@ -183,7 +183,7 @@ class LiveScores(_CustomerJob):
     def open_with(self, lines: DataFrame, training_months: Sequence[str]) -> None:
         """Train and save the model and score the ledger's customers, unless that has been done."""
         if not Classifier.is_saved(self.spark, self.model_path):
-            self.classifier = train_and_save(lines, training_months, self.model_path)
+            self.classifier = train_and_save(training_set(lines, training_months), self.model_path)
         self.features.open_with(lines)
         self.table.open_with(self._scores(OPENING))
 

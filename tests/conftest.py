@@ -39,6 +39,12 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """First the sample tables, then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

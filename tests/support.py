@@ -3,14 +3,21 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from comeback.operators.features import FEATURES
+from comeback.operators.snapshots import ROW_KEY
+from comeback.queries import sql_parts as sql
+from comeback.queries.inputs import TRAINING_MONTHS
 from comeback.sources.files import table_path
 from comeback.sources.literals import small_frame
 from comeback.sources.schemas import EXPORT_COLUMNS, LINE_SCHEMA, MESSAGE_SCHEMA, TABLE_SCHEMAS
@@ -43,6 +50,13 @@ def run_sql(data_dir: str, statement: str) -> list[Row]:
         return [named(*values) for values in result.fetchall()]
 
 
+def snapshot_rows(
+    data_dir: str, months: Sequence[str] = TRAINING_MONTHS, source: str = "invoice_lines"
+) -> list[Row]:
+    """The labelled feature rows of some snapshots, as DuckDB computes them."""
+    return run_sql(data_dir, f"FROM {sql.labelled_rows(sql.snapshots(months), source)}")
+
+
 def _same(found, expected) -> bool:
     if isinstance(found, list | tuple):
         return len(found) == len(expected) and all(map(_same, found, expected))
@@ -71,6 +85,23 @@ def grouped(rows: Iterable[Row], column: str) -> dict[object, list[Row]]:
     return dict(groups)
 
 
+def by_key(rows: Sequence[Row], key: Sequence[str] = ROW_KEY) -> dict[tuple, Row]:
+    """The rows by their key, which must be unique."""
+    keyed = {tuple(row[name] for name in key): row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+def with_features(scored: Sequence[Row], feature_rows: Sequence[Row]) -> list[dict]:
+    """Scored rows joined to their feature rows. They must pair off and agree where they overlap."""
+    key = [name for name in ROW_KEY if name in scored[0]]
+    found, expected = by_key(scored, key), by_key(feature_rows, key)
+    assert found.keys() == expected.keys()
+    pairs = [(found[each].asDict(), expected[each].asDict()) for each in found]
+    assert all(first | second == second | first for first, second in pairs)
+    return [first | second for first, second in pairs]
+
+
 def pairwise_auc(rows: Sequence, score: str) -> float:
     """The ROC area by its definition, from every pair of a positive and a negative."""
     positives = np.array([float(row[score]) for row in rows if row["label"] == 1])[:, None]
@@ -78,11 +109,42 @@ def pairwise_auc(rows: Sequence, score: str) -> float:
     return float(np.mean(positives > negatives) + np.mean(positives == negatives) / 2)
 
 
+def assert_ranks_well(rows: Sequence[dict], features: Sequence[str] = FEATURES) -> None:
+    """``probability`` follows from the features alone, and it ranks buyers at least nearly as well
+    as the number of months with a purchase does.
+    """
+    chances = {}
+    for row in rows:
+        assert 0 <= row["probability"] <= 1
+        values = tuple(row[name] for name in features)
+        assert chances.setdefault(values, row["probability"]) == row["probability"]
+    assert pairwise_auc(rows, "probability") >= pairwise_auc(rows, "total_distinct_month") - 0.05
+
+
 def is_fair_share(drawn: int, total: int, chance: float) -> bool:
     """Whether ``drawn`` of ``total`` is plausible for independent draws with that chance."""
     return abs(drawn - chance * total) <= 2 * math.sqrt(total)
 
 
+def is_fair_split(rows: Sequence) -> bool:
+    """Whether all rows are train or test rows, and plausibly three in ten the latter."""
+    sides = [row["split"] for row in rows]
+    return set(sides) <= {"train", "test"} and is_fair_share(sides.count("test"), len(sides), 0.3)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest task of the last stage gives."""
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    return max(sizes) / sum(sizes)
+
+
 def stored_files(folder: Path) -> dict[Path, int]:
     """The Parquet files under a folder, with their modification times."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -23,6 +23,7 @@ STATEMENTS = {
     customers.buyer_history: customers.BUYER_HISTORY_SQL,
     customers.non_buyer_history: customers.NON_BUYER_HISTORY_SQL,
     customers.customer_month_days: customers.MONTH_DAYS_SQL,
+    customers.customer_features: customers.CUSTOMER_FEATURES_SQL,
     customers.purchase_features: customers.PURCHASE_FEATURES_SQL,
     customers.cancel_features: customers.CANCEL_FEATURES_SQL,
     customers.buying_delay: customers.BUYING_DELAY_SQL,
