@@ -77,11 +77,13 @@ ARGUMENTS = {
     "--date-format": {"default": ISO_DATE_FORMAT},
     "--rebuild": {"action": "store_true", "help": "also build the months that are stored already"},
     "--every": {"help": "keep running at this interval, as '1 hour', instead of only catching up"},
+    "--files-per-batch": {"type": int, "help": "by default a batch takes all waiting files"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 DIALECT = ("--separator", "--no-header", "--date-format")
 SOURCE = ("source", "--format", "--export-names", *DIALECT)
-FOLLOW = ("feed", "target", "--every")
+PACE = ("--every", "--files-per-batch")
+FOLLOW = ("feed", "target", *PACE)
 
 
 def _dialect(args: Namespace) -> Dialect:
@@ -102,7 +104,8 @@ def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _follow(job: StreamJob, args: Namespace) -> None:
-    job.start(stream_messages(job.spark, args.feed), args.every).awaitTermination()
+    messages = stream_messages(job.spark, args.feed, args.files_per_batch)
+    job.start(messages, args.every).awaitTermination()
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
@@ -152,7 +155,8 @@ def rank(spark: SparkSession, args: Namespace) -> None:
 def follow_files(spark: SparkSession, args: Namespace) -> None:
     """Load delimited files as they land in a folder."""
     job = FileLoader(spark, args.target, _dialect(args))
-    job.start(stream_text_lines(spark, args.source, job.dialect), args.every).awaitTermination()
+    text_lines = stream_text_lines(spark, args.source, job.dialect, args.files_per_batch)
+    job.start(text_lines, args.every).awaitTermination()
 
 
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
@@ -201,7 +205,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     refresh: (*SOURCE, "feed", "target", "--months"),
     train: (*SOURCE, "model", "--months"),
     rank: (*SOURCE, "model", "target", "--month"),
-    follow_files: ("source", "target", "--every", *DIALECT),
+    follow_files: ("source", "target", *PACE, *DIALECT),
     follow_feed: ("table", *FOLLOW),
     live_features: (*SOURCE, *FOLLOW),
     live_labels: (*SOURCE, *FOLLOW, "--month"),

@@ -59,7 +59,11 @@ def compare_feature_sets(
 ) -> DataFrame:
     """The validation rows once per ``feature_set``, with its ``probability`` and ``auc``."""
     trials = [
-        (replace(learner, features=chosen), training, validation.withColumn("feature_set", F.lit(name)))
+        (
+            replace(learner, features=chosen),
+            training,
+            validation.withColumn("feature_set", F.lit(name)),
+        )
         for name, chosen in feature_sets.items()
     ]
     scored = _run_trials(trials)
@@ -77,7 +81,7 @@ def walk_forward(
     window: int = BACKTEST_SNAPSHOTS,
     learner: Learner = BoostedTrees(),
 ) -> DataFrame:
-    """Score each month by a fresh model of the ``window`` snapshots before it; add ``month_auc``."""
+    """Score each month by a model of the ``window`` snapshots before it; add ``month_auc``."""
     trials = [
         (learner, in_snapshots(rows, months_before(month, window)), in_snapshots(rows, [month]))
         for month in sorted(set(months))
@@ -115,9 +119,9 @@ def tune_depth(
 
 def staged_scores(boosted: Classifier, rows: DataFrame) -> DataFrame:
     """The rows once per ``round_no``, with the ``probability`` by that many first trees."""
-    encoded, steps = boosted.encode(rows), []
-    for number, (tree, weight) in enumerate(zip(boosted.ensemble.trees, boosted.ensemble.treeWeights)):
-        tree.setFeaturesCol(boosted.ensemble.getFeaturesCol()).setPredictionCol(f"_tree_{number}")
+    ensemble, encoded, steps = boosted.ensemble, boosted.encode(rows), []
+    for number, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights)):
+        tree.setFeaturesCol(ensemble.getFeaturesCol()).setPredictionCol(f"_tree_{number}")
         encoded = tree.transform(encoded)
         steps.append(F.col(f"_tree_{number}") * weight)
     margins = F.posexplode(F.array(*accumulate(steps))).alias("_position", "_margin")

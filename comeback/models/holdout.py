@@ -47,8 +47,8 @@ def show_test_rows(
     scored: DataFrame, features: Sequence[str], probability: str = "probability"
 ) -> None:
     """Log a few test rows with their predicted label, label and features."""
-    shown = side(scored, TEST).select(predicted_label(probability), "label", feature_array(features))
-    for row in shown.take(PREVIEW_ROWS):
+    shown = [predicted_label(probability), "label", feature_array(features)]
+    for row in side(scored, TEST).select(shown).take(PREVIEW_ROWS):
         log.info("predicted %d, label %d, features %s", *row)
 
 

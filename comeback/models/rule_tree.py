@@ -77,12 +77,14 @@ def _best_split(node: _Node, splits: Sequence[Row], features: Sequence[str]) ->
     return min(splits, key=preference)
 
 
-def grow_rule_tree(rows: DataFrame, levels: int = 3, features: Sequence[str] = FEATURES) -> DataFrame:
+def grow_rule_tree(
+    rows: DataFrame, levels: int = 3, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Grow the tree on checkpointed or stored rows and return one row per node.
 
     Node 1 holds all rows. Rows with ``feature`` at most ``threshold`` go from node n to 2n, the
-    others to 2n + 1. A node's cost is positives * negatives / rows. The split with the lowest summed
-    cost wins; exact ties go to the earlier feature, then to the lower threshold.
+    others to 2n + 1. A node's cost is positives * negatives / rows. The split with the lowest
+    summed cost wins; exact ties go to the earlier feature, then to the lower threshold.
     """
     counts = rows.agg(*label_counts()).first()
     nodes = {1: _Node(1, counts.positives + counts.negatives, counts.positives)}

@@ -57,7 +57,9 @@ def buyer_transitions(lines: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("customer_id").orderBy("month")
     previous, following = F.lag(month).over(in_order), F.lead(month).over(in_order)
     arrival = (
-        F.when(previous.isNull(), "new").when(previous == month - 1, "retained").otherwise("returned")
+        F.when(previous.isNull(), "new")
+        .when(previous == month - 1, "retained")
+        .otherwise("returned")
     )
     departure = F.when(~following.eqNullSafe(month + 1), "lapsed")
     visits = active_months(lines).withColumns({"arrival": arrival, "departure": departure})

@@ -16,6 +16,8 @@ from comeback.sources.workspace import checkpoint
 BROADCAST_KEYS = 2_000_000
 # The largest list with free text in it that is ever broadcast, measured as JSON.
 BROADCAST_BYTES = 32 * 2**20
+# The 64-bit words of a Bloom filter. With ten million keys in it, it stops 98% of all other keys.
+FILTER_WORDS = 2_000_000
 
 
 def lines_of(
@@ -70,21 +72,31 @@ def join_list(
     return sliced.join(copies, [key, "_slice"]).drop("_slice")
 
 
-def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
-    """Mark short keys for broadcast if ``at_most``, a bound on their number, allows it."""
-    return F.broadcast(keys) if at_most <= BROADCAST_KEYS else keys.distinct()
+def with_keys(stored: DataFrame, keys: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """The rows of the much larger table ``stored`` that have one of ``keys``."""
+    candidates = _likely_matches(stored, keys, filter_words)
+    return candidates.join(keys.distinct(), keys.columns, "left_semi")
 
 
 def not_yet_stored(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], at_most: int
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], filter_words: int = FILTER_WORDS
 ) -> DataFrame:
-    """One of the ``rows`` for each ``key`` that the much larger table ``stored`` lacks.
+    """One of the ``rows`` for each ``key`` that the much larger table ``stored`` lacks."""
+    candidates = _likely_matches(stored.select(*key), rows.select(*key), filter_words)
+    return rows.dropDuplicates(list(key)).join(candidates, list(key), "left_anti")
 
-    If ``at_most``, a bound on the number of rows, is small, hashes of their keys are broadcast to
-    thin the stored table out during its scan. Only likely matches are then shuffled and compared.
+
+def _likely_matches(stored: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """Thin ``stored`` out during its scan with a Bloom filter of ``keys``, losing no true match.
+
+    The filter has at most ``words`` rows however many keys there are. More keys only let more rows
+    through to the exact join. Spark adds such a filter by itself only for a very small side.
     """
-    stored = stored.select(*key)
-    if at_most <= BROADCAST_KEYS:
-        hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
-        stored = stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
-    return rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({hashed} >> 18, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
+    # Equal numbers of different types have different hashes.
+    typed = keys.to(stored.select(keys.columns).schema.toNullable())
+    bloom = typed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND ({bits} | _bits) = _bits")
+    return stored.join(F.broadcast(bloom), passes, "left_semi")

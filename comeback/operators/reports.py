@@ -47,7 +47,11 @@ def trading_days(lines: DataFrame) -> DataFrame:
 
 def spend_by_flags(lines: DataFrame) -> DataFrame:
     """Monthly volumes and spend by purchase or cancellation, goods or postage, home or abroad."""
-    flags = {"cancel_flag": cancel_flag(), "postage": postage_flag(), "uk": is_domestic().cast("int")}
+    flags = {
+        "cancel_flag": cancel_flag(),
+        "postage": postage_flag(),
+        "uk": is_domestic().cast("int"),
+    }
     # Reducing to invoices first spares every line a copy for each of the two distinct counts.
     invoices = (
         attributable(lines)

@@ -35,10 +35,10 @@ class Ledger(Table):
         counts skip the opening lines.
         """
         delivered = _with_month(feed)
-        per_month = dict(delivered.groupBy("invoice_month").count().collect())
-        same_months = self.read().where(F.col("invoice_month").isin(*per_month))
+        months = [month for (month,) in delivered.select("invoice_month").distinct().collect()]
+        same_months = self.read().where(F.col("invoice_month").isin(months))
         stored = same_months.where(F.col("message_id").isNotNull())
-        new = not_yet_stored(delivered, stored, ["message_id"], sum(per_month.values()))
+        new = not_yet_stored(delivered, stored, ["message_id"])
         # A rebalance gathers each month into few files, but splits a month too large for one task.
         self.append(new.hint("rebalance", "invoice_month"))
 

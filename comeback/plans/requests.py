@@ -14,10 +14,15 @@ from comeback.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+LOGGED_ENTRIES = 100
+
 
 def _report_skipped(entries: DataFrame, kind: str) -> None:
-    for entry in entries.toLocalIterator():
+    shown = entries.take(LOGGED_ENTRIES)
+    for entry in shown:
         log.warning("skipping invalid %s %s", kind, entry.asDict())
+    if len(shown) == LOGGED_ENTRIES:
+        log.warning("skipping %d invalid entries in all", entries.count())
 
 
 def total_billing_periods(lines: DataFrame, periods: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from comeback.functions.months import dated_within, format_month, parse_months
 from comeback.operators.customers import known_customers
 from comeback.operators.features import FEATURES, TRAINING_SCHEMA, training_set
-from comeback.operators.joins import broadcast_if_few, lines_of
+from comeback.operators.joins import lines_of
 from comeback.operators.preparation import distinct_messages
 from comeback.operators.snapshots import ROW_KEY
 from comeback.sources.schemas import LINE_COLUMNS
@@ -72,10 +72,11 @@ class RefreshableTrainingSet:
         Returns the whole table with ``row_status``: inserted, updated or unchanged.
         """
         late = checkpoint(distinct_messages(feed.where(self._relevant)).select(*LINE_COLUMNS))
-        earlier = lines_of(lines.where(self._relevant).select(*LINE_COLUMNS), known_customers(late))
+        touched = known_customers(late)
+        earlier = lines_of(lines.where(self._relevant).select(*LINE_COLUMNS), touched)
         recomputed = training_set(earlier.unionByName(late), self.months)
 
-        stored = self.table.read(broadcast_if_few(late.select("customer_id"), late.count()))
+        stored = self.table.read(touched)
         content, before = F.struct(*FEATURES, "label"), F.col("before")
         status = F.when(before.isNull(), "inserted").when(before != content, "updated")
         changes = checkpoint(

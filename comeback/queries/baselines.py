@@ -73,7 +73,8 @@ GROUP BY 1"""
 
 def spend_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC curve of past spend as a score, with precision and accuracy at each cut-off."""
-    return metrics.roc_curve(labelled_spend(ledger(spark, data_dir), TRAINING_MONTHS), "total_spend")
+    rows = labelled_spend(ledger(spark, data_dir), TRAINING_MONTHS)
+    return metrics.roc_curve(rows, "total_spend")
 
 
 _SPEND_ONLY = f"{sql.money('spend', 'NOT cancelled')} AS total_spend"

@@ -45,7 +45,8 @@ SELECT file_name, line_no, line_text, reason FROM {sql.STORE_RECORDS} WHERE reas
 
 def any_format_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger as Parquet, ORC and JSON, and give each copy's monthly control totals."""
-    return export_and_reconcile(ledger(spark, data_dir), new_folder(spark, "export"), EXPORT_FORMATS)
+    folder = new_folder(spark, "export")
+    return export_and_reconcile(ledger(spark, data_dir), folder, EXPORT_FORMATS)
 
 
 CONTROL_TOTALS_SQL = f"""

@@ -52,14 +52,13 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureRanges.fit(in_snapshots(rows, TRAINING_MONTHS)).scale(rows)
 
 
-_SCALED = ", ".join(
-    f"""coalesce(({name} - min({name}) FILTER (fitted) OVER ()) / nullif(
-        max({name}) FILTER (fitted) OVER () - min({name}) FILTER (fitted) OVER (), 0), 0.5) AS {name}"""
-    for name in FEATURES
-)
+def _scaled_sql(name: str) -> str:
+    low, high = (f"{bound}({name}) FILTER (fitted) OVER ()" for bound in ("min", "max"))
+    return f"coalesce(({name} - {low}) / nullif({high} - {low}, 0), 0.5) AS {name}"
+
 
 SCALED_FEATURES_SQL = f"""
-SELECT snapshot_month, customer_id, {_SCALED}, label
+SELECT snapshot_month, customer_id, {", ".join(map(_scaled_sql, FEATURES))}, label
 FROM (SELECT *, snapshot_month < '{SCORING_MONTH}' AS fitted
       FROM {sql.labelled_rows(sql.snapshots(MODEL_MONTHS))})"""
 
@@ -77,5 +76,5 @@ numbered AS (
     FROM (SELECT DISTINCT feature, value FROM cells WHERE snapshot_month = '{EARLY_MONTHS[0]}')),
 sizes AS (SELECT feature, count(*) AS categories FROM numbered GROUP BY 1)
 SELECT snapshot_month, customer_id, feature, coalesce(categories, 0) <= 4 AS is_categorical,
-       CASE WHEN is_categorical THEN coalesce(category, categories, 0) ELSE value END AS indexed_value
+       if(is_categorical, coalesce(category, categories, 0), value) AS indexed_value
 FROM cells LEFT JOIN sizes USING (feature) LEFT JOIN numbered USING (feature, value)"""

@@ -43,7 +43,8 @@ def snapshots(months: Iterable[str]) -> str:
 
 
 _DELAY = """
-    date_diff('day', min(invoice_day) FILTER (NOT cancelled), max(invoice_day) FILTER (NOT cancelled))
+    date_diff('day', min(invoice_day) FILTER (NOT cancelled),
+                     max(invoice_day) FILTER (NOT cancelled))
     / count(DISTINCT invoice_day) FILTER (NOT cancelled)"""
 
 FEATURE_AGGREGATES = f"""

@@ -100,7 +100,8 @@ USING (snapshot_month)"""
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a stored feature table with two years of monthly snapshots."""
-    return backfill_snapshots(ledger(spark, data_dir), BACKFILL_MONTHS, new_folder(spark, "backfill"))
+    folder = new_folder(spark, "backfill")
+    return backfill_snapshots(ledger(spark, data_dir), BACKFILL_MONTHS, folder)
 
 
 BACKFILLED_SNAPSHOTS_SQL = f"SELECT * FROM {sql.labelled_rows(sql.snapshots(BACKFILL_MONTHS))}"

@@ -2,7 +2,7 @@
 
 Spark's CSV reader guesses its way through stray quotes and loosely written numbers, so a damaged
 record could pass as a sale. Here files are read as splittable text, each line's form is checked,
-and only then are its fields cast to the declared schema. A bad line keeps its raw text and a reason.
+and only then are its fields cast to the declared schema. A bad line keeps its text and a reason.
 """
 
 import re

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comeback.operators.joins import with_keys
 from comeback.sources import folders
 from comeback.sources.literals import small_frame
 
@@ -165,7 +166,7 @@ class KeyedTable(Table):
         paths = self._current_folders()
         rows = self._scan(paths)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = with_keys(rows, keys)
         if len(paths) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

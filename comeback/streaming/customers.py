@@ -14,7 +14,7 @@ from comeback.functions.lines import MONEY, is_cancellation
 from comeback.functions.months import dated_within, parse_month
 from comeback.models.classifiers import Classifier
 from comeback.operators.features import VALUE_COUNTS, feature_columns, training_set
-from comeback.operators.joins import broadcast_if_few, not_yet_stored
+from comeback.operators.joins import not_yet_stored
 from comeback.operators.preparation import attributable
 from comeback.operators.totals import (
     combine,
@@ -40,9 +40,6 @@ _AMOUNTS = {
 }
 _TOTAL_TYPES = {**_AMOUNTS, **dict.fromkeys(_COUNTS, "bigint"), "label": "int"}
 
-# A line counts toward its item, its month, and its day or its cancelling invoice.
-_VALUES_PER_LINE = 3
-
 
 class _CustomerJob(StreamJob):
     """A job whose ``table`` has one row per customer and opens with the ledger's."""
@@ -62,9 +59,6 @@ class _CustomerJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _stored_rows(self, lines: DataFrame, at_most: int) -> DataFrame:
-        return self.table.read(broadcast_if_few(lines.select("customer_id"), at_most))
-
 
 class LiveLabels(_CustomerJob):
     """Labels an open month: an earlier purchaser becomes a buyer with their first line in it.
@@ -96,7 +90,7 @@ class LiveLabels(_CustomerJob):
     def store(self, batch: DataFrame, label: str) -> None:
         arrived = batch.groupBy("customer_id").agg(F.min("invoice_date").alias("arrived"))
         earlier = (
-            self._stored_rows(batch, batch.count())
+            self.table.read(batch.select("customer_id"))
             .join(arrived, "customer_id")
             .where(F.col("first_line_at").isNull() | (F.col("arrived") < F.col("first_line_at")))
             .withColumns({"label": F.lit(1), "first_line_at": F.col("arrived")})
@@ -128,11 +122,12 @@ class LiveFeatures(_CustomerJob, FeedJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return attributable(stream).where(dated_within(None, self.month)).drop("description")
 
-    def fold(self, messages: DataFrame, label: str, at_most: int) -> None:
+    def fold(self, messages: DataFrame, label: str) -> None:
         # Each write depends only on the writes before it, so a replay can resume between them.
-        values, bound = self._values(messages), _VALUES_PER_LINE * at_most
-        self.seen.append(not_yet_stored(values, self.seen.read(), values.columns, bound), label)
-        stored, added = self._stored_rows(messages, at_most), self._additions(messages, label)
+        values = self._values(messages)
+        self.seen.append(not_yet_stored(values, self.seen.read(), values.columns), label)
+        stored = self.table.read(messages.select("customer_id"))
+        added = self._additions(messages, label)
         self.table.upsert(combine(stored.unionByName(added), "customer_id"), label)
 
     def result(self) -> DataFrame:

@@ -69,15 +69,12 @@ class FeedJob(StreamJob):
         kept = self.transform(small_frame(spark, [], MESSAGE_SCHEMA)).schema.toNullable().toDDL()
         self.received = Table(spark, f"{self.folder}/received", f"{kept}, posted_day date")
 
-    def fold(self, messages: DataFrame, label: str, at_most: int) -> None:
-        """Update the job's other tables, if any, with no more than ``at_most`` new messages."""
+    def fold(self, messages: DataFrame, label: str) -> None:
+        """Update the job's other tables, if any, with messages that it has not had before."""
 
     def store(self, batch: DataFrame, label: str) -> None:
         delivered = batch.withColumn("posted_day", F.to_date("posted_at"))
-        per_day = dict(delivered.groupBy("posted_day").count().collect())
-        if not per_day:
-            return
-        at_most = sum(per_day.values())
-        same_days = self.received.read().where(F.col("posted_day").isin(*per_day))
-        self.received.append(not_yet_stored(delivered, same_days, ["message_id"], at_most), label)
-        self.fold(self.received.read_write(label), label, at_most)
+        if days := [day for (day,) in delivered.select("posted_day").distinct().collect()]:
+            same_days = self.received.read().where(F.col("posted_day").isin(days))
+            self.received.append(not_yet_stored(delivered, same_days, ["message_id"]), label)
+            self.fold(self.received.read_write(label), label)

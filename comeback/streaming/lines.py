@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from comeback.functions.lines import MONEY, line_spend, money_sum
 from comeback.operators.customers import month_days
-from comeback.operators.joins import broadcast_if_few
 from comeback.operators.preparation import attributable, prepare_lines
 from comeback.operators.reports import daily_spend
 from comeback.operators.totals import combine
@@ -80,9 +79,9 @@ class _RunningTotals(FeedJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return attributable(stream).select("message_id", "posted_at", *self.inputs)
 
-    def fold(self, messages: DataFrame, label: str, at_most: int) -> None:
+    def fold(self, messages: DataFrame, label: str) -> None:
         added = self.totals(messages)
-        stored = self.table.read(broadcast_if_few(added.select(*self.key), at_most))
+        stored = self.table.read(added.select(*self.key))
         self.table.upsert(combine(stored.unionByName(added), *self.key), label)
 
     def result(self) -> DataFrame:

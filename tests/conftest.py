@@ -1,11 +1,19 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
 from comeback.session import start_session
 from tests.odd_tables import write_odd_tables
 
+# Stops Spark from merging small partitions and from broadcasting small tables by itself.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -46,21 +54,38 @@ def any_dir(request) -> str:
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key))
+def as_if_large(spark):
+    """Give one test the plans of large tables."""
+    for key, value in AS_IF_LARGE.items():
         spark.conf.set(key, value)
+    yield
+    for key in AS_IF_LARGE:
+        spark.conf.unset(key)
 
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, sample_dir, odd_dir):
+    """The queries that a module's selected tests name with the mark ``runs``, already started.
+
+    On small tables Spark mostly plans, on one core, so running a few side by side saves minutes.
+    """
+    large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        large.conf.set(key, value)
+
+    def run(query, odd=False) -> list[Row]:
+        return (query(large, odd_dir) if odd else query(spark, sample_dir)).collect()
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test: pool.submit(run, **mark.kwargs)
+        for test in request.session.items
+        if test.module is request.module and (mark := test.get_closest_marker("runs"))
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Stop Spark from merging small partitions and from broadcasting small tables by itself."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def result(request, running_queries) -> list[Row]:
+    """The rows of the query that this test is marked with."""
+    return running_queries.pop(request.node).result()

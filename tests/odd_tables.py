@@ -75,7 +75,8 @@ PERIODS = [
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Store rows as one Parquet file with the named table's schema."""
     schema = pa.schema(ARROW_SCHEMAS[name])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def _line(random: Random, first_day: datetime, days: int, customers: int) -> tuple:
@@ -116,7 +117,7 @@ def _archive(random: Random, separator: str, date_format: str) -> list[tuple]:
 
 
 def write_odd_tables(folder: Path) -> None:
-    """Write all six tables. One customer has a third of the lines, one message of the deliveries."""
+    """Write all six tables. One customer and one message each make up a third of their table."""
     random = Random(5)
     lines = [_line(random, datetime(2009, 11, 1), 770, 200) for _ in range(1500)]
     lines += random.choices(lines, k=100)

@@ -25,7 +25,7 @@ from comeback.sources.schemas import EXPORT_COLUMNS, LINE_SCHEMA, MESSAGE_SCHEMA
 HEADER = ",".join(EXPORT_COLUMNS)
 
 
-def line(customer, when, invoice="1", item="A", quantity=1, price="1.00", country="France") -> tuple:
+def line(customer, when, invoice="1", item="A", quantity=1, price="1.00", country="France"):
     """An invoice line in the ledger's column order."""
     moment = when and datetime.fromisoformat(when)
     return invoice, item, "mug", quantity, moment, price and Decimal(price), customer, country

@@ -48,9 +48,11 @@ def test_from_csv_files_to_a_stored_snapshot(spark, run, tmp_path):
     assert stored.select("customer_id", "total_spend", "label").collect() == [(7, 3.0, 1)]
 
 
-def test_from_a_merged_ledger_to_a_ranking(spark, run, odd_dir, tmp_path):
+def test_from_a_merged_ledger_to_a_ranking(spark, run, odd_dir, tmp_path, caplog):
     run("merge-feed {ledger} {feed} {out}/ledger --format parquet")
     run("predict {out}/ledger {out}/run --format ledger --months 2011-05,2011-06 --month 2011-08")
+    reports = {"10 trees": 2, "predicted": 5, "test AUC": 1, "test error": 1}
+    assert {words: caplog.text.count(words) for words in reports} == reports
     run("rank {out}/ledger {out}/run/gbt {out}/ranking --format ledger --month 2012-03")
     assert Classifier.is_saved(spark, f"{tmp_path}/run/forest")
     scored = snapshot_rows(odd_dir, ["2011-05", "2011-06", "2011-08"], sql.LEDGER_AND_FEED)

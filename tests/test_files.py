@@ -47,14 +47,14 @@ def test_good_records_keep_their_values_as_written(spark):
 
 
 def test_a_bad_record_gets_the_first_reason_that_applies(spark):
-    faulty_values = {
+    faulty = {
         "quantity": ["two", "+5", " 5", "5.0", "1" * 10, "١٢"],
         "invoice_date": ["2011-02-29 08:00:00", "2011-01-05 24:00:00", "2011-1-5 8:00:00", "2011"],
         "price": ["1.234", ".5", "1.", "1e3", "NaN", "1" * 11],
         "customer_id": ["-7", "7.0", "1" * 19],
     }
     malformed = [" ", record() + ",", record()[:20], record(country='"open'), record(invoice='a"b')]
-    expected = {record(**{name: text}): name for name in faulty_values for text in faulty_values[name]}
+    expected = {record(**{name: text}): name for name in faulty for text in faulty[name]}
     expected |= dict.fromkeys(malformed, "fields")
     expected[record(quantity="x", price="x")] = "quantity"
     assert {text: row.reason for text, row in parse(spark, expected).items()} == expected

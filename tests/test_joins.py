@@ -1,7 +1,6 @@
 """Each join gives the same rows whether or not its other side is small enough to broadcast."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from comeback.operators import joins
 from comeback.sources.literals import small_frame
@@ -33,7 +32,8 @@ def test_a_set_of_customers_divides_the_lines_without_gathering_any(spark, lines
 @pytest.mark.parametrize("broadcast_bytes", [10, joins.BROADCAST_BYTES])
 def test_a_list_is_joined_without_gathering_a_month(spark, broadcast_bytes):
     rows = spark.range(0, 800, numPartitions=8).selectExpr("id AS customer_id", "5 AS month")
-    entries = small_frame(spark, [(5, "spring"), (5, "year"), (7, "year")], "month int, name string")
+    periods = [(5, "spring"), (5, "year"), (7, "year")]
+    entries = small_frame(spark, periods, "month int, name string")
     joined = joins.join_list(rows, entries, "month", broadcast_bytes)
     assert ("Broadcast" in physical_plan(joined)) == (broadcast_bytes == joins.BROADCAST_BYTES)
     expected = [(5, customer, name) for customer in range(800) for name in ("spring", "year")]
@@ -41,9 +41,11 @@ def test_a_list_is_joined_without_gathering_a_month(spark, broadcast_bytes):
     assert largest_task_share(joined) < 0.6
 
 
-@pytest.mark.parametrize("at_most", [6, joins.BROADCAST_KEYS + 1])
-def test_only_unstored_keys_pass_and_each_once(spark, at_most):
-    rows = small_frame(spark, [[each] for each in (98, 99, 99, 100, 100, 101)], "id bigint")
-    new = joins.not_yet_stored(rows, spark.range(100), ["id"], at_most)
-    assert ("Broadcast" in physical_plan(new)) == (at_most <= joins.BROADCAST_KEYS)
-    assert_same_rows(new, [(100,), (101,)])
+@pytest.mark.parametrize("filter_words", [1, 50, joins.FILTER_WORDS])
+def test_stored_keys_are_found_exactly_however_full_the_filter_is(spark, filter_words):
+    stored = spark.range(-500, 500)
+    arriving = small_frame(spark, [[each] for each in [*range(300, 600)] * 2], "id int")
+    known = joins.with_keys(stored, arriving, filter_words)
+    new = joins.not_yet_stored(arriving, stored, ["id"], filter_words)
+    assert_same_rows(known, spark.range(300, 500))
+    assert_same_rows(new, spark.range(500, 600))

@@ -11,7 +11,8 @@ from tests.support import line, lines_frame
 
 
 @pytest.mark.parametrize(
-    "text", [None, "", "2011-5", "2011-13", "2011-00", "2011-05-01", " 2011-05", "2011-05\n", 201105]
+    "text",
+    [None, "", "2011-5", "2011-13", "2011-00", "2011-05-01", " 2011-05", "2011-05\n", 201105],
 )
 def test_a_month_must_be_written_in_full(text):
     with pytest.raises(ValueError, match="yyyy-MM"):

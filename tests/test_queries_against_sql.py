@@ -56,20 +56,27 @@ STATEMENTS = {
     streams.stream_customer_features: streams.CURRENT_FEATURES_SQL,
     streams.stream_snapshot_labels: streams.OPEN_MONTH_LABELS_SQL,
 }
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-def assert_matches_sql(spark, query, data_dir):
-    result, expected = query(spark, data_dir), run_sql(data_dir, STATEMENTS[query])
-    assert result.columns == list(expected[0].asDict())
+def every_query(odd: bool):
+    cases = [
+        pytest.param(statement, id=query.__name__, marks=pytest.mark.runs(query=query, odd=odd))
+        for query, statement in STATEMENTS.items()
+    ]
+    return pytest.mark.parametrize("statement", cases)
+
+
+def assert_matches_sql(result, statement, data_dir):
+    expected = run_sql(data_dir, statement)
+    assert list(result[0].asDict()) == list(expected[0].asDict())
     assert_same_rows(result, expected)
 
 
-@every_query
-def test_on_the_sample_tables(spark, query, sample_dir):
-    assert_matches_sql(spark, query, sample_dir)
+@every_query(odd=False)
+def test_on_the_sample_tables(result, statement, sample_dir):
+    assert_matches_sql(result, statement, sample_dir)
 
 
-@every_query
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, query, odd_dir, as_if_large):
-    assert_matches_sql(spark, query, odd_dir)
+@every_query(odd=True)
+def test_on_odd_rows_with_the_plans_of_large_tables(result, statement, odd_dir):
+    assert_matches_sql(result, statement, odd_dir)

@@ -78,7 +78,8 @@ def stop_after_writing(job, table, stream, label="batch-1"):
 def test_feed_tables_resume(spark, odd_dir, inbox, folder, job_class, last_written, statement):
     job = job_class(spark, folder)
     stop_after_writing(job, getattr(job, last_written), inbox.deliver(2, 0))
-    assert_same_rows(job_class(spark, folder).catch_up(inbox.deliver(1)), run_sql(odd_dir, statement))
+    restarted = job_class(spark, folder)
+    assert_same_rows(restarted.catch_up(inbox.deliver(1)), run_sql(odd_dir, statement))
 
 
 def test_features_resume_between_two_writes_of_a_batch(spark, odd_dir, inbox, folder):
