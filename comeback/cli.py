@@ -216,7 +216,12 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
 
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
-    parser = ArgumentParser("comeback", description="Repurchase prediction on Spark.")
+    parser = ArgumentParser(
+        "comeback",
+        description="Repurchase prediction on Spark.",
+        epilog="@FILE stands for the arguments in that file, one on each line.",
+        fromfile_prefix_chars="@",
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, names in COMMANDS.items():
         title, purpose = command.__name__.replace("_", "-"), command.__doc__

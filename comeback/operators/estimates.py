@@ -14,7 +14,7 @@ from comeback.functions.months import dated_within, month_number, month_text, pa
 from comeback.operators.features import FEATURES, VALUE_COUNTS
 from comeback.operators.metrics import label_counts, pair_share, pairs_won
 from comeback.operators.preparation import attributable
-from comeback.operators.snapshots import ROW_KEY, carry_forward, merge_early
+from comeback.operators.snapshots import ROW_KEY, accumulate, at_snapshots, merge_early
 from comeback.operators.totals import counted_values
 
 # Log2 of a HyperLogLog sketch's registers: standard errors of about 1.6% and 0.8%.
@@ -43,8 +43,9 @@ def distinct_features(lines: DataFrame, months: Iterable[str]) -> DataFrame:
         )
     )
     estimates = [F.hll_sketch_estimate(f"sketch_{name}").alias(name) for name in VALUE_COUNTS]
-    rows = carry_forward(partials, snapshots).where("purchase_lines > 0")
-    return rows.select(*ROW_KEY, *estimates, "label")
+    purchasing = accumulate(partials, snapshots).where("purchase_lines > 0")
+    counts = purchasing.select("customer_id", "month", "next_month", *estimates)
+    return at_snapshots(counts, snapshots).select(*ROW_KEY, *VALUE_COUNTS, "label")
 
 
 def _text_sketch(text: Column) -> Column:

@@ -56,6 +56,11 @@ def feature_columns(names: Sequence[str] = FEATURES) -> list[Column]:
     return [F.expr(f"{feature(name)} AS {name}") for name in names]
 
 
+def labelled_features(totals: DataFrame) -> DataFrame:
+    """Training rows from the totals of some snapshots."""
+    return totals.select(*ROW_KEY, *feature_columns(), "label")
+
+
 def training_set(lines: DataFrame, months: Iterable[str], lookback: int | None = None) -> DataFrame:
     """One labelled row of twelve features per snapshot month and customer.
 
@@ -63,10 +68,8 @@ def training_set(lines: DataFrame, months: Iterable[str], lookback: int | None =
     customer needs a purchase among them. ``label`` is 1 if they have any line in the month.
     """
     if lookback is None:
-        totals = snapshot_totals(lines, months, VALUE_COUNTS)
-    else:
-        totals = lookback_totals(lines, months, VALUE_COUNTS, lookback)
-    return totals.select(*ROW_KEY, *feature_columns(), "label")
+        return labelled_features(snapshot_totals(lines, months, VALUE_COUNTS))
+    return labelled_features(lookback_totals(lines, months, VALUE_COUNTS, lookback))
 
 
 def labelled_spend(lines: DataFrame, months: Iterable[str]) -> DataFrame:

@@ -4,6 +4,8 @@ A snapshot's *history* is the lines dated before its month, and its *label* says
 customer has any line in the month itself. Histories only grow, so once each item and invoice is
 counted in the month it was first seen, every total is a running total over the customer's months.
 Rows are copied per snapshot only after the last shuffle, so further snapshots cost little.
+
+``snapshots`` is always an ascending list of month numbers.
 """
 
 from collections.abc import Iterable, Sequence
@@ -22,35 +24,6 @@ from comeback.operators.totals import (
 
 ROW_KEY = ("snapshot_month", "customer_id")
 
-_BY_MONTH = "PARTITION BY customer_id ORDER BY month"
-
-
-def merge_early(month: Column, snapshots: Sequence[int]) -> Column:
-    """``month``, with all those before the first snapshot made one: every history has them all."""
-    return F.greatest(month, F.lit(snapshots[0] - 1)).alias("month")
-
-
-def carry_forward(partials: DataFrame, snapshots: Sequence[int]) -> DataFrame:
-    """Turn partial totals by ``customer_id`` and active ``month`` into labelled snapshot rows.
-
-    The running totals after one active month hold for each snapshot up to the next active month,
-    and only that last snapshot has label 1. The calendar bounds a customer's rows in the window.
-    """
-    names = [name for name in partials.columns if name not in ("customer_id", "month")]
-    running = partials.selectExpr(
-        "customer_id",
-        "month",
-        f"lead(month, 1, {snapshots[-1] + 1}) OVER ({_BY_MONTH}) AS next_month",
-        *[f"{combined(name)} OVER ({_BY_MONTH} ROWS UNBOUNDED PRECEDING) {name}" for name in names],
-    )
-    listed = ", ".join(f"({number}, '{format_month(number)}')" for number in snapshots)
-    return (
-        running.where(f"month < next_month AND next_month >= {snapshots[0]}")
-        .selectExpr("*", f"inline(array({listed})) AS (snapshot, snapshot_month)")
-        .where("month < snapshot AND snapshot <= next_month")
-        .selectExpr(*ROW_KEY, *names, "int(snapshot = next_month) AS label")
-    )
-
 
 def snapshot_totals(
     lines: DataFrame, months: Iterable[str], counts: Sequence[str] = ()
@@ -61,6 +34,11 @@ def snapshot_totals(
     scanned once.
     """
     snapshots = parse_months(months)
+    return at_snapshots(timelines(lines, snapshots, counts), snapshots)
+
+
+def timelines(lines: DataFrame, snapshots: Sequence[int], counts: Sequence[str]) -> DataFrame:
+    """Each purchasing customer's accumulated totals, in as much detail as ``snapshots`` need."""
     partials = monthly_totals(lines.where(dated_within(None, snapshots[-1])))
     if counts:
         first_seen = (
@@ -70,4 +48,39 @@ def snapshot_totals(
         )
         counted = count_kinds(first_seen, counts, "customer_id", "month")
         partials = partials.unionByName(counted, allowMissingColumns=True)
-    return with_purchases(carry_forward(partials, snapshots))
+    return with_purchases(accumulate(partials, snapshots))
+
+
+def merge_early(month: Column, snapshots: Sequence[int]) -> Column:
+    """``month``, with all those before the first snapshot made one: every history has them all."""
+    return F.greatest(month, F.lit(snapshots[0] - 1)).alias("month")
+
+
+def accumulate(partials: DataFrame, snapshots: Sequence[int]) -> DataFrame:
+    """Each customer's totals at the end of every active ``month``, and the ``next_month`` of those.
+
+    ``partials`` may have a few rows for a month, of which the last carries the totals. The calendar
+    thus bounds a customer's rows in the window.
+    """
+    by_month = "PARTITION BY customer_id ORDER BY month"
+    running = [
+        f"{combined(name)} OVER ({by_month} ROWS UNBOUNDED PRECEDING) AS {name}"
+        for name in partials.columns
+        if name not in ("customer_id", "month")
+    ]
+    following = f"lead(month, 1, {snapshots[-1] + 1}) OVER ({by_month}) AS next_month"
+    totals = partials.selectExpr("customer_id", "month", following, *running)
+    return totals.where(f"month < next_month AND next_month >= {snapshots[0]}")
+
+
+def at_snapshots(accumulated: DataFrame, snapshots: Sequence[int]) -> DataFrame:
+    """Give accumulated totals a row, with ``snapshot_month`` and ``label``, per snapshot.
+
+    They hold for each snapshot up to the customer's next active month, and only that has label 1.
+    """
+    listed = ", ".join(f"({number}, '{format_month(number)}')" for number in snapshots)
+    return (
+        accumulated.selectExpr("*", f"inline(array({listed})) AS (snapshot, snapshot_month)")
+        .where("month < snapshot AND snapshot <= next_month")
+        .selectExpr("* EXCEPT (month, next_month, snapshot)", "int(snapshot = next_month) AS label")
+    )

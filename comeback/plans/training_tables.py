@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 
 from comeback.functions.months import dated_within, format_month, parse_months
 from comeback.operators.customers import known_customers
-from comeback.operators.features import FEATURES, TRAINING_SCHEMA, training_set
+from comeback.operators.features import (
+    FEATURES,
+    TRAINING_SCHEMA,
+    VALUE_COUNTS,
+    labelled_features,
+    training_set,
+)
 from comeback.operators.joins import lines_of
 from comeback.operators.preparation import distinct_messages
-from comeback.operators.snapshots import ROW_KEY
+from comeback.operators.snapshots import ROW_KEY, at_snapshots, timelines
 from comeback.sources.schemas import LINE_COLUMNS
 from comeback.sources.tables import KeyedTable, MonthlyTable
 from comeback.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-MONTHS_PER_WRITE = 24
+MONTHS_PER_WRITE = 6
 
 
 def snapshot_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -39,15 +45,20 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Build only the months that are missing or unfinished, and return what is stored.
 
-    The months of one write share a pass over the ledger. Fewer per write means more passes, but
-    less work lost when a run is stopped.
+    One pass over the ledger serves all of them. They are then stored ``months_per_write`` at a
+    time, oldest first, and a stopped run keeps the writes it finished.
     """
     table = snapshot_table(lines.sparkSession, path)
-    missing = sorted({format_month(number) for number in parse_months(months)} - table.months())
-    log.info("snapshots to build: %s", ", ".join(missing) or "none")
+    stored = table.months()
+    missing = [number for number in parse_months(months) if format_month(number) not in stored]
+    if not missing:
+        return table.read()
+    totals = checkpoint(timelines(lines, missing, VALUE_COUNTS))
     for start in range(0, len(missing), months_per_write):
         batch = missing[start : start + months_per_write]
-        table.replace_months(training_set(lines, batch), batch)
+        names = [format_month(number) for number in batch]
+        table.replace_months(labelled_features(at_snapshots(totals, batch)), names)
+        log.info("stored the snapshots %s", ", ".join(names))
     return table.read()
 
 

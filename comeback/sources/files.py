@@ -10,11 +10,13 @@ from comeback.sources.schemas import LINE_COLUMNS, LINE_TYPES, MESSAGE_SCHEMA, T
 
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
-# Spark's defaults for text formats cut times to milliseconds and trim CSV values.
+# Spark's defaults for text formats cut times to milliseconds, trim CSV values, read a malformed
+# value as null, and take CSV columns by position whatever the header calls them.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV = {"header": "true", "escape": '"'}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_READ_OPTIONS = {"csv": _CSV}
+_STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
+_READ_OPTIONS = {"json": _STRICT, "csv": _STRICT | _CSV}
 _WRITE_OPTIONS = {"json": _MICROSECONDS, "csv": _MICROSECONDS | _CSV | _UNTRIMMED}
 
 

@@ -17,11 +17,10 @@ from tests.support import assert_same_rows, run_sql, snapshot_rows
 
 @pytest.fixture
 def run(spark, odd_dir, tmp_path):
-    """Run a command in which ``{ledger}``, ``{feed}``, ``{data}`` and ``{out}`` name paths."""
+    """Run a command in which ``{ledger}``, ``{feed}`` and ``{out}`` name paths."""
     paths = {
         "ledger": table_path(odd_dir, "invoice_lines"),
         "feed": table_path(odd_dir, "invoice_feed"),
-        "data": odd_dir,
         "out": tmp_path,
     }
     return lambda command: cli.main([word.format(**paths) for word in command.split()])
@@ -76,6 +75,7 @@ def test_following_the_feed(spark, run, odd_dir, tmp_path):
     assert_same_rows(labels.result(), run_sql(odd_dir, OPEN_MONTH_LABELS_SQL))
 
 
-def test_a_standard_query_by_name(spark, run, odd_dir, tmp_path):
-    run("query month_buyers {data} --output {out}/buyers")
+def test_a_standard_query_with_its_settings_in_a_file(spark, run, odd_dir, tmp_path):
+    (tmp_path / "settings").write_text(odd_dir)
+    run("query month_buyers @{out}/settings --output {out}/buyers")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/buyers"), run_sql(odd_dir, BUYERS_SQL))

@@ -110,6 +110,21 @@ def test_typed_formats_give_back_every_line_exactly(spark, odd_dir, tmp_path, fi
     assert_same_rows(load_lines(spark, path, file_format), lines)
 
 
+@pytest.mark.parametrize(
+    ("file_format", "text"),
+    [
+        ("json", '{"Quantity": "two"}'),
+        ("csv", f"{HEADER}\n{record(quantity='two')}"),
+        ("csv", f"{HEADER.replace('Invoice,StockCode', 'StockCode,Invoice')}\n{record()}"),
+    ],
+    ids=["json value", "csv value", "csv column order"],
+)
+def test_without_a_quarantine_malformed_input_stops_the_job(spark, tmp_path, file_format, text):
+    (tmp_path / "lines").write_text(text)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_lines(spark, str(tmp_path), file_format, EXPORT_COLUMNS).collect()
+
+
 def test_columns_under_other_names_are_mapped_and_never_read_as_null(spark, tmp_path):
     path = str(tmp_path / "export")
     write_lines(lines_frame(spark, TYPED).toDF(*EXPORT_COLUMNS), path)
