@@ -6,7 +6,7 @@ than a modest one.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.lines import is_cancellation
@@ -30,29 +30,27 @@ AUC_POINTS = 2_000
 def distinct_features(lines: DataFrame, months: Iterable[str]) -> DataFrame:
     """The training set's rows with estimated item and invoice counts and the exact label."""
     snapshots = parse_months(months)
+    # Sketches ignore the empty string, which is a value here, so they are fed hashes.
+    hashes = {
+        name: F.when(text.isNotNull(), F.xxhash64(text))
+        for name, text in counted_values(VALUE_COUNTS).items()
+    }
+    sketches = [
+        F.hll_sketch_agg(name, CUSTOMER_SKETCH_BITS).alias(f"sketch_{name}") for name in hashes
+    ]
     partials = (
         attributable(lines)
         .where(dated_within(None, snapshots[-1]))
+        .withColumns({**hashes, "purchased": ~is_cancellation()})
         .groupBy("customer_id", merge_early(month_number("invoice_date"), snapshots))
-        .agg(
-            F.count_if(~is_cancellation()).alias("purchase_lines"),
-            *[
-                _text_sketch(text).alias(f"sketch_{name}")
-                for name, text in counted_values(VALUE_COUNTS).items()
-            ],
-        )
+        .agg(F.count_if("purchased").alias("purchase_lines"), *sketches)
     )
-    estimates = [F.hll_sketch_estimate(f"sketch_{name}").alias(name) for name in VALUE_COUNTS]
+    estimates = [F.hll_sketch_estimate(f"sketch_{name}").alias(name) for name in hashes]
     purchasing = accumulate(partials, snapshots).where("purchase_lines > 0")
     counts = purchasing.select("customer_id", "month", "next_month", *estimates)
     return at_snapshots(counts, snapshots).select(*ROW_KEY, *VALUE_COUNTS, "label")
 
 
-def _text_sketch(text: Column) -> Column:
-    """Aggregate: a sketch of texts. It is fed hashes, because it would ignore the empty string."""
-    return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), CUSTOMER_SKETCH_BITS)
-
-
 def monthly_buyers(lines: DataFrame) -> DataFrame:
     """Estimated buyers per month, per trailing year and to date, from one sketch per month."""
     months = attributable(lines).groupBy(month_number("invoice_date").alias("month"))

@@ -96,11 +96,9 @@ def sightings(lines: DataFrame, counts: Sequence[str]) -> DataFrame:
 
     The columns are ``customer_id``, ``month``, ``kind`` (a position in ``counts``) and ``value``.
     """
-    values = counted_values(counts).values()
-    cells = [cell for kind, value in enumerate(values) for cell in (F.lit(kind), value)]
+    values = F.posexplode(F.array(*counted_values(counts).values())).alias("kind", "value")
     dated = attributable(lines).withColumn("month", month_number("invoice_date"))
-    stacked = F.stack(F.lit(len(counts)), *cells).alias("kind", "value")
-    return dated.select("customer_id", "month", stacked).where(F.col("value").isNotNull())
+    return dated.select("customer_id", "month", values).where(F.col("value").isNotNull())
 
 
 def count_kinds(values: DataFrame, counts: Sequence[str], *keys: str) -> DataFrame:

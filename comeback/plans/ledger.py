@@ -38,9 +38,8 @@ class Ledger(Table):
         months = [month for (month,) in delivered.select("invoice_month").distinct().collect()]
         same_months = self.read().where(F.col("invoice_month").isin(months))
         stored = same_months.where(F.col("message_id").isNotNull())
-        new = not_yet_stored(delivered, stored, ["message_id"])
-        # A rebalance gathers each month into few files, but splits a month too large for one task.
-        self.append(new.hint("rebalance", "invoice_month"))
+        # The new lines stay spread by message id, since most of them belong to the same month.
+        self.append(not_yet_stored(delivered, stored, ["message_id"]))
 
     def reconciliation(self) -> DataFrame:
         """Per month: opening lines, lines from the feed, their sum, and the spend of all."""

@@ -12,6 +12,7 @@ from comeback.operators.features import (
     FEATURES,
     TRAINING_SCHEMA,
     VALUE_COUNTS,
+    in_snapshots,
     labelled_features,
     training_set,
 )
@@ -72,15 +73,17 @@ class RefreshableTrainingSet:
         self.table = KeyedTable(spark, path, TRAINING_SCHEMA, ROW_KEY, ["snapshot_month"])
 
     def open_with(self, lines: DataFrame) -> None:
-        """Store the training set of the ledger, unless that has been done."""
-        self.table.open_with(training_set(lines, self.months))
+        """Store the ledger's training rows of those months that the table doesn't have yet."""
+        stored = self.table.read().select("snapshot_month").distinct().collect()
+        if missing := set(self.months) - {month for (month,) in stored}:
+            self.table.upsert(training_set(lines, missing))
 
     def refresh(self, lines: DataFrame, feed: DataFrame) -> DataFrame:
         """Bring the table up to date with the ledger ``lines`` plus all ``feed`` messages so far.
 
         Only customers with a message that can matter are recomputed, and only rows that differ are
         written. They are recomputed rather than added to, so the same feed can be applied again.
-        Returns the whole table with ``row_status``: inserted, updated or unchanged.
+        Returns all rows of the months with ``row_status``: inserted, updated or unchanged.
         """
         late = checkpoint(distinct_messages(feed.where(self._relevant)).select(*LINE_COLUMNS))
         touched = known_customers(late)
@@ -97,5 +100,5 @@ class RefreshableTrainingSet:
         )
         self.table.upsert(changes)
         statuses = changes.select(*ROW_KEY, "row_status")
-        refreshed = self.table.read().join(statuses, list(ROW_KEY), "left")
-        return refreshed.fillna("unchanged", "row_status")
+        refreshed = in_snapshots(self.table.read(), self.months)
+        return refreshed.join(statuses, list(ROW_KEY), "left").fillna("unchanged", "row_status")

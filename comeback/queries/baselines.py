@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import activity, estimates, metrics, profiling
-from comeback.operators.features import labelled_spend, training_set
+from comeback.operators.features import FEATURES, labelled_spend, training_set
 from comeback.queries import sql_parts as sql
 from comeback.queries.inputs import (
     MODEL_MONTHS,
@@ -64,10 +64,11 @@ FEATURE_AUC_SQL = f"""
 SELECT feature, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
        (sum(mid_rank) FILTER (label = 1) - positives * (positives + 1) / 2)
        / nullif(positives * negatives, 0) AS auc
-FROM (
+FROM (SELECT unnest({list(FEATURES)}) AS feature)
+LEFT JOIN (
     SELECT feature, label, rank() OVER (PARTITION BY feature ORDER BY value)
                            + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mid_rank
-    FROM {sql.long_form(sql.labelled_rows())})
+    FROM {sql.long_form(sql.labelled_rows())}) USING (feature)
 GROUP BY 1"""
 
 

@@ -1,7 +1,7 @@
 """Output folders on any file system that Spark can write to.
 
 Jobs never overwrite or remove anything. Each write goes to a new folder,
-``version=<n>/write=<label>``, and counts only once its ``_SUCCESS`` marker is there, so a stopped
+``version=<n>/write=<tag>``, and counts only once its ``_SUCCESS`` marker is there, so a stopped
 job leaves nothing that a reader can see. A path has one writer at a time.
 """
 
@@ -18,7 +18,7 @@ class Version:
     """One finished write."""
 
     number: int
-    label: str
+    tag: str
     path: str
 
 
@@ -56,14 +56,14 @@ def finished_versions(spark: SparkSession, path: str) -> list[Version]:
     """The finished writes under ``path``, oldest first."""
     versions = []
     for marker in glob(spark, f"{path}/version=*/write=*/{FINISHED_MARKER}"):
-        folder, number, label = re.match(r"(.*/version=(\d+)/write=([^/]+))/", marker).groups()
-        versions.append(Version(int(number), label, folder))
+        folder, number, tag = re.match(r"(.*/version=(\d+)/write=([^/]+))/", marker).groups()
+        versions.append(Version(int(number), tag, folder))
     return sorted(versions)
 
 
-def next_version_folder(spark: SparkSession, path: str, label: str) -> str:
+def next_version_folder(spark: SparkSession, path: str, tag: str) -> str:
     """Where the next write goes. Unfinished writes keep their numbers."""
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-        raise ValueError(f"a write's label may hold letters, digits, _ and -, got {label!r}")
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
+        raise ValueError(f"a write's tag may hold letters, digits, _ and -, got {tag!r}")
     taken = [int(folder.rpartition("=")[2]) for folder in glob(spark, f"{path}/version=*")]
-    return f"{path}/version={max(taken, default=0) + 1}/write={label}"
+    return f"{path}/version={max(taken, default=0) + 1}/write={tag}"

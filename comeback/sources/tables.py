@@ -43,19 +43,19 @@ class Table:
             raise FileNotFoundError(f"no table has been written under {self.path}")
         return self
 
-    def holds(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(version.label == label for version in self._versions())
+    def holds(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        return any(version.tag == tag for version in self._versions())
 
     def open_with(self, rows: DataFrame) -> None:
         """Write the table's first rows, unless it has been written to already."""
         if self.is_unwritten():
             self.append(rows, OPENING)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A labelled write happens once, however often it is repeated."""
-        if label is None or not self.holds(label):
-            self._write(rows, self._next_folder(label or "append"))
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add rows. A tagged write happens once, however often it is repeated."""
+        if tag is None or not self.holds(tag):
+            self._write(rows, self._next_folder(tag or "append"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
@@ -65,9 +65,9 @@ class Table:
         """The current rows. Later writes don't change the returned DataFrame."""
         return self._scan(self._current_folders()).drop("version")
 
-    def read_write(self, label: str) -> DataFrame:
-        """Only the rows that the write with this label brought."""
-        paths = [version.path for version in self._versions() if version.label == label]
+    def read_write(self, tag: str) -> DataFrame:
+        """Only the rows that the write with this tag brought."""
+        paths = [version.path for version in self._versions() if version.tag == tag]
         return self._scan(paths[-1:]).drop("version")
 
     def superseded_folders(self) -> list[str]:
@@ -82,12 +82,12 @@ class Table:
     def _versions(self) -> list[folders.Version]:
         return folders.finished_versions(self.spark, self.path)
 
-    def _next_folder(self, label: str) -> str:
-        return folders.next_version_folder(self.spark, self.path, label)
+    def _next_folder(self, tag: str) -> str:
+        return folders.next_version_folder(self.spark, self.path, tag)
 
     def _current_folders(self) -> list[str]:
         versions = self._versions()
-        start = max((each.number for each in versions if each.label == FULL_WRITE), default=0)
+        start = max((each.number for each in versions if each.tag == FULL_WRITE), default=0)
         return [version.path for version in versions if version.number >= start]
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -153,13 +153,13 @@ class KeyedTable(Table):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or update ``rows``, which must hold each key at most once."""
-        if label is not None and self.holds(label):
+        if tag is not None and self.holds(tag):
             return
         if len(self._current_folders()) >= self.compact_after:
             self.replace(self.read())
-        self.append(rows, label)
+        self.append(rows, tag)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of ``keys``."""

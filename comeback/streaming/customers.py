@@ -1,10 +1,12 @@
 """Streaming jobs that start from the ledger and keep one row per customer current.
 
 The ledger is read only by ``open_with``. After that a batch rewrites only its own customers' rows.
+A job about one month works in a subfolder of that name, so moving on to the next starts afresh.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from comeback.operators.totals import (
     sightings,
     with_purchases,
 )
+from comeback.parallel import map_concurrently
 from comeback.plans.prediction import train_and_save
 from comeback.sources.tables import OPENING, KeyedTable, Table
 from comeback.streaming.jobs import FeedJob, StreamJob
@@ -46,8 +49,9 @@ class _CustomerJob(StreamJob):
 
     row_schema: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, month: str | None):
+        self.month = None if month is None else parse_month(month)
+        super().__init__(spark, folder if month is None else f"{folder}/{month}")
         schema = f"customer_id bigint, {self.row_schema}"
         self.table = KeyedTable(spark, f"{self.folder}/table", schema, ["customer_id"])
 
@@ -68,10 +72,6 @@ class LiveLabels(_CustomerJob):
 
     row_schema = "label int, first_line_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, folder: str, month: str):
-        super().__init__(spark, folder)
-        self.month = parse_month(month)
-
     def open_with(self, lines: DataFrame) -> None:
         """Write the starting labels from the ledger, unless that has been done."""
         in_month = dated_within(self.month, self.month)
@@ -87,7 +87,7 @@ class LiveLabels(_CustomerJob):
         in_month = attributable(stream).where(dated_within(self.month, self.month))
         return in_month.select("customer_id", "invoice_date")
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, tag: str) -> None:
         arrived = batch.groupBy("customer_id").agg(F.min("invoice_date").alias("arrived"))
         earlier = (
             self.table.read(batch.select("customer_id"))
@@ -95,7 +95,7 @@ class LiveLabels(_CustomerJob):
             .where(F.col("first_line_at").isNull() | (F.col("arrived") < F.col("first_line_at")))
             .withColumns({"label": F.lit(1), "first_line_at": F.col("arrived")})
         )
-        self.table.upsert(earlier, label)
+        self.table.upsert(earlier, tag)
 
 
 class LiveFeatures(_CustomerJob, FeedJob):
@@ -109,8 +109,7 @@ class LiveFeatures(_CustomerJob, FeedJob):
     row_schema = ", ".join(f"{name} {kind}" for name, kind in _TOTAL_TYPES.items())
 
     def __init__(self, spark: SparkSession, folder: str, month: str | None = None):
-        self.month = None if month is None else parse_month(month)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, month)
         seen_schema = "customer_id bigint, kind int, value string"
         self.seen = Table(spark, f"{self.folder}/seen", seen_schema)
 
@@ -122,39 +121,39 @@ class LiveFeatures(_CustomerJob, FeedJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return attributable(stream).where(dated_within(None, self.month)).drop("description")
 
-    def fold(self, messages: DataFrame, label: str) -> None:
+    def fold(self, messages: DataFrame, tag: str) -> None:
         # Each write depends only on the writes before it, so a replay can resume between them.
         values = self._values(messages)
-        self.seen.append(not_yet_stored(values, self.seen.read(), values.columns), label)
+        self.seen.append(not_yet_stored(values, self.seen.read(), values.columns), tag)
         stored = self.table.read(messages.select("customer_id"))
-        added = self._additions(messages, label)
-        self.table.upsert(combine(stored.unionByName(added), "customer_id"), label)
+        added = self._additions(messages, tag)
+        self.table.upsert(combine(stored.unionByName(added), "customer_id"), tag)
 
     def result(self) -> DataFrame:
         return self._features(self.table.read())
 
-    def written_by(self, label: str) -> DataFrame:
+    def written_by(self, tag: str) -> DataFrame:
         """The features of the customers that one batch, or the opening, touched."""
-        return self._features(self.table.read_write(label))
+        return self._features(self.table.read_write(tag))
 
     def _features(self, totals: DataFrame) -> DataFrame:
-        label = [] if self.month is None else [F.zeroifnull("label").alias("label")]
-        return with_purchases(totals).select("customer_id", *feature_columns(), *label)
-
-    def _history(self, lines: DataFrame) -> DataFrame:
-        return lines if self.month is None else lines.where(dated_within(None, self.month - 1))
+        rows = with_purchases(totals).select("customer_id", *feature_columns(), "label")
+        return rows.drop("label") if self.month is None else rows
 
     def _values(self, lines: DataFrame) -> DataFrame:
-        return sightings(self._history(lines), _COUNTS).drop("month")
+        history = lines.where(dated_within(None, None if self.month is None else self.month - 1))
+        return sightings(history, _COUNTS).drop("month")
 
-    def _additions(self, lines: DataFrame, label: str) -> DataFrame:
+    def _additions(self, lines: DataFrame, tag: str) -> DataFrame:
         """What ``lines`` add to the totals, once their new values are stored under ``label``."""
-        amounts = monthly_totals(self._history(lines)).select("customer_id", *_AMOUNTS)
-        counts = count_kinds(self.seen.read_write(label), _COUNTS, "customer_id")
-        in_month = F.lit(False) if self.month is None else dated_within(self.month, self.month)
-        labels = attributable(lines).where(in_month).select("customer_id", F.lit(1).alias("label"))
-        additions = counts.unionByName(amounts, allowMissingColumns=True)
-        return additions.unionByName(labels, allowMissingColumns=True)
+        in_month = F.col("month").eqNullSafe(self.month)
+        amounts = monthly_totals(lines.where(dated_within(None, self.month))).select(
+            "customer_id",
+            *[F.when(~in_month, F.col(name)).alias(name) for name in _AMOUNTS],
+            in_month.cast("int").alias("label"),
+        )
+        counts = count_kinds(self.seen.read_write(tag), _COUNTS, "customer_id")
+        return counts.unionByName(amounts, allowMissingColumns=True)
 
 
 class LiveScores(_CustomerJob):
@@ -166,7 +165,7 @@ class LiveScores(_CustomerJob):
     row_schema = "total_spend double, total_buying_days int, label int, probability double"
 
     def __init__(self, spark: SparkSession, folder: str, month: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, month)
         self.features = LiveFeatures(spark, f"{self.folder}/features", month)
         self.model_path = f"{self.folder}/model"
 
@@ -177,17 +176,21 @@ class LiveScores(_CustomerJob):
 
     def open_with(self, lines: DataFrame, training_months: Sequence[str]) -> None:
         """Train and save the model and score the ledger's customers, unless that has been done."""
-        if not Classifier.is_saved(self.spark, self.model_path):
-            self.classifier = train_and_save(training_set(lines, training_months), self.model_path)
-        self.features.open_with(lines)
+
+        def train() -> None:
+            if not Classifier.is_saved(self.spark, self.model_path):
+                rows = training_set(lines, training_months)
+                self.classifier = train_and_save(rows, self.model_path)
+
+        map_concurrently(self.spark, call, [train, partial(self.features.open_with, lines)])
         self.table.open_with(self._scores(OPENING))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.features.transform(stream)
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.features.store(batch, label)
-        self.table.upsert(self._scores(label), label)
+    def store(self, batch: DataFrame, tag: str) -> None:
+        self.features.store(batch, tag)
+        self.table.upsert(self._scores(tag), tag)
 
-    def _scores(self, label: str) -> DataFrame:
-        return self.classifier.score(self.features.written_by(label))
+    def _scores(self, tag: str) -> DataFrame:
+        return self.classifier.score(self.features.written_by(tag))

@@ -16,7 +16,7 @@ class StreamJob(ABC):
     """A streaming job whose progress and tables lie together in ``folder``.
 
     Started on the same folder, a job carries on where it stopped. Spark then replays the batch that
-    was interrupted; every write is labelled with the batch's number, so a table that has the batch
+    was interrupted; every write is tagged with the batch's number, so a table that has the batch
     already skips it.
     """
 
@@ -29,8 +29,8 @@ class StreamJob(ABC):
         """The row-by-row part of the job."""
 
     @abstractmethod
-    def store(self, batch: DataFrame, label: str) -> None:
-        """Write one transformed batch, with ``label`` on every write."""
+    def store(self, batch: DataFrame, tag: str) -> None:
+        """Write one transformed batch, with ``tag`` on every write."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -69,12 +69,12 @@ class FeedJob(StreamJob):
         kept = self.transform(small_frame(spark, [], MESSAGE_SCHEMA)).schema.toNullable().toDDL()
         self.received = Table(spark, f"{self.folder}/received", f"{kept}, posted_day date")
 
-    def fold(self, messages: DataFrame, label: str) -> None:
+    def fold(self, messages: DataFrame, tag: str) -> None:
         """Update the job's other tables, if any, with messages that it has not had before."""
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, tag: str) -> None:
         delivered = batch.withColumn("posted_day", F.to_date("posted_at"))
         if days := [day for (day,) in delivered.select("posted_day").distinct().collect()]:
             same_days = self.received.read().where(F.col("posted_day").isin(days))
-            self.received.append(not_yet_stored(delivered, same_days, ["message_id"]), label)
-            self.fold(self.received.read_write(label), label)
+            self.received.append(not_yet_stored(delivered, same_days, ["message_id"]), tag)
+            self.fold(self.received.read_write(tag), tag)

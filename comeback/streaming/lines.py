@@ -34,17 +34,17 @@ class FileLoader(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return sort_records(stream, self.dialect)
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.records.append(batch, label)
+    def store(self, batch: DataFrame, tag: str) -> None:
+        self.records.append(batch, tag)
         good = F.col("status") == GOOD
-        files = self.records.read_write(label).groupBy("file_name")
+        files = self.records.read_write(tag).groupBy("file_name")
         report = files.agg(
             F.count_if(good).alias("good_records"),
             F.count_if(~good).alias("bad_records"),
             F.count_if(good & F.col("customer_id").isNull()).alias("anonymous_records"),
             money_sum(line_spend()).alias("spend"),
         )
-        self._reports.append(report, label)
+        self._reports.append(report, tag)
 
     def result(self) -> DataFrame:
         # The parts of a large file may have come in different batches.
@@ -79,10 +79,10 @@ class _RunningTotals(FeedJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return attributable(stream).select("message_id", "posted_at", *self.inputs)
 
-    def fold(self, messages: DataFrame, label: str) -> None:
+    def fold(self, messages: DataFrame, tag: str) -> None:
         added = self.totals(messages)
         stored = self.table.read(added.select(*self.key))
-        self.table.upsert(combine(stored.unionByName(added), *self.key), label)
+        self.table.upsert(combine(stored.unionByName(added), *self.key), tag)
 
     def result(self) -> DataFrame:
         return self.table.read()

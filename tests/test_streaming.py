@@ -53,13 +53,13 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "job")
 
 
-def stop_after_writing(job, table, stream, label="batch-1"):
-    """Run a job until ``table`` has taken the batch, and stop before Spark can record that."""
+def stop_after_writing(job, table, stream):
+    """Run a job until ``table`` has the second batch, and stop before Spark can record that."""
     append = table.append
 
-    def append_then_stop(rows, written=None):
-        append(rows, written)
-        if written == label:
+    def append_then_stop(rows, tag=None):
+        append(rows, tag)
+        if tag == "batch-1":
             raise RuntimeError("stopped")
 
     table.append = append_then_stop
@@ -94,14 +94,18 @@ def test_features_resume_between_two_writes_of_a_batch(spark, odd_dir, inbox, fo
 
 def test_labels_resume(spark, odd_dir, inbox, folder):
     job = LiveLabels(spark, folder, streams.OPEN_MONTH)
-    with pytest.raises(RuntimeError, match="not been opened"):
-        job.start(inbox.deliver())
     job.open_with(ledger(spark, odd_dir))
     stop_after_writing(job, job.table, inbox.deliver(2, 0))
     labels = LiveLabels(spark, folder, streams.OPEN_MONTH).catch_up(inbox.deliver(1))
     assert_same_rows(labels, run_sql(odd_dir, streams.OPEN_MONTH_LABELS_SQL))
 
 
+def test_the_next_month_does_not_carry_on_from_this_one(spark, odd_dir, inbox, folder):
+    LiveLabels(spark, folder, "2011-11").open_with(ledger(spark, odd_dir))
+    with pytest.raises(RuntimeError, match="not been opened"):
+        LiveLabels(spark, folder, "2011-12").start(inbox.deliver())
+
+
 def test_scores_resume_with_the_same_model_and_end_as_a_batch_job_would(
     spark, odd_dir, inbox, folder
 ):
