@@ -103,8 +103,9 @@ class Learner(ABC):
             raise ValueError("there are no training rows; check the snapshot months")
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="_vector")
         *encoders, ensemble = self._stages("_vector")
-        ensemble.setParams(maxDepth=self.max_depth, seed=self.seed, predictionCol="_class")
-        ensemble.setRawPredictionCol("_raw").setProbabilityCol("_chances")
+        ensemble.setParams(maxDepth=self.max_depth, seed=self.seed)
+        # MLlib skips the outputs that have no name.
+        ensemble.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
         return Classifier(Pipeline(stages=[assembler, *encoders, ensemble]).fit(examples))
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from comeback.operators.features import FEATURES, feature_values
-from comeback.operators.metrics import cumulative_labels, label_counts
+from comeback.operators.metrics import LABEL_COUNTS, label_counts, label_totals
+from comeback.operators.ordering import running_totals
 from comeback.sources.literals import small_frame
+from comeback.sources.workspace import checkpoint
 
 RULE_SCHEMA = "node_id int, row_count bigint, positives bigint, feature string, threshold double"
 
@@ -43,7 +45,8 @@ class _Node:
 
 def _finalists(rows: DataFrame, features: Sequence[str]) -> dict[int, list[Row]]:
     """Per node, the few splits that lower its cost most, with the counts of their left side."""
-    values = feature_values(rows, ["node_id", "label"], features)
+    values = feature_values(rows, ["node_id", *LABEL_COUNTS], features)
+    counts = values.groupBy("node_id", "feature", "value").agg(*label_totals())
     left_positives = F.col("running_positives").cast("decimal(18,0)")
     left_negatives = F.col("running_negatives").cast("decimal(18,0)")
     left = F.col("running_positives") + F.col("running_negatives")
@@ -52,7 +55,7 @@ def _finalists(rows: DataFrame, features: Sequence[str]) -> dict[int, list[Row]]
     # it is 0 for a split that gains nothing or leaves a side empty.
     imbalance = left_positives * F.col("all_negatives") - left_negatives * F.col("all_positives")
     gain = F.try_divide(F.pow(imbalance.cast("double"), 2), left.cast("double") * right)
-    candidates = cumulative_labels(values, "value", ["node_id", "feature"]).select(
+    candidates = running_totals(counts, LABEL_COUNTS, ["value"], ["node_id", "feature"]).select(
         "node_id",
         "feature",
         F.col("value").alias("threshold"),
@@ -80,15 +83,17 @@ def _best_split(node: _Node, splits: Sequence[Row], features: Sequence[str]) ->
 def grow_rule_tree(
     rows: DataFrame, levels: int = 3, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Grow the tree on checkpointed or stored rows and return one row per node.
+    """Grow the tree on labelled feature rows and return one row per node.
 
     Node 1 holds all rows. Rows with ``feature`` at most ``threshold`` go from node n to 2n, the
     others to 2n + 1. A node's cost is positives * negatives / rows. The split with the lowest
     summed cost wins; exact ties go to the earlier feature, then to the lower threshold.
     """
-    counts = rows.agg(*label_counts()).first()
+    # An idle customer repeats the same row in many snapshots; each level reads it only once.
+    distinct_rows = checkpoint(rows.groupBy(*features).agg(*label_counts()))
+    counts = distinct_rows.agg(*label_totals()).first()
     nodes = {1: _Node(1, counts.positives + counts.negatives, counts.positives)}
-    open_rows = rows.withColumn("node_id", F.lit(1))
+    open_rows = distinct_rows.withColumn("node_id", F.lit(1))
     for _ in range(levels):
         routes = []
         for node_id, splits in _finalists(open_rows, features).items():

@@ -14,6 +14,8 @@ from comeback.operators.ordering import (
     within_ranges,
 )
 
+LABEL_COUNTS = ("positives", "negatives")
+
 
 def label_counts() -> list[Column]:
     """Aggregates: ``positives`` and ``negatives``."""
@@ -21,13 +23,18 @@ def label_counts() -> list[Column]:
     return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
 
 
+def label_totals() -> list[Column]:
+    """Aggregates: the sums of the columns that ``label_counts`` gave."""
+    return [sum_or_zero(name).alias(name) for name in LABEL_COUNTS]
+
+
 def cumulative_labels(
     rows: DataFrame, score: str, groups: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:
     """Positives and negatives at each distinct score, with their running and group totals."""
     counts = rows.groupBy(*groups, score).agg(*label_counts())
     order = F.desc(score) if descending else F.asc(score)
-    return running_totals(counts, ["positives", "negatives"], [order], groups)
+    return running_totals(counts, LABEL_COUNTS, [order], groups)
 
 
 def pairs_won(running_negatives: str) -> Column:
@@ -47,16 +54,15 @@ def roc_auc(rows: DataFrame, score: str, groups: Sequence[str] = ()) -> DataFram
 
     Each range of scores counts its own pairs, and its positives beat all lower ranges' negatives.
     """
-    totals = [sum_or_zero(name).alias(name) for name in ("positives", "negatives")]
     counts = rows.groupBy(*groups, score).agg(*label_counts())
     ranges = (
         within_ranges(counts, ["negatives"], [score], groups)
         .groupBy(*groups, RANGE)
-        .agg(*totals, pairs_won("within_negatives").alias("won"))
+        .agg(*label_totals(), pairs_won("within_negatives").alias("won"))
         .withColumn("lower_negatives", earlier_ranges("negatives", groups))
     )
     won = F.expr("sum(won + double(positives) * lower_negatives)")
-    return ranges.groupBy(*groups).agg(*totals, pair_share(won).alias("auc"))
+    return ranges.groupBy(*groups).agg(*label_totals(), pair_share(won).alias("auc"))
 
 
 def overall_auc(rows: DataFrame, score: str) -> float | None:

@@ -121,7 +121,7 @@ def gbt_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repurchase_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few exact, reproducible rules that separate returning buyers from the rest."""
-    return grow_rule_tree(checkpoint(training_rows(spark, data_dir)))
+    return grow_rule_tree(training_rows(spark, data_dir))
 
 
 def forest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,4 +32,5 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the stored copy."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Unless the copy gets columns of its own, Spark can fail to join it back to its source.
+    return rows.toDF(*rows.columns).checkpoint()

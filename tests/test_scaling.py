@@ -10,7 +10,7 @@ from comeback.operators.features import VALUE_COUNTS
 from comeback.operators.totals import sightings
 from comeback.queries import customers, lines, training
 from comeback.sources.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder
-from tests.support import largest_task_share, physical_plan
+from tests.support import assert_same_rows, largest_task_share, physical_plan, run_sql
 
 LEDGER_SCAN = r"invoice_lines\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)"
 
@@ -52,6 +52,13 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in stored.rdd.toDebugString().decode()
 
 
+def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    history = customers.buyer_history(session, odd_dir)
+    assert_same_rows(history, run_sql(odd_dir, customers.BUYER_HISTORY_SQL))
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, used=[])
     context.setCheckpointDir = context.used.append
