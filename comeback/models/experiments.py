@@ -21,6 +21,8 @@ from comeback.sources.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 BACKTEST_SNAPSHOTS = 5
+# A ten-tree forest's area moves by about 0.002 with the seed alone. A real fall must be larger.
+AUC_TOLERANCE = 0.005
 SELECTION_SCHEMA = (
     "step int, feature_count int, features array<string>, validation_auc double, "
     "weakest_feature string, is_selected boolean"
@@ -146,7 +148,7 @@ def boosting_progress(boosted: Classifier, validation: DataFrame) -> DataFrame:
 def eliminate_features(
     training: DataFrame,
     validation: DataFrame,
-    tolerance: float = 0.002,
+    tolerance: float = AUC_TOLERANCE,
     learner: Learner = RandomForest(),
 ) -> DataFrame:
     """Drop the least important feature and retrain, until the validation area falls.
