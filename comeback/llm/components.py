@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.corpus import stored
+from comeback.llm.corpus import lookup_table, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,9 +33,7 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's own lowest neighbour."""
-    # A hub is the lower end of many links. Spark splits such a key only if both sides of the join
-    # are shuffled for it alone, hence the stored copy.
-    lowest = stored(_lowest_neighbours(links, "low"), "lowest-neighbours")
+    lowest = lookup_table(_lowest_neighbours(links, "low"), "lowest-neighbours")
     return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 

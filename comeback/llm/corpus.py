@@ -25,21 +25,29 @@ def texts(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
 
-def unique_texts(docs: DataFrame) -> DataFrame:
-    """One text per id, for operators that relate documents to each other.
+def unique_rows(docs: DataFrame) -> DataFrame:
+    """One row per id, with all its columns.
 
     A row without an id can't be referred to and is left out. Rows that share an id are one
-    document, for which the greatest text stands. Texts are shuffled only if there are such rows.
+    document, for which one with the greatest text stands. Unless there are such rows, only the ids
+    are read and shuffled.
     """
-    rows = texts(docs).where(F.col("doc_id").isNotNull())
-    if not has_repeated_ids(rows):
+    rows = docs.where(F.col("doc_id").isNotNull())
+    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
         return rows
-    return stored(rows.groupBy("doc_id").agg(F.max("text").alias("text")), "unique-texts")
+    greatest = F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
+    return stored(rows.groupBy("doc_id").agg(greatest).select("row.*"), "unique-rows")
+
+
+def unique_texts(docs: DataFrame) -> DataFrame:
+    """The ``texts`` of ``unique_rows``, for operators that relate documents to each other."""
+    return unique_rows(texts(docs))
 
 
-def has_repeated_ids(docs: DataFrame) -> bool:
-    """Whether two rows share a ``doc_id``. Only that column is read."""
-    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The unchanged rows of ``docs`` whose ``doc_id`` is not in ``dropped``."""
+    ids = lookup_table(dropped.select("doc_id"), "dropped-documents")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -55,9 +63,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Narrow ``rows`` as a join side: broadcast if they count few enough, and otherwise shuffled."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store narrow ``rows`` for joining to a larger table.
+
+    Up to BROADCAST_ROWS, they are broadcast. Beyond that both sides are shuffled for the join alone,
+    which lets Spark split a hot key over tasks; it can't when one side comes straight from an
+    aggregate.
+    """
+    table = stored(rows, purpose)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 @contextmanager

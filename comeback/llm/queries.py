@@ -6,12 +6,27 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.llm import bpe
+from comeback.llm import bpe, pii
+from comeback.llm.decontamination import find_leaks
 from comeback.llm.exact_dedup import exact_duplicates
+from comeback.llm.jaccard_join import jaccard_groups
 from comeback.llm.language_id import identify_languages, learn_profiles
+from comeback.llm.line_dedup import remove_repeated_lines
+from comeback.llm.quality import QualityModel, fit_quality, score_quality
+from comeback.llm.suffix_dedup import remove_repeats
+from comeback.llm.url_filter import RULE_SCHEMA, filter_urls
 from comeback.sources.files import table_path
+from comeback.sources.literals import small_frame
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PASSING_SCORE = 0.3
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -29,6 +44,35 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def standard_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted on the labelled documents outside the first of five folds."""
+    return fit_quality(read(spark, data_dir), read(spark, data_dir, "labels").where(fold(5) != 0))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many words of them, and which ones."""
+    found = find_leaks(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "contaminated",
+        "aggregate(leaks, 0L, (total, leak) -> total + leak.words) AS n_leaked_words",
+        "exists(leaks, leak -> leak.reparameterised) AS reparameterised",
+        "array_join(sort_array(array_distinct(flatten(leaks.item_ids))), ',') AS items",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, where a link shares nine tenths of all word trigrams."""
+    return jaccard_groups(read(spark, data_dir), width=3, threshold=0.9)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether it passes."""
+    scores = score_quality(read(spark, data_dir), standard_quality_model(spark, data_dir))
+    predicted = (F.col("score") >= PASSING_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", predicted)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of their decoded text."""
     encoded = bpe.encode(read(spark, data_dir), standard_vocabulary(), round_trip=True)
@@ -41,6 +85,30 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the standard rules and the aliases that pages declare."""
+    return filter_urls(read(spark, data_dir, "pages"), small_frame(spark, URL_RULES, RULE_SCHEMA))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the validated ones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return pii.find_personal_data(read(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.SEED_KINDS),
+        F.sha2(listed(of_kinds(*pii.SEED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kinds(pii.DISCOVERED_KIND)).cast("long").alias("n_discovered"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the size of its group of identical texts and the one that stays."""
     groups = exact_duplicates(read(spark, data_dir))
@@ -54,8 +122,25 @@ FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, once 100-byte repeats are cut."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return remove_repeats(read(spark, data_dir), length=100).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from two thirds of the documents."""
     docs, held_out = read(spark, data_dir), fold(3) == 1
     predicted = identify_languages(docs, learn_profiles(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat, or nearly repeat, an earlier line."""
+    return remove_repeated_lines(read(spark, data_dir))
