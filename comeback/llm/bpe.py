@@ -10,6 +10,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -200,7 +201,7 @@ def _piece_offsets(block: blocks.TextBlock, specials: Iterable[bytes]) -> np.nda
     space. The last white space before a run stands alone or, if it is a blank, opens that run.
     """
     data, kinds = block.data, blocks.character_kinds(block.data)
-    special_starts, special_ends = _occurrences(data, specials)
+    special_starts, special_ends = _occurrences(block, specials)
     fixed = np.zeros(len(data) + 1, bool)
     fixed[block.offsets] = fixed[special_starts] = fixed[special_ends] = True
     cuts = fixed.copy()
@@ -224,10 +225,15 @@ def _piece_offsets(block: blocks.TextBlock, specials: Iterable[bytes]) -> np.nda
     return np.flatnonzero(cuts)
 
 
-def _occurrences(data: np.ndarray, spellings: Iterable[bytes]) -> np.ndarray:
-    """Starts and ends of the leftmost, longest occurrences of any of the spellings."""
-    pattern = b"|".join(map(re.escape, sorted(spellings, key=len, reverse=True)))
-    spans = [found.span() for found in re.finditer(pattern, data.data)] if pattern else []
+def _occurrences(block: blocks.TextBlock, spellings: Iterable[bytes]) -> np.ndarray:
+    """Starts and ends of the leftmost, longest occurrences of any of the spellings in each text."""
+    choices = b"|".join(map(re.escape, sorted(spellings, key=len, reverse=True)))
+    pattern, data = re.compile(choices or b"(?!)"), block.data.data
+    spans = [
+        found.span()
+        for start, end in pairwise(block.offsets.tolist())
+        for found in pattern.finditer(data, start, end)
+    ]
     return np.array(spans, np.int64).reshape(-1, 2).T
 
 

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from comeback.llm.blocks import TextBlock, bytes_of
 from comeback.sources.literals import small_frame
 
 Texts = Mapping[int, str | None]
@@ -24,6 +26,12 @@ def documents(spark: SparkSession, rows: Texts | Iterable[tuple], partitions: in
     return docs.withColumns({name: F.lit(None).cast("string") for name in CLASHING_NAMES})
 
 
+def text_block(texts: Sequence[str]) -> TextBlock:
+    """The texts as a task sees them, cut from the middle of a batch."""
+    rows = pa.record_batch({"text": ["before", *texts, "after"]}).slice(1, len(texts))
+    return TextBlock(rows, *bytes_of(rows["text"]))
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, Row]:
     found = rows.collect()
     assert len({row[key] for row in found}) == len(found)
