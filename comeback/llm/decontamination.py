@@ -104,13 +104,14 @@ def _windows(widths: Iterable[int], table: np.ndarray | None, block: blocks.Text
 
     keys, at, sizes, counts = np.hstack([listed(w, form) for w in widths for form in (False, True)])
     filled = in_slot[blocks.ranges(in_slot.searchsorted(at), counts)]
+    rows = words.rows[at]
     return (
         keys,
-        block.rows["doc_id"].take(words.rows[at]),
-        np.bincount(words.rows)[words.rows[at]],
+        block.rows["doc_id"].take(rows),
+        np.bincount(words.rows)[rows],
         words.places[at],
-        words.starts[at],
-        words.ends[at + sizes - 1],
+        words.starts[at] - block.offsets[rows],
+        words.ends[at + sizes - 1] - block.offsets[rows],
         sizes,
         blocks.lists_of(words.slots[filled], blocks.offsets_of(counts)),
         blocks.lists_of(words.values[filled].view(np.int64), blocks.offsets_of(counts)),
