@@ -98,13 +98,15 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
 def _term_weights(block: blocks.TextBlock) -> np.ndarray:
     """The root of each text's count in each bucket, first of words and then of shapes.
 
-    A shape is how a word begins and ends, its rough length, and whether it echoes the word before.
+    A shape is how a word begins and ends and its rough length. All words that merely echo the one
+    before have the same shape.
     """
     starts, ends = block.words()
     rows, words = block.owners(starts), span_hashes(block.data, starts, ends)
-    shapes = np.minimum((ends - starts + 2) // 3, 8) << 1 | ~blocks.run_starts(rows, words)
+    shapes = np.minimum((ends - starts + 2) // 3, 8)
     for at in (starts, np.minimum(starts + 1, ends - 1), ends - 1):
         shapes = shapes << 8 | _byte_shapes().take(block.data.take(at))
+    shapes *= blocks.run_starts(rows, words)
 
     def counted(hashes: np.ndarray) -> np.ndarray:
         cells = rows * _BUCKETS + (hashes.view(np.int64) & _BUCKETS - 1)
