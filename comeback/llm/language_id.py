@@ -144,7 +144,7 @@ def _bundle(
     places = np.arange(_GRAM) * _POINT_BITS
     spelled = coded.dictionary.to_numpy()[:, None] >> places & (1 << _POINT_BITS) - 1
     alphabet, letters = np.unique(spelled, return_inverse=True)
-    vectors = _letter_vectors(alphabet, shape[1])
+    vectors = letter_vectors(alphabet, shape[1])
     rotated = [np.roll(vectors, place, axis=1) for place in range(_GRAM)]
 
     sums = np.zeros(shape)
@@ -160,7 +160,7 @@ def _bundle(
     return sums
 
 
-def _letter_vectors(points: np.ndarray, dimensions: int) -> np.ndarray:
+def letter_vectors(points: np.ndarray, dimensions: int) -> np.ndarray:
     """Random signs that follow from the code point alone, so no alphabet has to be stored."""
     bits = mix(points[:, None] << 32 | np.arange(dimensions // 64))
     return 1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8)

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read(spark, data_dir, "pages"), small_frame(spark, URL_RULES, RULE_SCHEMA))
 
 
+# The verdicts where no page declares an alias.
+RULED_PAGES_SQL = f"""
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict,
+       NULL::VARCHAR AS blocked_alias
+FROM (SELECT page_id,
+             translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                       '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+             regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+      FROM pages)
+LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) AS rules(verdict, domain, prefix)
+       ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the validated ones."""
 

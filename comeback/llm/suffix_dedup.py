@@ -29,8 +29,8 @@ from comeback.llm.corpus import lookup_table, stored, unique_texts
 from comeback.llm.hashing import mix
 
 SHARD_PHRASES = 4096
+SORTED_PHRASES = 2048
 
-_SORTED_PHRASES = 2048
 _WITNESSES = 2
 
 
@@ -158,8 +158,8 @@ def _fresh_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     """
     seen, seen_shards = np.empty(0, f"S{length}"), np.empty(0, np.int64)
     for batch in batches:
-        for first_row in range(0, batch.num_rows, _SORTED_PHRASES):
-            part = batch.slice(first_row, _SORTED_PHRASES)
+        for first_row in range(0, batch.num_rows, SORTED_PHRASES):
+            part = batch.slice(first_row, SORTED_PHRASES)
             data, offsets = blocks.bytes_of(part["phrase"])
             owners = part["suffixes"].value_parent_indices().to_numpy()
             suffixes = part["suffixes"].flatten().to_numpy()
