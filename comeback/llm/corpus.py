@@ -66,9 +66,9 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Store narrow ``rows`` for joining to a larger table.
 
-    Up to BROADCAST_ROWS, they are broadcast. Beyond that both sides are shuffled for the join alone,
-    which lets Spark split a hot key over tasks; it can't when one side comes straight from an
-    aggregate.
+    Up to BROADCAST_ROWS, they are broadcast. Beyond that both sides are shuffled for the join
+    alone, which lets Spark split a hot key over tasks; it can't when one side comes straight from
+    an aggregate.
     """
     table = stored(rows, purpose)
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -41,9 +41,8 @@ def exact_duplicates(docs: DataFrame, salts: int = 64, digest: Column | None = N
         "salted_group AS group", "winner AS keep_id", "total AS group_size", "won AS won_overall"
     )
     members = salted.join(winners, "group").select("*", F.posexplode("members"))
-    return members.selectExpr(
-        "col AS doc_id", "keep_id", "group_size", "won AND won_overall AND pos = 0 AS kept", "digest"
-    )
+    kept = "won AND won_overall AND pos = 0 AS kept"
+    return members.selectExpr("col AS doc_id", "keep_id", "group_size", kept, "digest")
 
 
 def _local_groups(block: TextBlock) -> tuple:
@@ -59,8 +58,8 @@ def _local_groups(block: TextBlock) -> tuple:
 def _contested_routes(rows: DataFrame) -> DataFrame:
     """The ``digest`` and ``salt`` pairs whose digest also occurs under another salt."""
     salts = rows.groupBy("digest").agg(F.collect_set("salt").alias("salts"))
-    contested = salts.where(F.size("salts") > 1)
-    return contested.selectExpr("digest", "explode(salts) AS salt", "true AS contested").hint("merge")
+    contested = salts.where(F.size("salts") > 1).hint("merge")
+    return contested.selectExpr("digest", "explode(salts) AS salt", "true AS contested")
 
 
 def _combine(groups: DataFrame, *key: str) -> DataFrame:

@@ -41,11 +41,12 @@ def find_personal_data(
 ) -> DataFrame:
     """``doc_id`` and ``spans`` of every document, each with kind, start, end and confidence.
 
-    Spans count code points, exclude their end, and are ordered by KINDS and then by start. Seeds are
-    the leftmost matches of their format that pass its check; they have confidence 1, and those of
-    different kinds may overlap. A pattern is trusted once ``min_support`` of its distinct values are
-    known and all its values have a mean confidence of ``min_confidence``. Every mention of a value
-    that it finds is an ``identifier``, unless it overlaps a seed. Copies of a text add no support.
+    Spans count code points, exclude their end, and are ordered by KINDS and then by start. Seeds
+    are the leftmost matches of their format that pass its check; they have confidence 1, and those
+    of different kinds may overlap. A pattern is trusted once ``min_support`` of its distinct values
+    are known and all its values have a mean confidence of ``min_confidence``. Every mention of a
+    value that it finds is an ``identifier``, unless it overlaps a seed. Copies of a text add no
+    support.
 
     A null or empty text has no spans, and long texts are used whole. A row without an id is left
     out, and of rows that share an id the greatest text counts. Other columns are ignored, and an
@@ -53,12 +54,11 @@ def find_personal_data(
     """
     corpus = unique_texts(docs)
     schema = "doc_id long, kind string, start long, end long, value string, patterns array<string>"
-    hashed = {"value": F.xxhash64("value"), "patterns": F.expr("transform(patterns, p -> xxhash64(p))")}
+    patterns = F.expr("transform(patterns, pattern -> xxhash64(pattern))")
+    hashed = {"value": F.xxhash64("value"), "patterns": patterns}
     mentions = stored(map_blocks(corpus, _mentions, schema).withColumns(hashed), "mentions")
 
-    is_seed = F.col("kind") != DISCOVERED_KIND
-    known = _bootstrap(mentions.withColumn("seed", is_seed), iterations, min_confidence, min_support)
-    found = mentions.join(known, "value")
+    found = mentions.join(_bootstrap(mentions, iterations, min_confidence, min_support), "value")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     spans = F.sort_array(F.collect_list(F.struct(rank, span)))["span"].alias("spans")
@@ -72,8 +72,8 @@ def _bootstrap(
     """The ``confidence`` of each ``value`` that is a seed or was found by a trusted pattern."""
     edges = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
     graph = stored(edges, "pattern-graph")
-    seeds = mentions.where("seed").select("value", F.lit(1.0).alias("confidence")).distinct()
-    known = stored(seeds, "known-values")
+    seeds = mentions.where(F.col("kind") != DISCOVERED_KIND).select("value").distinct()
+    known = stored(seeds.withColumn("confidence", F.lit(1.0)), "known-values")
     for _ in range(iterations):
         # The added one keeps a pattern with few values from looking certain.
         confidence = (F.sum("confidence") / (F.count("*") + 1)).alias("confidence")

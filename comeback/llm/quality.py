@@ -67,10 +67,10 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     """``doc_id`` and a ``score`` from 0 to 1: the mean label of the nearest examples, by cosine.
 
     Every whole text is compared with every example, and a neighbour weighs as much as its cosine.
-    Examples that tie with the last neighbour vote too. A null, empty or blank text scores 0, and one
-    that resembles no example, or has none to compare with, scores UNDECIDED. Rows are scored one
-    for one and without a shuffle, so null and repeated ids pass through. Other columns are ignored,
-    and an empty table gives an empty result.
+    Examples that tie with the last neighbour vote too. A null, empty or blank text scores 0, and
+    one that resembles no example, or has none to compare with, scores UNDECIDED. Rows are scored
+    one for one and without a shuffle, so null and repeated ids pass through. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     if neighbours < 1:
         raise ValueError("neighbours must be positive")

@@ -140,7 +140,7 @@ FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses, and a digest of what it keeps, once 100-byte repeats are cut."""
-    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    removed = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return remove_repeats(read(spark, data_dir), length=100).select(
         "doc_id",
         "n_bytes",

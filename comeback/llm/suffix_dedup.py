@@ -1,8 +1,8 @@
 """Removal of repeated strings with suffix arrays over a prefix-free parse.
 
 A window repeats if, in the corpus's suffix order, it follows an equal window. That order is never
-built byte by byte. Following Boucher et al. ("Prefix-Free Parsing for Building Big BWTs", 2019), the
-corpus becomes a dictionary of distinct phrases and a parse that lists their occurrences:
+built byte by byte. Following Boucher et al. ("Prefix-Free Parsing for Building Big BWTs", 2019),
+the corpus becomes a dictionary of distinct phrases and a parse that lists their occurrences:
 
 1. Spark sorts the suffixes of the parse. Phrases overlap by all but one byte of a window, so one
    phrase is all the depth that matters, and ties stay in corpus order. Each occurrence after a
@@ -43,8 +43,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     fall inside a character, which is why ``kept`` is binary.
 
     A null text is empty, a text shorter than ``length`` stays whole, and long texts are used whole.
-    A row without an id is left out, and of rows that share an id the greatest text counts. Other columns are ignored, and
-    an empty table gives an empty result.
+    A row without an id is left out, and of rows that share an id the greatest text counts. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     if length < 4:
         raise ValueError("length must be at least 4")
@@ -52,10 +52,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     suspects = stored(_suspect_phrases(corpus, length), "suspect-phrases")
     dictionary = stored(_dictionary(corpus, suspects, length), "phrase-dictionary")
     shards = dictionary.repartition("shard").sortWithinPartitions("shard", "doc_id", "start")
-    fresh = shards.mapInArrow(partial(_fresh_windows, length), "doc_id long, start int, windows int")
+    runs = "doc_id long, start int, windows int"
+    fresh = stored(shards.mapInArrow(partial(_fresh_windows, length), runs), "fresh-windows")
 
     marks = suspects.selectExpr("doc_id", "start", "windows", "1 AS sign")
-    marks = marks.union(stored(fresh, "fresh-windows").withColumn("sign", F.lit(-1)))
+    marks = marks.union(fresh.withColumn("sign", F.lit(-1)))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     marked = corpus.join(_by_document(marks), "doc_id", "left")
     return blocks.map_blocks(marked, partial(_cut, length), schema)
@@ -134,7 +135,7 @@ def _entries(length: int, block: blocks.TextBlock) -> tuple:
     if len(hot := np.flatnonzero(salts[owners] > 1)):
         digests = phrases.window_digests(data, offsets[owners[hot]] + suffixes[hot], length)
         shards[hot] += digests % salts[owners[hot]]
-        # Salting can't spread one window that many phrases contain, but only its first can be fresh.
+        # Salting can't spread a window that many phrases hold, but only its first can be fresh.
         order = np.lexsort((starts[owners[hot]], ids[owners[hot]], digests))
         hot = hot[order[blocks.run_starts(digests[order])]]
         sent = np.concatenate([sent, hot[np.lexsort((hot, shards[hot], owners[hot]))]])

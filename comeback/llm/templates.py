@@ -32,7 +32,7 @@ percent degree
 
 
 class Words(NamedTuple):
-    """The words of a block: their byte spans, rows, places in their texts, hashes and slot types."""
+    """A block's words: their byte spans, rows, places in their texts, hashes and slot types."""
 
     starts: np.ndarray
     ends: np.ndarray

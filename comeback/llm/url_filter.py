@@ -10,7 +10,9 @@ from comeback.llm.corpus import stored
 RULE_SCHEMA = "verdict string, host string, path string"
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` for every row.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. A rule, in RULE_SCHEMA, says ``allow`` or
@@ -19,8 +21,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     Canonical links and refresh redirects in the pages, and the crawler's ``redirects`` from
     ``source`` to ``target``, make addresses aliases of each other, whether they were fetched or
-    not. A page without a rule is blocked if an alias is, and ``blocked_alias`` names the first such.
-    An address that a rule allows stays allowed and passes no block on.
+    not. A page without a rule is blocked if an alias is, and ``blocked_alias`` names the first
+    such. An address that a rule allows stays allowed and passes no block on.
 
     A null URL or one without ``://`` has an empty host and path and is allowed. Null HTML has no
     links, long HTML is searched whole, and a rule's null path fits all paths. A rule without a host

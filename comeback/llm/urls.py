@@ -1,4 +1,4 @@
-"""Column expressions for URLs, and for the links by which a page names another address as its own."""
+"""Column expressions for URLs, and for the links by which a page names its other addresses."""
 
 import string
 

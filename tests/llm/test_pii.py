@@ -26,7 +26,8 @@ FORMATS = {
 }
 FRAGMENTS = [
     *"a_@.+- ()\n07é😀٣",
-    *["jo@example.org", "10.0.", "1.2.3.4", "0000255.", "256", "4111 1111 1111 1111", "+1 555 0100"],
+    *["10.0.", "1.2.3.4", "0000255.", "256"],
+    *["jo@example.org", "4111 1111 1111 1111", "+1 555 0100"],
 ]
 
 
@@ -46,14 +47,15 @@ def test_seeds_are_the_leftmost_matches_that_pass_their_check(spark):
 def test_long_runs_are_searched_to_their_end_in_linear_time(spark):
     text = f"{'a' * 500_000}@ {'9' * 500_000} {'0' * 9000}1.2.3.4 jo@example.org"
     found = by_id(find_personal_data(documents(spark, {1: text, 2: None}), iterations=0))
-    assert [(span.kind, len(text) - span.end) for span in found[1].spans] == [("email", 0), ("ip", 15)]
+    ends = [(span.kind, len(text) - span.end) for span in found[1].spans]
+    assert ends == [("email", 0), ("ip", 15)]
     assert found[2].spans == []
 
 
 @pytest.mark.parametrize(
     ("iterations", "expected"), [(1, set()), (2, {"kim_1984"})], ids=["one step", "two steps"]
 )
-def test_seeds_teach_patterns_whose_finds_teach_more(spark, nothing_broadcast, iterations, expected):
+def test_the_finds_of_patterns_teach_more(spark, nothing_broadcast, iterations, expected):
     handles = {f"user_{number}" for number in range(100, 130)}
     texts = [f"Please contact: p{number}@example.org" for number in range(400)]
     texts += [f"Please contact {handle}." for handle in handles]

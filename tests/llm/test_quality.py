@@ -36,7 +36,7 @@ def test_unseen_texts_are_told_apart_by_all_of_their_words(spark):
 def test_a_score_is_the_vote_of_the_nearest_examples_weighted_by_cosine(spark):
     rng = Random(2)
     docs = documents(spark, {doc_id: prose(rng, 30, "ab") for doc_id in range(60)})
-    model = fit_quality(docs, labels(spark, [(n, rng.randint(0, 1)) for n in range(60)]), dimensions=8)
+    model = fit_quality(docs, labels(spark, enumerate(rng.choices([0, 1], k=60))), dimensions=8)
     scores = dict(score_quality(docs, model, neighbours=5).collect())
     for doc_id, cosines in enumerate(model.examples @ model.examples.T):
         nearest = np.argsort(cosines)[-5:]

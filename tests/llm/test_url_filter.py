@@ -80,8 +80,8 @@ def test_blocks_reach_every_alias_unless_a_rule_allows_it(spark, nothing_broadca
 
 @pytest.mark.parametrize("base", ["http://a.test/b/c/d?q", "http://a.test/b/", "http://a.test"])
 def test_references_resolve_as_in_a_browser(spark, base):
-    references = "g ./g g/ /g //g.test/x ?y g?y#s #s . .. ../g ../../../g g/../h /./g https://b.test/"
-    rows = [(base, reference) for reference in ["", *references.split()]]
+    references = "g ./g g/ /g //g.test/x ?y g?y#s #s . .. ../g ../../../g g/../h /./g"
+    rows = [(base, reference) for reference in ["", "https://b.test/", *references.split()]]
     resolved = urls.address(urls.resolve(F.col("base"), F.col("reference")))
     found = small_frame(spark, rows, "base string, reference string").select("reference", resolved)
     expected = {row[1]: urldefrag(urljoin(*row)).url.lstrip("htps") for row in rows}
