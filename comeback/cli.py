@@ -3,15 +3,24 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.months import month_span, parse_month, parse_months
 from comeback.operators.features import training_set
+from comeback.operators.preparation import prepare_lines, with_feed
 from comeback.plans.ingest import ingest_files, load_lines
 from comeback.plans.ledger import Ledger
-from comeback.plans.prediction import rank_customers, run_prediction, train_and_save
+from comeback.plans.prediction import (
+    RunSettings,
+    explain_customers,
+    rank_customers,
+    run_predictions,
+    train_and_save,
+)
+from comeback.plans.promotion import ServingModels
 from comeback.plans.training_tables import (
     RefreshableTrainingSet,
     backfill_snapshots,
@@ -35,6 +44,8 @@ from comeback.streaming.customers import LiveFeatures, LiveLabels, LiveScores
 from comeback.streaming.jobs import StreamJob
 from comeback.streaming.lines import CustomerMonthDays, DailySpend, FileLoader, PreparedLines
 
+log = logging.getLogger(__name__)
+
 QUERIES = {
     name: function
     for module in (loading, lines, customers, training, model_input, baselines, models, streams)
@@ -75,32 +86,40 @@ ARGUMENTS = {
     "--separator": {"default": ","},
     "--no-header": {"action": "store_true"},
     "--date-format": {"default": ISO_DATE_FORMAT},
+    "--by-name": {"action": "store_true", "help": "find columns by each file's own header"},
+    "--features": {"type": lambda text: text.split(","), "default": RunSettings.features},
+    "--test-share": {"type": float, "default": RunSettings.test_share},
+    "--boosted-trees": {"type": int, "default": RunSettings.boosted_trees},
+    "--forest-trees": {"type": int, "default": RunSettings.forest_trees},
+    "--max-depth": {"type": int, "default": RunSettings.max_depth},
     "--rebuild": {"action": "store_true", "help": "also build the months that are stored already"},
     "--every": {"help": "keep running at this interval, as '1 hour', instead of only catching up"},
     "--files-per-batch": {"type": int, "help": "by default a batch takes all waiting files"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
-DIALECT = ("--separator", "--no-header", "--date-format")
+DIALECT = ("--separator", "--no-header", "--date-format", "--by-name")
+MODELS = ("--features", "--test-share", "--boosted-trees", "--forest-trees", "--max-depth")
 SOURCE = ("source", "--format", "--export-names", *DIALECT)
 PACE = ("--every", "--files-per-batch")
 FOLLOW = ("feed", "target", *PACE)
 
 
 def _dialect(args: Namespace) -> Dialect:
-    return Dialect(args.separator, not args.no_header, args.date_format)
+    return Dialect(args.separator, not args.no_header, args.date_format, by_name=args.by_name)
 
 
 def _source(args: Namespace) -> dict:
     return {
         "input_path": args.source,
         "file_format": args.format,
+        "records_path": f"{args.target if 'target' in args else args.model}/records",
         "dialect": _dialect(args),
         "columns": EXPORT_COLUMNS if args.export_names else LINE_COLUMNS,
     }
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return load_lines(spark, **_source(args))
+    return load_lines(spark, **_source(args)).select(*LINE_COLUMNS)
 
 
 def _follow(job: StreamJob, args: Namespace) -> None:
@@ -111,7 +130,10 @@ def _follow(job: StreamJob, args: Namespace) -> None:
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Train and test both classifiers, and score a later month."""
     months = {"training_months": args.months, "scoring_month": args.month}
-    run = run_prediction(spark, records_path=f"{args.target}/records", **months, **_source(args))
+    settings = RunSettings(**{field.name: vars(args)[field.name] for field in fields(RunSettings)})
+    (run,) = run_predictions(spark, **months, **_source(args), settings=[settings])
+    for line in run.report:
+        log.info("%s", line)
     run.save(args.target)
 
 
@@ -120,6 +142,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_files(spark, args.source, args.target, _dialect(args))
 
 
+def prepare(spark: SparkSession, args: Namespace) -> None:
+    """Store the customers' lines with their derived columns; read by name, with all others too."""
+    prepare_lines(load_lines(spark, **_source(args))).write.parquet(f"{args.target}/lines")
+
+
 def merge_feed(spark: SparkSession, args: Namespace) -> None:
     """Merge feed messages into a stored ledger, which first opens with the invoice files."""
     ledger = Ledger(spark, args.target)
@@ -152,6 +179,20 @@ def rank(spark: SparkSession, args: Namespace) -> None:
     rank_customers(training_set(_lines(spark, args), [args.month]), args.model, args.target)
 
 
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """Store how each feature moves each customer's score in a saved boosted model."""
+    rows = training_set(_lines(spark, args), [args.month])
+    explain_customers(rows, args.model).write.parquet(f"{args.target}/reasons")
+
+
+def close_month(spark: SparkSession, args: Namespace) -> None:
+    """Retrain after a month, promote the new model if it is better, and score the next month."""
+    all_lines = with_feed(_lines(spark, args), read_messages(spark, args.feed))
+    serving = ServingModels(spark, args.target)
+    serving.open_with(all_lines, args.months)
+    serving.close_month(all_lines, args.month)
+
+
 def follow_files(spark: SparkSession, args: Namespace) -> None:
     """Load delimited files as they land in a folder."""
     job = FileLoader(spark, args.target, _dialect(args))
@@ -198,13 +239,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
-    predict: (*SOURCE, "target", "--months", "--month"),
+    predict: (*SOURCE, "target", "--months", "--month", *MODELS),
     ingest: ("source", "target", *DIALECT),
+    prepare: (*SOURCE, "target"),
     merge_feed: (*SOURCE, "feed", "target"),
     snapshots: (*SOURCE, "target", "--months", "--rebuild"),
     refresh: (*SOURCE, "feed", "target", "--months"),
     train: (*SOURCE, "model", "--months"),
     rank: (*SOURCE, "model", "target", "--month"),
+    explain: (*SOURCE, "model", "target", "--month"),
+    close_month: (*SOURCE, "feed", "target", "--months", "--month"),
     follow_files: ("source", "target", *PACE, *DIALECT),
     follow_feed: ("table", *FOLLOW),
     live_features: (*SOURCE, *FOLLOW),

@@ -3,9 +3,9 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,9 @@ from comeback.operators.splits import SEED
 from comeback.sources import folders
 from comeback.sources.workspace import checkpoint
 
+# The deepest trees that MLlib grows.
+MAX_DEPTH = 30
+
 # Class i is always label i. Indexing by frequency would invert the probability whenever buyers are
 # the majority, and lose a class when only one label occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
@@ -50,9 +53,9 @@ class Classifier:
         return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
     def summary(self) -> str:
-        """One line on the classifier's kind, size and leading features."""
+        """One line on the classifier's kind, size and features, the most important first."""
         shares = sorted(self.importances().items(), key=lambda item: -item[1])
-        leading = ", ".join(f"{name} {share:.0%}" for name, share in shares[:3])
+        leading = ", ".join(f"{name} {share:.0%}" for name, share in shares)
         return (
             f"{type(self.ensemble).__name__}: {len(self.ensemble.treeWeights)} trees, "
             f"{self.ensemble.totalNumNodes} nodes, {len(self.features)} features, led by {leading}"
@@ -60,7 +63,7 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier as the newest version under ``path``; earlier ones stay."""
-        folder = folders.next_version_folder(spark, path, "model")
+        folder = folders.next_version(spark, path, "model").path
         self.pipeline.save(folder)
         folders.mark_finished(spark, folder)
 
@@ -78,6 +81,13 @@ class Classifier:
         return cls(PipelineModel.load(versions[-1].path))
 
 
+class Examples(NamedTuple):
+    """Training rows as an ensemble takes them, and the fitted stages that made them so."""
+
+    encoders: list[Transformer]
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Learner(ABC):
     """The settings of a tree ensemble that is yet to be trained."""
@@ -87,6 +97,14 @@ class Learner(ABC):
     max_depth: int = 5
     seed: int = SEED
 
+    def __post_init__(self):
+        if not self.features or len(set(self.features)) < len(self.features):
+            raise ValueError(f"expected at least one feature and none twice, got {self.features}")
+        if self.trees < 1:
+            raise ValueError(f"there must be at least one tree, got {self.trees}")
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"the depth must lie within 1..{MAX_DEPTH}, got {self.max_depth}")
+
     @abstractmethod
     def _stages(self, vector: str) -> list[Estimator]:
         """The stages from the assembled ``vector`` column to the prediction."""
@@ -97,16 +115,24 @@ class Learner(ABC):
 
     def fit(self, rows: DataFrame) -> Classifier:
         """Learn ``label`` from ``rows``. They may be read several times, so checkpoint them."""
+        return self.grow(self.prepare(rows))
+
+    def prepare(self, rows: DataFrame) -> Examples:
+        """Fit the encodings. Learners that differ only in their trees can share the result."""
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
         examples = self._examples(rows.select(*self.features, label))
         if examples.isEmpty():
             raise ValueError("there are no training rows; check the snapshot months")
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="_vector")
-        *encoders, ensemble = self._stages("_vector")
-        ensemble.setParams(maxDepth=self.max_depth, seed=self.seed)
+        encoding = Pipeline(stages=[assembler, *self._stages("_vector")[:-1]]).fit(examples)
+        return Examples(encoding.stages, encoding.transform(examples))
+
+    def grow(self, examples: Examples) -> Classifier:
+        """Grow the trees on prepared examples."""
+        ensemble = self._stages("_vector")[-1].setParams(maxDepth=self.max_depth, seed=self.seed)
         # MLlib skips the outputs that have no name.
         ensemble.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-        return Classifier(Pipeline(stages=[assembler, *encoders, ensemble]).fit(examples))
+        return Classifier(PipelineModel([*examples.encoders, ensemble.fit(examples.rows)]))
 
 
 @dataclass(frozen=True)

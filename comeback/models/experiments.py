@@ -14,7 +14,7 @@ from comeback.models.classifiers import BoostedTrees, Classifier, Learner, Rando
 from comeback.operators.features import in_snapshots
 from comeback.operators.metrics import log_loss, overall_auc, roc_auc
 from comeback.operators.splits import with_folds
-from comeback.parallel import map_concurrently
+from comeback.parallel import CONCURRENT_ACTIONS, map_concurrently
 from comeback.sources.literals import small_frame
 from comeback.sources.workspace import checkpoint
 
@@ -94,24 +94,35 @@ def walk_forward(
 
 
 def tune_depth(
-    rows: DataFrame, depths: Sequence[int], folds: int = 3, learner: Learner = BoostedTrees()
+    rows: DataFrame,
+    depths: Sequence[int],
+    folds: int = 3,
+    learner: Learner = BoostedTrees(),
+    concurrency: int = CONCURRENT_ACTIONS,
 ) -> DataFrame:
     """Cross-validate tree depths with each customer in one fold.
 
     Returns the rows once per ``max_depth``, with their out-of-fold ``probability``, the depth's
-    ``cv_auc``, and ``is_best`` for the highest area, the shallowest on ties.
+    ``cv_auc``, and ``is_best`` for the highest area, the shallowest on ties. Each fold's training
+    rows are prepared once for all depths. MLlib caches its own copy for every fit that is running,
+    so ``concurrency`` trades memory for time.
     """
-    folded, fold = with_folds(rows, folds), F.col("fold")
-    depths = sorted(set(depths))
-    trials = [
-        (
-            replace(learner, max_depth=depth),
-            folded.where(fold != held_out),
-            folded.where(fold == held_out).withColumn("max_depth", F.lit(depth)),
-        )
-        for depth, held_out in product(depths, range(1, folds + 1))
-    ]
-    scored = _run_trials(trials)
+    spark, folded, fold = rows.sparkSession, with_folds(rows, folds), F.col("fold")
+    depths, numbers = sorted(set(depths)), range(1, folds + 1)
+    if not depths:
+        raise ValueError("an experiment needs at least one model to train")
+    trainings = [folded.where(fold != held_out) for held_out in numbers]
+    prepared = dict(zip(numbers, map_concurrently(spark, learner.prepare, trainings, concurrency)))
+
+    def run(trial: tuple[int, int]) -> DataFrame:
+        depth, held_out = trial
+        classifier = replace(learner, max_depth=depth).grow(prepared[held_out])
+        unseen = folded.where(fold == held_out).withColumn("max_depth", F.lit(depth))
+        return classifier.score(unseen)
+
+    # The deepest trees take longest, so they start first.
+    parts = map_concurrently(spark, run, product(reversed(depths), numbers), concurrency)
+    scored = checkpoint(reduce(DataFrame.unionByName, parts))
     areas = _areas(scored, "max_depth")
     best = max(depths, key=lambda depth: areas.get(depth) or 0)
     return scored.withColumns(

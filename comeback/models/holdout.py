@@ -1,7 +1,8 @@
 """Train on one part of the labelled rows and measure on another."""
 
-import logging
+import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,62 +12,69 @@ from comeback.operators.encoding import feature_array
 from comeback.operators.metrics import confusion, overall_auc
 from comeback.operators.splits import TEST, TRAIN, side
 
-log = logging.getLogger(__name__)
-
 PREVIEW_ROWS = 5
 
 
+@dataclass(frozen=True)
+class Evaluation:
+    """Scored rows, and the lines of a report on the models behind them."""
+
+    scores: DataFrame
+    report: list[str]
+
+    def shown(self) -> DataFrame:
+        """Print the report on standard error, whatever the logging level, and return the scores."""
+        print(*self.report, sep="\n", file=sys.stderr)
+        return self.scores
+
+
 def with_measures(rows: DataFrame, **measures: float | None) -> DataFrame:
     """Repeat overall measures on every row."""
     return rows.withColumns({name: F.lit(value).cast("double") for name, value in measures.items()})
 
 
 def fit_train_side(learner: Learner, rows: DataFrame) -> Classifier:
-    """Fit the encodings and the trees on the train rows only, and log a summary."""
-    classifier = learner.fit(side(rows, TRAIN))
-    log.info("trained %s", classifier.summary())
-    return classifier
+    """Fit the encodings and the trees on the train rows only."""
+    return learner.fit(side(rows, TRAIN))
 
 
 def held_out_auc(scored: DataFrame, probability: str = "probability") -> float | None:
-    """Log and return the ROC area on the test rows."""
-    auc = overall_auc(side(scored, TEST), probability)
-    log.info("test AUC of %s: %s", probability, auc)
-    return auc
+    """The ROC area on the test rows."""
+    return overall_auc(side(scored, TEST), probability)
 
 
 def held_out_error(scored: DataFrame, probability: str = "probability") -> float | None:
-    """Log and return the share of test rows predicted wrongly."""
+    """The share of test rows predicted wrongly."""
     predicted = side(scored, TEST).withColumn("prediction", predicted_label(probability))
-    error = confusion(predicted, "prediction").first().error_rate
-    log.info("test error of %s: %s", probability, error)
-    return error
+    return confusion(predicted, "prediction").first().error_rate
 
 
-def show_test_rows(
+def preview(
     scored: DataFrame, features: Sequence[str], probability: str = "probability"
-) -> None:
-    """Log a few test rows with their predicted label, label and features."""
+) -> list[str]:
+    """A line each for a few test rows, with their predicted label, label and features."""
     shown = [predicted_label(probability), "label", feature_array(features)]
-    for row in side(scored, TEST).select(shown).take(PREVIEW_ROWS):
-        log.info("predicted %d, label %d, features %s", *row)
+    rows = side(scored, TEST).select(shown).take(PREVIEW_ROWS)
+    return [f"predicted {guess}, label {label}, features {values}" for guess, label, values in rows]
 
 
-def train_and_rank(learner: Learner, rows: DataFrame) -> DataFrame:
+def train_and_rank(learner: Learner, rows: DataFrame) -> Evaluation:
     """Train on split rows; add ``probability``, ``prediction`` and ``test_auc`` to all of them."""
-    scored = fit_train_side(learner, rows).score(rows).withColumn("prediction", predicted_label())
-    return with_measures(scored, test_auc=held_out_auc(scored))
+    classifier = fit_train_side(learner, rows)
+    scored = classifier.score(rows).withColumn("prediction", predicted_label())
+    auc = held_out_auc(scored)
+    report = [classifier.summary(), f"test AUC {auc}"]
+    return Evaluation(with_measures(scored, test_auc=auc), report)
 
 
-def train_and_classify(learner: Learner, rows: DataFrame) -> DataFrame:
+def train_and_classify(learner: Learner, rows: DataFrame) -> Evaluation:
     """Train on split rows; add ``probability``, ``predicted_label``, test accuracy and error."""
-    scored = fit_train_side(learner, rows).score(rows)
-    show_test_rows(scored, learner.features)
+    classifier = fit_train_side(learner, rows)
+    scored = classifier.score(rows).withColumn("predicted_label", predicted_label())
     error = held_out_error(scored)
-    return with_measures(
-        scored.withColumn("predicted_label", predicted_label()),
-        test_accuracy=None if error is None else 1 - error,
-        test_error=error,
+    return Evaluation(
+        with_measures(scored, test_accuracy=None if error is None else 1 - error, test_error=error),
+        [classifier.summary(), f"test error {error}", *preview(scored, learner.features)],
     )
 
 

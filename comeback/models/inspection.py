@@ -1,17 +1,23 @@
 """What trained classifiers have learned, laid out as tables."""
 
+import json
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.models.classifiers import Classifier
+from comeback.operators.encoding import feature_array
 from comeback.sources.literals import small_frame
+from comeback.sources.workspace import stored
 
 # MLlib describes a tree in preorder: an "If" line for each split, a "Predict" line for each leaf.
-_NODE_LINE = re.compile(r"^\s*(?:If \(feature (\d+) (\S+) (\S+)\)|Predict: .*)$", re.MULTILINE)
+_NODE_LINE = re.compile(r"^\s*(?:If \(feature (\d+) (\S+) (\S+)\)|Predict: (.*))$", re.MULTILINE)
 _NODE_SCHEMA = "tree_no int, node_id int, feature string, threshold double"
 
 
@@ -25,21 +31,43 @@ def importance_table(spark: SparkSession, classifiers: Mapping[str, Classifier])
     return small_frame(spark, rows, schema)
 
 
+class _Node(NamedTuple):
+    """A node as MLlib words it. The root is 1, and node n has the children 2n and 2n + 1."""
+
+    node_id: int
+    feature_index: str
+    comparison: str
+    threshold: str
+    prediction: str
+
+
+def _preorder(description: str) -> Iterator[_Node]:
+    pending = [1]
+    for words in _NODE_LINE.findall(description):
+        yield (node := _Node(pending.pop(), *words))
+        if node.feature_index:
+            pending += [2 * node.node_id + 1, 2 * node.node_id]
+
+
 def _nodes(forest: Classifier) -> Iterator[tuple[int, int, str | None, float | None]]:
-    """Each tree's nodes in preorder. The root is 1, and node n has the children 2n and 2n + 1."""
+    """Tree, node, feature and threshold of each tree's nodes in preorder."""
     for tree_no, tree in enumerate(forest.ensemble.trees, 1):
-        pending = [1]
-        for index, comparison, threshold in _NODE_LINE.findall(tree.toDebugString):
-            node_id = pending.pop()
+        for node_id, index, comparison, threshold, _ in _preorder(tree.toDebugString):
             if not index:
                 yield tree_no, node_id, None, None
             elif comparison == "<=":
                 yield tree_no, node_id, forest.features[int(index)], float(threshold)
-                pending += [2 * node_id + 1, 2 * node_id]
             else:
                 raise ValueError("only trees that split on thresholds can be laid out as rules")
 
 
+def _with_leaves(classifier: Classifier, rows: DataFrame) -> DataFrame:
+    """Add ``_leaves``: for each tree, the number in preorder of the leaf that the row reaches."""
+    routed = classifier.ensemble.copy().setLeafCol("_leaves").transform(classifier.encode(rows))
+    leaves = vector_to_array(F.col("_leaves")).cast("array<int>").alias("_leaves")
+    return routed.select(*rows.columns, leaves)
+
+
 def forest_rules(forest: Classifier, rows: DataFrame) -> DataFrame:
     """Every node of a random forest, with how many of ``rows`` reach it and how many have label 1.
 
@@ -60,11 +88,10 @@ def forest_rules(forest: Classifier, rows: DataFrame) -> DataFrame:
     ]
     paths = small_frame(rows.sparkSession, paths, f"{_NODE_SCHEMA}, leaf int")
 
-    routed = forest.ensemble.copy().setLeafCol("_leaves").transform(forest.encode(rows))
-    reached = F.posexplode(vector_to_array(F.col("_leaves"))).alias("tree", "leaf")
     leaf_counts = (
-        routed.select("label", reached)
-        .groupBy((F.col("tree") + 1).alias("tree_no"), F.col("leaf").cast("int").alias("leaf"))
+        _with_leaves(forest, rows)
+        .select("label", F.posexplode("_leaves").alias("tree", "leaf"))
+        .groupBy((F.col("tree") + 1).alias("tree_no"), "leaf")
         .agg(F.count("*").alias("row_count"), F.sum("label").alias("positives"))
     )
     counted = paths.join(leaf_counts, ["tree_no", "leaf"], "left")
@@ -72,3 +99,64 @@ def forest_rules(forest: Classifier, rows: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
         F.zeroifnull(F.sum("positives")).alias("positives"),
     )
+
+
+def score_reasons(boosted: Classifier, rows: DataFrame) -> DataFrame:
+    """For each customer and feature, its ``contribution`` to the boosted model's log-odds.
+
+    A node's value is the mean output of its tree over the ``rows`` that reach it. Each split on a
+    customer's path changes that value, and the change is credited to the split's feature. So
+    ``base_log_odds`` is the average customer's, and adding a customer's contributions to it gives
+    the log-odds of their ``probability`` exactly. ``reason_rank`` orders them by size from 1.
+
+    Only the number of rows in each leaf is collected, and the customers are never shuffled.
+    """
+    features, ensemble = boosted.features, boosted.ensemble
+    routed = _with_leaves(boosted, boosted.score(rows.select("customer_id", *features)))
+    routed = stored(routed, "routed-customers")
+    reached = routed.select(F.posexplode("_leaves")).groupBy("pos", "col").count().collect()
+    base, credits = 0.0, []
+    for number, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights)):
+        counts = {leaf: count for tree_no, leaf, count in reached if tree_no == number}
+        # MLlib's margin is half the log-odds.
+        mean, by_leaf = _leaf_credits(tree.toDebugString, counts, 2 * weight, len(features))
+        base += mean
+        credits.append(by_leaf)
+
+    table = F.from_json(F.lit(json.dumps(credits)), "array<array<array<double>>>")
+    paths = [table[tree][F.col("_leaves")[tree]] for tree in range(len(credits))]
+    shares = [sum(path[index] for path in paths) for index in range(len(features))]
+    explained = routed.withColumns(
+        {
+            "feature": F.lit(list(features)),
+            "value": feature_array(features),
+            "contribution": F.array(*shares),
+        }
+    ).withColumn("order", F.transform("contribution", lambda share: -F.abs(share)))
+    ranked = F.posexplode(F.sort_array(F.arrays_zip("order", "feature", "value", "contribution")))
+    return explained.select("customer_id", "probability", ranked.alias("place", "reason")).select(
+        "customer_id",
+        "probability",
+        F.lit(base).alias("base_log_odds"),
+        *[f"reason.{name}" for name in ("feature", "value", "contribution")],
+        (F.col("place") + 1).alias("reason_rank"),
+    )
+
+
+def _leaf_credits(
+    description: str, counts: Mapping[int, int], scale: float, features: int
+) -> tuple[float, list[list[float]]]:
+    """A tree's mean output, and what each feature adds to that on the way to each reached leaf."""
+    nodes = {node.node_id: node for node in _preorder(description)}
+    leaves = [node for node in nodes.values() if not node.feature_index]
+    paths = [[leaf.node_id >> up for up in range(leaf.node_id.bit_length())] for leaf in leaves]
+    sizes, totals = Counter(), Counter()
+    for leaf, count in sorted(counts.items()):
+        sizes.update(dict.fromkeys(paths[leaf], count))
+        totals.update(dict.fromkeys(paths[leaf], count * scale * float(leaves[leaf].prediction)))
+    means = {node_id: totals[node_id] / size for node_id, size in sizes.items()}
+    credits = [[0.0] * features for _ in leaves]
+    for leaf in counts:
+        for child, parent in pairwise(paths[leaf]):
+            credits[leaf][int(nodes[parent].feature_index)] += means[child] - means[parent]
+    return means.get(1, 0.0), credits

@@ -66,8 +66,11 @@ def _finalists(rows: DataFrame, features: Sequence[str]) -> dict[int, list[Row]]
     # Spark applies a rank limit inside each task first, so a node's candidates never meet in one.
     place = F.dense_rank().over(Window.partitionBy("node_id").orderBy(F.desc("gain")))
     best = candidates.where("gain > 0").withColumn("place", place)
+    # Splits with the same counts cost the same, so only the preferred one of them can win.
+    rule = F.struct(F.array_position(F.lit([*features]), F.col("feature")), "feature", "threshold")
+    alike = best.where(f"place <= {_FINALIST_GAINS}").groupBy("node_id", "row_count", "positives")
     finalists = defaultdict(list)
-    for split in best.where(F.col("place") <= _FINALIST_GAINS).collect():
+    for split in alike.agg(F.min(rule).alias("rule")).select("*", "rule.*").collect():
         finalists[split.node_id].append(split)
     return finalists
 

@@ -135,7 +135,7 @@ def rank_by_spend(lines: DataFrame) -> DataFrame:
     """All purchasing customers numbered by spend, biggest first, ties by ``customer_id``."""
     purchases = attributable(lines).where(~is_cancellation())
     spend = purchases.groupBy("customer_id").agg(money_sum(line_spend()).alias("total_spend"))
-    ranked = with_rank(spend, "spend_rank", [F.desc("total_spend"), "customer_id"])
+    ranked = with_rank(spend, "spend_rank", [-F.col("total_spend"), "customer_id"])
     return ranked.withColumn("total_spend", F.col("total_spend").cast("double"))
 
 

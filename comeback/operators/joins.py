@@ -10,50 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.parallel import shuffle_tasks
-from comeback.sources.workspace import checkpoint
+from comeback.sources.workspace import stored
 
 # The most short keys that are ever broadcast: some tens of megabytes.
 BROADCAST_KEYS = 2_000_000
 # The largest list with free text in it that is ever broadcast, measured as JSON.
 BROADCAST_BYTES = 32 * 2**20
-# The 64-bit words of a Bloom filter. With ten million keys in it, it stops 98% of all other keys.
-FILTER_WORDS = 2_000_000
 
 
-def lines_of(
-    lines: DataFrame, customers: DataFrame, broadcast_keys: int = BROADCAST_KEYS
-) -> DataFrame:
+def lines_of(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The lines whose customer is among ``customers``, with ``customer_id`` first."""
-    return _filter_by_customer(lines, customers, "left_semi", broadcast_keys)
+    return lines.join(_customer_table(customers), "customer_id", "left_semi")
 
 
-def lines_not_of(
-    lines: DataFrame, customers: DataFrame, broadcast_keys: int = BROADCAST_KEYS
-) -> DataFrame:
+def lines_not_of(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The lines whose customer is not among ``customers``, with ``customer_id`` first."""
-    return _filter_by_customer(lines, customers, "left_anti", broadcast_keys)
+    return lines.join(_customer_table(customers), "customer_id", "left_anti")
 
 
-def _filter_by_customer(
-    lines: DataFrame, customers: DataFrame, how: str, broadcast_keys: int
-) -> DataFrame:
-    """Broadcast a set that is counted small. Otherwise shuffle only the ordinary customers' lines
-    and decide about the heavy customers' lines where they lie.
+def _customer_table(customers: DataFrame) -> DataFrame:
+    """Spark broadcasts a stored table if it is small, and otherwise splits a heavy customer's lines
+    over tasks. It can't split them when the other side comes straight from an aggregate.
     """
-    customers = checkpoint(customers.select("customer_id"))
-    if customers.count() <= broadcast_keys:
-        return lines.join(F.broadcast(customers), "customer_id", how)
-    heavy = _heavy_customers(lines, broadcast_keys)
-    wanted_heavy = heavy.join(customers, "customer_id", how)
-    heavy_lines = lines.join(F.broadcast(wanted_heavy), "customer_id", "left_semi")
-    other_lines = lines.join(F.broadcast(heavy), "customer_id", "left_anti")
-    return heavy_lines.unionByName(other_lines.join(customers, "customer_id", how))
-
-
-def _heavy_customers(lines: DataFrame, limit: int) -> DataFrame:
-    """Customers with more than ``1 / limit`` of all lines. There are fewer than ``limit``."""
-    counts = lines.groupBy("customer_id").count()
-    return checkpoint(counts.where(F.col("count") > lines.count() / limit).select("customer_id"))
+    return stored(customers.select("customer_id"), "customers")
 
 
 def join_list(
@@ -72,31 +51,12 @@ def join_list(
     return sliced.join(copies, [key, "_slice"]).drop("_slice")
 
 
-def with_keys(stored: DataFrame, keys: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """The rows of the much larger table ``stored`` that have one of ``keys``."""
-    candidates = _likely_matches(stored, keys, filter_words)
-    return candidates.join(keys.distinct(), keys.columns, "left_semi")
+def with_keys(table: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
+    """The rows of a much larger ``table`` that have one of ``keys``, whose count may be known."""
+    few = (keys.count() if key_count is None else key_count) <= BROADCAST_KEYS
+    return table.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
 
 
-def not_yet_stored(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], filter_words: int = FILTER_WORDS
-) -> DataFrame:
-    """One of the ``rows`` for each ``key`` that the much larger table ``stored`` lacks."""
-    candidates = _likely_matches(stored.select(*key), rows.select(*key), filter_words)
-    return rows.dropDuplicates(list(key)).join(candidates, list(key), "left_anti")
-
-
-def _likely_matches(stored: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """Thin ``stored`` out during its scan with a Bloom filter of ``keys``, losing no true match.
-
-    The filter has at most ``words`` rows however many keys there are. More keys only let more rows
-    through to the exact join. Spark adds such a filter by itself only for a very small side.
-    """
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = f"pmod({hashed} >> 18, {words})"
-    bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
-    # Equal numbers of different types have different hashes.
-    typed = keys.to(stored.select(keys.columns).schema.toNullable())
-    bloom = typed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND ({bits} | _bits) = _bits")
-    return stored.join(F.broadcast(bloom), passes, "left_semi")
+def not_yet_stored(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of the ``rows`` for each ``key`` that ``known`` lacks."""
+    return rows.dropDuplicates(list(key)).join(known.select(*key), list(key), "left_anti")

@@ -10,6 +10,7 @@ from comeback.operators.ordering import (
     RANGE,
     earlier_ranges,
     running_totals,
+    with_ranges,
     with_rank,
     within_ranges,
 )
@@ -33,7 +34,7 @@ def cumulative_labels(
 ) -> DataFrame:
     """Positives and negatives at each distinct score, with their running and group totals."""
     counts = rows.groupBy(*groups, score).agg(*label_counts())
-    order = F.desc(score) if descending else F.asc(score)
+    order = -F.col(score) if descending else F.col(score)
     return running_totals(counts, LABEL_COUNTS, [order], groups)
 
 
@@ -56,7 +57,7 @@ def roc_auc(rows: DataFrame, score: str, groups: Sequence[str] = ()) -> DataFram
     """
     counts = rows.groupBy(*groups, score).agg(*label_counts())
     ranges = (
-        within_ranges(counts, ["negatives"], [score], groups)
+        within_ranges(with_ranges(counts, [score], groups), ["negatives"], [score], groups)
         .groupBy(*groups, RANGE)
         .agg(*label_totals(), pairs_won("within_negatives").alias("won"))
         .withColumn("lower_negatives", earlier_ranges("negatives", groups))
@@ -87,7 +88,7 @@ def roc_curve(rows: DataFrame, score: str) -> DataFrame:
 
 def decile_lift(rows: DataFrame, score: str, groups: Sequence[str] = ()) -> DataFrame:
     """Lift and cumulative recall of targeting customers in tenths, best score first."""
-    ranked = with_rank(rows, "rank", [F.desc(score), "customer_id"], groups, size="size")
+    ranked = with_rank(rows, "rank", [-F.col(score), "customer_id"], groups, size="size")
     decile = F.expr("CAST(10 * (rank - 1) DIV size + 1 AS INT)").alias("decile")
     deciles = ranked.groupBy(*groups, decile).agg(
         F.count("*").alias("customers"), F.count_if(F.col("label") == 1).alias("buyers")

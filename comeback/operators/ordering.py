@@ -3,7 +3,8 @@
 Rows are cut into ranges of similar size; each range is summed by itself and offset by the ranges
 before it. The offsets, fewer than ranges plus groups, are all that is broadcast or passes through a
 window over a whole group. So this is for a few large groups, such as months or features; many small
-ones need only a plain window. Groups must not be null, and the order must be unique in each.
+ones need only a plain window. Groups must not be null, and the order must be unique in each. It is
+ascending, so negate a number to take the largest first.
 """
 
 from collections.abc import Sequence
@@ -12,18 +13,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.parallel import shuffle_tasks
-from comeback.sources.workspace import checkpoint
+from comeback.sources.workspace import stored
 
 RANGE = "range_no"
+_SAMPLED_PER_RANGE = 50
+
+
+def with_ranges(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str]) -> DataFrame:
+    """Store the rows and add ``range_no``, which ascends with their groups and order.
+
+    The bounds come from a sample of fixed size. They only balance the tasks, and every result is
+    the same with any bounds.
+    """
+    rows, tasks = stored(rows, "ordered-rows"), shuffle_tasks(rows.sparkSession)
+    parts = [F.col(part) if isinstance(part, str) else part for part in (*groups, *order)]
+    key = F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(parts)])
+    sample = rows.sample(min(1.0, _SAMPLED_PER_RANGE * tasks / max(rows.count(), 1)), seed=0)
+    keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    spaced = F.expr(f"filter(keys, (key, at) -> (at + 1) % (size(keys) DIV {tasks} + 1) = 0)")
+    bounds = F.from_json(F.lit(keys.select(F.to_json(spaced)).first()[0]), keys.schema[0].dataType)
+
+    def search(passed: Column, step: Column) -> Column:
+        return passed + F.when(key > F.get(bounds, passed + step - 1), step).otherwise(0)
+
+    steps = F.lit([1 << power for power in reversed(range(tasks.bit_length()))])
+    return rows.withColumn(RANGE, F.aggregate(steps, F.lit(0), search))
 
 
 def within_ranges(
-    rows: DataFrame, amounts: Sequence[str], order: Sequence[Column | str], groups: Sequence[str]
+    ranged: DataFrame, amounts: Sequence[str], order: Sequence[Column | str], groups: Sequence[str]
 ) -> DataFrame:
-    """Add each row's ``range_no``, and ``within_<amount>``, its running total inside the range."""
-    ranged = rows.repartitionByRange(*groups, *order).withColumn(RANGE, F.spark_partition_id())
+    """Add ``within_<amount>``, each row's running total inside its range, in one shuffle."""
     # One range per task; hashing their numbers would put several in some tasks and none in others.
-    spread = ranged.repartitionById(shuffle_tasks(rows.sparkSession), RANGE)
+    spread = ranged.repartitionById(shuffle_tasks(ranged.sparkSession), RANGE)
     so_far = Window.partitionBy(*groups, RANGE).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return spread.withColumns({f"within_{name}": F.sum(name).over(so_far) for name in amounts})
@@ -41,8 +63,7 @@ def running_totals(
     groups: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``running_<amount>`` (up to and including the row) and ``all_<amount>`` per group."""
-    # Range bounds come from a sample, so the checkpoint pins them for both uses.
-    ranged = checkpoint(within_ranges(rows, amounts, order, groups))
+    ranged = with_ranges(rows, order, groups)
     place, whole = [*groups, RANGE], Window.partitionBy(*groups)
     sums = ranged.groupBy(*place).agg(*[F.sum(name).alias(name) for name in amounts])
     offsets = sums.select(
@@ -50,7 +71,8 @@ def running_totals(
         *[earlier_ranges(name, groups).alias(f"before_{name}") for name in amounts],
         *[F.sum(name).over(whole).alias(f"all_{name}") for name in amounts],
     )
-    return ranged.join(F.broadcast(offsets), place).select(
+    summed = within_ranges(ranged, amounts, order, groups)
+    return summed.join(F.broadcast(offsets), place).select(
         *rows.columns,
         *[F.expr(f"before_{name} + within_{name} AS running_{name}") for name in amounts],
         *[f"all_{name}" for name in amounts],

@@ -23,12 +23,21 @@ def invalid_periods(periods: DataFrame) -> DataFrame:
     return periods.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 
-def _period_months(periods: DataFrame) -> DataFrame:
-    """A row for each month of each valid period, which turns a range join into an equi-join."""
+def _valid_periods(periods: DataFrame) -> DataFrame:
     begin, end = month_from_text("begin_month"), month_from_text("end_month")
-    return periods.where(_fault().isNull()).select(
-        "period_name", begin.alias("begin"), F.explode(F.sequence(begin, end)).alias("month")
-    )
+    valid = periods.where(_fault().isNull())
+    return valid.select("period_name", begin.alias("begin"), end.alias("end"))
+
+
+def _period_months(periods: DataFrame, lines: DataFrame) -> DataFrame:
+    """A row for each period and each of its months that has lines. That turns a range join into an
+    equi-join, and a period without an end in sight costs no more than one that spans the ledger.
+    """
+    # The calendar bounds the distinct months.
+    (traded,) = lines.agg(F.collect_set(month_number("invoice_date"))).first()
+    listed = F.expr(f"CAST(array({', '.join(map(str, traded))}) AS array<int>)")
+    within = F.filter(listed, lambda month: month.between(F.col("begin"), F.col("end")))
+    return periods.select("period_name", "begin", F.explode(within).alias("month"))
 
 
 def _monthly_invoices(lines: DataFrame) -> DataFrame:
@@ -58,8 +67,9 @@ def period_totals(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """
     cancelled, last_seen = F.col("cancelled"), F.col("last_seen")
     invoices = F.when(last_seen.isNull() | (last_seen < F.col("begin")), F.col("invoices"))
-    months = _period_months(periods)
-    covered = lines.where(dated_within(*months.agg(F.min("month"), F.max("month")).first()))
+    valid = _valid_periods(periods)
+    covered = lines.where(dated_within(*valid.agg(F.min("begin"), F.max("end")).first()))
+    months = _period_months(valid, covered)
     # Shuffling by customer first spares the shuffle of a copy for each overlapping period.
     in_periods = join_list(_monthly_invoices(covered).repartition("customer_id"), months, "month")
     return in_periods.groupBy("period_name", "customer_id").agg(

@@ -12,6 +12,7 @@ from comeback.functions.lines import (
     postage_flag,
 )
 from comeback.functions.months import dated_within, month_of, parse_month
+from comeback.sources.schemas import LINE_COLUMNS, quoted
 
 
 def rename_to_last(rows: DataFrame, old_name: str, new_name: str) -> DataFrame:
@@ -21,8 +22,7 @@ def rename_to_last(rows: DataFrame, old_name: str, new_name: str) -> DataFrame:
     others = [name for name in rows.columns if name != old_name]
     if new_name in others:
         raise ValueError(f"can't rename {old_name!r}: a column {new_name!r} exists already")
-    quoted = ["`" + name.replace("`", "``") + "`" for name in (*others, old_name)]
-    return rows.select(*quoted).toDF(*others, new_name)
+    return rows.select(*map(quoted, [*others, old_name])).toDF(*others, new_name)
 
 
 def drop_anonymous(lines: DataFrame) -> DataFrame:
@@ -64,3 +64,8 @@ def in_billing_period(lines: DataFrame, begin_month: str, end_month: str) -> Dat
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each feed message once, however often it was delivered."""
     return messages.dropDuplicates(["message_id"])
+
+
+def with_feed(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ledger's lines and one more for each feed message, however late it came."""
+    return lines.select(*LINE_COLUMNS).union(distinct_messages(messages).select(*LINE_COLUMNS))

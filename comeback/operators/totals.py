@@ -10,13 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.lines import (
-    invoice_day,
-    is_cancellation,
-    is_domestic,
-    is_postage,
-    line_spend,
-)
+from comeback.functions.lines import is_cancellation, is_domestic, is_postage, line_spend
 from comeback.functions.months import month_number
 from comeback.operators.preparation import attributable
 
@@ -41,28 +35,34 @@ def with_purchases(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("first_day").isNotNull())
 
 
-def monthly_totals(lines: DataFrame) -> DataFrame:
+def day_bits() -> Column:
+    """Aggregate over lines of one month: an integer with bit n set if day n has a line."""
+    return F.expr("bit_or(shiftleft(1L, dayofmonth(invoice_date)))")
+
+
+def monthly_totals(lines: DataFrame, *more: Column) -> DataFrame:
     """Partial totals per ``customer_id`` and ``month``: a row of purchases, one of cancellations.
 
     A day lies in one month only, so the month's days fit one integer as bits and their counts add
-    up across months. Spark skips the totals that a caller doesn't select.
+    up across months. Spark skips the totals that a caller doesn't select. ``more`` are further
+    aggregates of the purchases.
     """
     groups = attributable(lines).groupBy(
         "customer_id",
         month_number("invoice_date").alias("month"),
         is_cancellation().alias("cancelled"),
     )
-    day_bit = F.expr("shiftleft(1L, dayofmonth(invoice_date))")
     months = groups.agg(
         F.sum(line_spend()).alias("total_spend"),
         F.sum("quantity").alias("total_quantity"),
         F.lit(1).alias("total_distinct_month"),
-        F.bit_count(F.bit_or(day_bit)).alias("total_buying_days"),
+        F.bit_count(day_bits()).alias("total_buying_days"),
         F.to_date(F.min("invoice_date")).alias("first_day"),
         F.to_date(F.max("invoice_date")).alias("last_day"),
         F.sum(F.when(is_postage(), line_spend())).alias("postage_spend"),
         F.count("*").alias("purchase_lines"),
         F.count_if(is_domestic()).alias("domestic_lines"),
+        *more,
     )
     of_purchases = months.drop("customer_id", "month", "cancelled").columns
     of_cancellations = ["total_spend", "total_quantity", "total_distinct_month"]
@@ -78,15 +78,12 @@ def counted_values(counts: Sequence[str]) -> dict[str, Column]:
     """For each named distinct count, the text that a line contributes to it, or null."""
     cancelled = is_cancellation()
     purchased = ~cancelled
-    item, invoice, month = F.col("stock_code"), F.col("invoice"), month_number("invoice_date")
+    item, invoice = F.col("stock_code"), F.col("invoice")
     definitions = {
         "total_distinct_items": (purchased, item),
         "total_invoice": (purchased, invoice),
-        "total_distinct_month": (purchased, month),
-        "total_buying_days": (purchased, F.unix_date(invoice_day())),
         "total_distinct_items_c": (cancelled, item),
         "total_invoice_c": (cancelled, invoice),
-        "total_distinct_month_c": (cancelled, month),
     }
     return {name: F.when(*definitions[name]).cast("string") for name in counts}
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_ACTIONS = 9
+CONCURRENT_ACTIONS = 5
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -19,12 +19,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    concurrency: int = CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """``action`` of each item, in order. One action's waits are filled with another's tasks.
 
     The threads inherit the caller's job group, so cancelling it cancels them all.
     """
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(concurrency) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

@@ -1,8 +1,9 @@
 """Load invoice files into typed tables."""
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,15 @@ from comeback.operators.reports import control_totals
 from comeback.parallel import map_concurrently
 from comeback.plans.ledger import Ledger
 from comeback.sources.delimited import Dialect, parse_records, read_text_lines
-from comeback.sources.files import read_lines, write_lines
-from comeback.sources.schemas import ARCHIVE_SCHEMA, LINE_COLUMNS, LINE_SCHEMA
+from comeback.sources.files import read_lines, read_wide_lines, write_lines
+from comeback.sources.schemas import ARCHIVE_SCHEMA, EXPORT_COLUMNS, LINE_COLUMNS, LINE_SCHEMA
 from comeback.sources.tables import Table
 from comeback.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 GOOD, QUARANTINED = "good", "quarantined"
+MAX_EXTRAS = 1000
 
 
 def sort_records(text_lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -27,6 +29,7 @@ def sort_records(text_lines: DataFrame, dialect: Dialect) -> DataFrame:
     return parse_records(text_lines, dialect).select(
         "file_name",
         *[F.when(good, F.col(name)).alias(name) for name in LINE_COLUMNS],
+        F.when(good, F.col("extras") if dialect.by_name else None).alias("extras"),
         F.when(~good, F.col("line_text")).alias("line_text"),
         "reason",
         F.when(good, GOOD).otherwise(QUARANTINED).alias("status"),
@@ -40,24 +43,36 @@ class RecordTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"file_name string, {LINE_SCHEMA}, line_text string, reason string, status string"
+        schema = (
+            f"file_name string, {LINE_SCHEMA}, extras map<string, string>, line_text string, "
+            "reason string, status string"
+        )
         super().__init__(spark, path, schema, partition_by=["status"])
 
     def lines(self) -> DataFrame:
         """The good records as typed invoice lines, with their file's name."""
         return self.read().where(F.col("status") == GOOD).select("file_name", *LINE_COLUMNS)
 
+    def wide_lines(self) -> DataFrame:
+        """The good records as typed invoice lines, then a text column for each of their extras."""
+        good = self.read().where(F.col("status") == GOOD)
+        names = good.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRAS + 1)
+        if len(names) > MAX_EXTRAS:
+            raise ValueError(f"the files have more than {MAX_EXTRAS} further columns")
+        extras = [F.col("extras")[name].alias(name) for (name,) in sorted(names)]
+        return good.select(*LINE_COLUMNS, *extras)
+
     def quarantine(self) -> DataFrame:
         """The bad records with their file's name, raw text and reason."""
         rejected = self.read().where(F.col("status") == QUARANTINED)
         return rejected.select("file_name", "line_text", "reason")
 
 
-def report_rejects(rejected: DataFrame) -> dict[str, int]:
-    """Log and return the number of rejected records per reason."""
+def report_rejects(rejected: DataFrame, path: str) -> dict[str, int]:
+    """Log where the rejected records lie, and log and return their number per reason."""
     counts = dict(sorted(rejected.groupBy("reason").count().collect()))
-    if counts:
-        log.warning("quarantined %d records: %s", sum(counts.values()), counts)
+    level = logging.WARNING if counts else logging.INFO
+    log.log(level, "quarantined %d records in %s: %s", sum(counts.values()), path, counts)
     return counts
 
 
@@ -67,7 +82,7 @@ def ingest_files(
     """Load delimited files into a table. Bad records never stop the job; a rerun replaces all."""
     table = RecordTable(spark, table_path)
     table.replace(sort_records(read_text_lines(spark, input_path, dialect), dialect))
-    report_rejects(table.quarantine())
+    report_rejects(table.quarantine(), table.path)
     return table
 
 
@@ -84,19 +99,40 @@ def load_lines(
     CSV goes through a record table, at ``records_path`` or in the shared folder, so that it is
     validated and parsed only once. The formats ``records`` and ``ledger`` are a stored
     ``RecordTable`` and ``Ledger``. Spark's other formats are read in place, with ``columns`` as the
-    names of their eight fields.
+    names of their eight fields. If the ``dialect`` goes by name, the files' other columns follow
+    those eight, whatever the format.
     """
     match file_format.lower():
         case "csv":
             records_path = records_path or new_folder(spark, "records")
-            lines = ingest_files(spark, input_path, records_path, dialect).lines()
+            records = ingest_files(spark, input_path, records_path, dialect)
         case "records":
-            lines = RecordTable(spark, input_path).existing().lines()
+            records = RecordTable(spark, input_path).existing()
         case "ledger":
-            lines = Ledger(spark, input_path).existing().read()
+            return Ledger(spark, input_path).existing().read().select(*LINE_COLUMNS)
         case _:
-            lines = read_lines(spark, input_path, file_format, columns)
-    return lines.select(*LINE_COLUMNS)
+            read = read_wide_lines if dialect.by_name else read_lines
+            return read(spark, input_path, file_format, columns)
+    return records.wide_lines() if dialect.by_name else records.lines().drop("file_name")
+
+
+def load_mixed_layouts(
+    spark: SparkSession,
+    formats: Mapping[str, str],
+    records_folder: str,
+    dialect: Dialect = Dialect(),
+    columns: Sequence[str] = EXPORT_COLUMNS,
+) -> DataFrame:
+    """The lines of several locations, each mapped to its format, with columns found by name.
+
+    A column beyond the eight is null in the lines of the files that lack it.
+    """
+    dialect = replace(dialect, by_name=True)
+    parts = [
+        load_lines(spark, path, file_format, f"{records_folder}/{number}", dialect, columns)
+        for number, (path, file_format) in enumerate(formats.items(), 1)
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def audit_archive(
@@ -106,7 +142,7 @@ def audit_archive(
     table = Table(archive.sparkSession, quarantine_path, f"{ARCHIVE_SCHEMA}, reason string")
     table.replace(parse_records(archive, dialect).where(F.col("reason").isNotNull()))
     rejected = table.read()
-    report_rejects(rejected)
+    report_rejects(rejected, table.path)
     return rejected
 
 

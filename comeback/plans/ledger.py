@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.lines import line_spend, money_sum
 from comeback.functions.months import month_of, or_unknown
-from comeback.operators.joins import not_yet_stored
+from comeback.operators.joins import not_yet_stored, with_keys
 from comeback.sources.schemas import LINE_SCHEMA
 from comeback.sources.tables import Table
 
@@ -37,7 +37,7 @@ class Ledger(Table):
         delivered = _with_month(feed)
         months = [month for (month,) in delivered.select("invoice_month").distinct().collect()]
         same_months = self.read().where(F.col("invoice_month").isin(months))
-        stored = same_months.where(F.col("message_id").isNotNull())
+        stored = with_keys(same_months.dropna(subset="message_id"), feed.select("message_id"))
         # The new lines stay spread by message id, since most of them belong to the same month.
         self.append(not_yet_stored(delivered, stored, ["message_id"]))
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from comeback.functions.months import parse_month, parse_months
 from comeback.models import holdout
 from comeback.models.classifiers import BoostedTrees, Classifier, Learner, RandomForest
+from comeback.models.inspection import score_reasons
 from comeback.operators.features import FEATURES, training_set
 from comeback.operators.ordering import with_rank
-from comeback.operators.splits import split_rows
+from comeback.operators.splits import TEST_SHARE, split_rows
 from comeback.parallel import map_concurrently
 from comeback.plans.ingest import load_lines
 from comeback.sources.delimited import Dialect
@@ -35,14 +36,38 @@ RANKING_SCHEMA = (
 
 
 @dataclass(frozen=True)
-class PredictionRun:
-    """The two classifiers of a run, how they did on the test rows, and every row's scores."""
+class RunSettings:
+    """What a run's two classifiers learn from, and how large they may grow."""
+
+    features: Sequence[str] = FEATURES
+    test_share: float = TEST_SHARE
+    boosted_trees: int = Learner.trees
+    forest_trees: int = Learner.trees
+    max_depth: int = Learner.max_depth
+
+    def __post_init__(self):
+        if unknown := [name for name in self.features if name not in FEATURES]:
+            raise ValueError(f"unknown features {unknown}; choose from {', '.join(FEATURES)}")
+        if not 0 < self.test_share < 1:
+            raise ValueError(f"the test share must lie between 0 and 1, got {self.test_share}")
+        self.learners()
+
+    def learners(self) -> tuple[BoostedTrees, RandomForest]:
+        """The boosted trees and the forest with these settings."""
+        return (
+            BoostedTrees(self.features, self.boosted_trees, self.max_depth),
+            RandomForest(self.features, self.forest_trees, self.max_depth),
+        )
+
+
+@dataclass(frozen=True)
+class PredictionRun(holdout.Evaluation):
+    """A run's scores and report, its two classifiers, and how they did on the test rows."""
 
     boosted: Classifier
     forest: Classifier
     gbt_test_auc: float | None
     forest_test_error: float | None
-    scores: DataFrame
 
     def save(self, folder: str) -> None:
         """Store the models under ``gbt`` and ``forest``, and the table ``scores``."""
@@ -57,7 +82,7 @@ def scores_table(spark: SparkSession, run_folder: str) -> Table:
     return Table(spark, f"{run_folder}/scores", SCORES_SCHEMA)
 
 
-def run_prediction(
+def run_predictions(
     spark: SparkSession,
     input_path: str,
     file_format: str,
@@ -66,30 +91,39 @@ def run_prediction(
     scoring_month: str,
     dialect: Dialect = Dialect(),
     columns: Sequence[str] = LINE_COLUMNS,
-) -> PredictionRun:
+    settings: Sequence[RunSettings] = (RunSettings(),),
+) -> list[PredictionRun]:
     """Load invoice files, train both classifiers, test them and score a later month.
 
-    The classifiers learn from a random 70% of the rows of ``training_months`` and are tested on the
-    rest. CSV input leaves its typed lines and its quarantine at ``records_path``.
+    There is a run for each of ``settings``, and all share one load and one set of feature rows. By
+    default the classifiers learn from a random 70% of the rows of ``training_months`` and are
+    tested on the rest. CSV input leaves its typed lines and its quarantine at ``records_path``.
     """
     if parse_month(scoring_month) <= parse_months(training_months)[-1]:
         raise ValueError(f"the scoring month {scoring_month} must follow the training months")
     lines = load_lines(spark, input_path, file_format, records_path, dialect, columns)
+    rows = checkpoint(training_set(lines.select(*LINE_COLUMNS), [*training_months, scoring_month]))
+    return map_concurrently(spark, partial(_run, rows, scoring_month), settings)
+
+
+def _run(rows: DataFrame, scoring_month: str, settings: RunSettings) -> PredictionRun:
     later = F.col("snapshot_month") == scoring_month
     split = F.when(later, OUT_OF_TIME).otherwise(F.col("split"))
-    rows = split_rows(training_set(lines, [*training_months, scoring_month]))
-    rows = checkpoint(rows.withColumn("split", split))
+    rows = split_rows(rows, settings.test_share).withColumn("split", split)
 
     fit = partial(holdout.fit_train_side, rows=rows)
-    boosted, forest = map_concurrently(spark, fit, [BoostedTrees(), RandomForest()])
+    boosted, forest = map_concurrently(rows.sparkSession, fit, settings.learners())
     scored = forest.score(boosted.score(rows, "gbt_probability"), "forest_probability")
-    holdout.show_test_rows(scored, forest.features, "forest_probability")
-    measures = {
-        "gbt_test_auc": holdout.held_out_auc(scored, "gbt_probability"),
-        "forest_test_error": holdout.held_out_error(scored, "forest_probability"),
-    }
-    scores = holdout.with_measures(scored.drop(*FEATURES), **measures)
-    return PredictionRun(boosted, forest, scores=scores, **measures)
+    auc = holdout.held_out_auc(scored, "gbt_probability")
+    error = holdout.held_out_error(scored, "forest_probability")
+    scores = holdout.with_measures(scored, gbt_test_auc=auc, forest_test_error=error)
+    report = [
+        str(settings),
+        f"{boosted.summary()}; test AUC {auc}",
+        f"{forest.summary()}; test error {error}",
+        *holdout.preview(scored, forest.features, "forest_probability"),
+    ]
+    return PredictionRun(scores.drop(*FEATURES), report, boosted, forest, auc, error)
 
 
 def train_and_save(
@@ -114,6 +148,11 @@ def rank_customers(rows: DataFrame, model_path: str, ranking_path: str) -> DataF
     """
     table = ranking_table(rows.sparkSession, ranking_path)
     scored = Classifier.load(rows.sparkSession, model_path).score(rows)
-    scores = checkpoint(scored.select(*table.columns[:-1]))
-    table.replace(with_rank(scores, "propensity_rank", [F.desc("probability"), "customer_id"]))
+    scores = scored.select(*table.columns[:-1])
+    table.replace(with_rank(scores, "propensity_rank", [-F.col("probability"), "customer_id"]))
     return table.read()
+
+
+def explain_customers(rows: DataFrame, model_path: str) -> DataFrame:
+    """What each feature adds to the saved boosted model's score of one snapshot's customers."""
+    return score_reasons(Classifier.load(rows.sparkSession, model_path), rows)

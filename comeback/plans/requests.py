@@ -10,45 +10,54 @@ from comeback.operators.features import TRAINING_SCHEMA, training_set
 from comeback.operators.joins import join_list
 from comeback.operators.periods import invalid_periods, period_totals
 from comeback.sources.literals import small_frame
+from comeback.sources.schemas import TABLE_SCHEMAS
 from comeback.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-LOGGED_ENTRIES = 100
 
+def _report_skipped(report: Table, entries: DataFrame, kind: str) -> None:
+    """Store every faulty entry with its reason, and log how many there are and where."""
+    report.replace(entries)
+    if counts := dict(sorted(report.read().groupBy("reason").count().collect())):
+        total = sum(counts.values())
+        log.warning("skipped %d invalid %s, listed in %s: %s", total, kind, report.path, counts)
 
-def _report_skipped(entries: DataFrame, kind: str) -> None:
-    shown = entries.take(LOGGED_ENTRIES)
-    for entry in shown:
-        log.warning("skipping invalid %s %s", kind, entry.asDict())
-    if len(shown) == LOGGED_ENTRIES:
-        log.warning("skipping %d invalid entries in all", entries.count())
 
+def skipped_periods(spark: SparkSession, report_path: str) -> Table:
+    """The table in which ``total_billing_periods`` lists the invalid periods."""
+    return Table(spark, report_path, f"{TABLE_SCHEMAS['billing_periods']}, reason string")
 
-def total_billing_periods(lines: DataFrame, periods: DataFrame) -> DataFrame:
-    """Customer totals for each valid billing period; the invalid ones are logged."""
-    _report_skipped(invalid_periods(periods), "billing period")
+
+def total_billing_periods(lines: DataFrame, periods: DataFrame, report_path: str) -> DataFrame:
+    """Customer totals for each valid billing period; the invalid ones go to ``report_path``."""
+    report = skipped_periods(lines.sparkSession, report_path)
+    _report_skipped(report, invalid_periods(periods), "billing periods")
     return period_totals(lines, periods)
 
 
 def _run_folder(run_name: Column) -> Column:
-    """A folder name that is safe whatever an analyst called the run."""
-    return F.concat(F.lit("run-"), F.url_encode(run_name))
+    """A folder name of fixed length, whatever an analyst called the run."""
+    return F.sha2(run_name, 256)
 
 
 class RunTables(Table):
-    """The analysts' training tables, each run in a folder of its own."""
+    """The analysts' training tables, each in a folder of its own, and the requests ``skipped``."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"run_name string, {TRAINING_SCHEMA}, folder string"
         super().__init__(spark, path, schema, partition_by=["folder"])
+        report_schema = f"{TABLE_SCHEMAS['snapshot_requests']}, reason string"
+        self.skipped = Table(spark, f"{self.path}/skipped", report_schema)
 
     def build(self, lines: DataFrame, requests: DataFrame) -> None:
         """Write the training set of every run in ``requests`` (``run_name``, ``snapshot_month``).
 
         Each month is computed once, however many runs ask for it.
         """
-        _report_skipped(requests.where(~is_month("snapshot_month")), "snapshot request")
+        reason = F.lit("snapshot_month is not written yyyy-MM")
+        invalid = requests.where(~is_month("snapshot_month")).withColumn("reason", reason)
+        _report_skipped(self.skipped, invalid, "snapshot requests")
         valid = requests.where(is_month("snapshot_month")).select("run_name", "snapshot_month")
         # The calendar bounds the distinct valid months.
         if months := [month for (month,) in valid.select("snapshot_month").distinct().collect()]:

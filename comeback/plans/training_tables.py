@@ -21,11 +21,12 @@ from comeback.operators.preparation import distinct_messages
 from comeback.operators.snapshots import ROW_KEY, at_snapshots, timelines
 from comeback.sources.schemas import LINE_COLUMNS
 from comeback.sources.tables import KeyedTable, MonthlyTable
-from comeback.sources.workspace import checkpoint
+from comeback.sources.workspace import checkpoint, stored
 
 log = logging.getLogger(__name__)
 
 MONTHS_PER_WRITE = 6
+_TOTALLED_COLUMNS = [name for name in LINE_COLUMNS if name != "description"]
 
 
 def snapshot_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -70,12 +71,11 @@ class RefreshableTrainingSet:
         numbers = parse_months(months)
         self.months = [format_month(number) for number in numbers]
         self._relevant = dated_within(None, numbers[-1])
-        self.table = KeyedTable(spark, path, TRAINING_SCHEMA, ROW_KEY, ["snapshot_month"])
+        self.table = KeyedTable(spark, path, TRAINING_SCHEMA, ROW_KEY, partition_by=ROW_KEY[:1])
 
     def open_with(self, lines: DataFrame) -> None:
         """Store the ledger's training rows of those months that the table doesn't have yet."""
-        stored = self.table.read().select("snapshot_month").distinct().collect()
-        if missing := set(self.months) - {month for (month,) in stored}:
+        if missing := set(self.months) - self.table.partition_values():
             self.table.upsert(training_set(lines, missing))
 
     def refresh(self, lines: DataFrame, feed: DataFrame) -> DataFrame:
@@ -85,16 +85,16 @@ class RefreshableTrainingSet:
         written. They are recomputed rather than added to, so the same feed can be applied again.
         Returns all rows of the months with ``row_status``: inserted, updated or unchanged.
         """
-        late = checkpoint(distinct_messages(feed.where(self._relevant)).select(*LINE_COLUMNS))
+        late = checkpoint(distinct_messages(feed.where(self._relevant)).select(*_TOTALLED_COLUMNS))
         touched = known_customers(late)
-        earlier = lines_of(lines.where(self._relevant).select(*LINE_COLUMNS), touched)
-        recomputed = training_set(earlier.unionByName(late), self.months)
+        earlier = lines_of(lines.where(self._relevant).select(*_TOTALLED_COLUMNS), touched)
+        recomputed = training_set(stored(earlier, "touched-lines").unionByName(late), self.months)
 
-        stored = self.table.read(touched)
         content, before = F.struct(*FEATURES, "label"), F.col("before")
+        current = self.table.read(touched).select(*ROW_KEY, content.alias("before"))
         status = F.when(before.isNull(), "inserted").when(before != content, "updated")
         changes = checkpoint(
-            recomputed.join(stored.select(*ROW_KEY, content.alias("before")), list(ROW_KEY), "left")
+            recomputed.join(current, list(ROW_KEY), "left")
             .select(*recomputed.columns, status.alias("row_status"))
             .dropna(subset="row_status")
         )

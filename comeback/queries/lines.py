@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import reports
+from comeback.operators.cancellations import match_cancellations
 from comeback.operators.preparation import in_billing_period, prepare_lines
 from comeback.plans.requests import total_billing_periods
 from comeback.queries import sql_parts as sql
 from comeback.queries.inputs import ledger
 from comeback.sources.files import read_table
+from comeback.sources.workspace import new_folder
 
 CLOSED_BOOKS = ("2009-12", "2011-11")
 
@@ -76,7 +78,8 @@ FROM invoice_lines GROUP BY 1"""
 def billing_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchases and cancellations in every valid billing period."""
     periods = read_table(spark, data_dir, "billing_periods")
-    return total_billing_periods(ledger(spark, data_dir), periods)
+    report_path = new_folder(spark, "skipped-periods")
+    return total_billing_periods(ledger(spark, data_dir), periods, report_path)
 
 
 PERIOD_TOTALS_SQL = f"""
@@ -90,3 +93,23 @@ FROM billing_periods JOIN {sql.dated_lines()} ON invoice_month BETWEEN begin_mon
 WHERE regexp_full_match(begin_month, {sql.MONTH_FORM})
   AND regexp_full_match(end_month, {sql.MONTH_FORM})
 GROUP BY 1, 2"""
+
+
+def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancellation with the purchase it takes back, and whether it alone sets a label."""
+    return match_cancellations(ledger(spark, data_dir))
+
+
+MATCHED_CANCELLATIONS_SQL = f"""
+WITH purchases AS (FROM {sql.dated_lines()} WHERE NOT cancelled)
+SELECT c.customer_id, invoice, c.stock_code, invoice_date, quantity, purchased_at,
+       purchased_quantity, (invoice_day - purchased_at::DATE)::INT AS days_to_cancel,
+       coalesce((SELECT max(invoice_month) < c.invoice_month FROM purchases
+                 WHERE customer_id = c.customer_id AND invoice_month <= c.invoice_month),
+                false) AS sets_label
+FROM (FROM {sql.dated_lines()} WHERE cancelled) AS c
+ASOF LEFT JOIN (SELECT customer_id, stock_code, invoice_date AS purchased_at,
+                       coalesce(sum(quantity), 0)::BIGINT AS purchased_quantity
+                FROM purchases GROUP BY ALL) AS p
+     ON c.customer_id = p.customer_id AND c.stock_code = p.stock_code
+        AND c.invoice_date >= p.purchased_at"""

@@ -1,6 +1,10 @@
 """Training, testing, comparing and explaining the repurchase classifiers."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.functions.months import month_span
 from comeback.models import experiments, holdout
@@ -9,10 +13,19 @@ from comeback.models.inspection import forest_rules, importance_table
 from comeback.models.rule_tree import grow_rule_tree
 from comeback.operators import metrics
 from comeback.operators.features import FEATURES, training_set
+from comeback.operators.preparation import with_feed
 from comeback.operators.snapshots import ROW_KEY
 from comeback.operators.splits import split_rows
 from comeback.parallel import map_concurrently
-from comeback.plans.prediction import rank_customers, run_prediction, train_and_save
+from comeback.plans.prediction import (
+    PredictionRun,
+    RunSettings,
+    explain_customers,
+    rank_customers,
+    run_predictions,
+    train_and_save,
+)
+from comeback.plans.promotion import ServingModels
 from comeback.queries.inputs import (
     SCORING_MONTH,
     STORE_DIALECT,
@@ -23,9 +36,11 @@ from comeback.queries.inputs import (
     training_and_later_rows,
     training_rows,
 )
+from comeback.sources.files import read_table
 from comeback.sources.workspace import checkpoint, new_folder
 
 COMING_MONTH = "2012-01"
+CLOSED_MONTH = "2012-02"
 BACKTEST_MONTHS = tuple(month_span("2011-08", "2011-11"))
 TUNED_DEPTHS = (3, 5, 7)
 
@@ -37,28 +52,51 @@ FIVE_FEATURES = (
     "delay_between_2_buying_act",
     "total_distinct_items_c",
 )
+CONFIGURED_RUNS = {
+    "five": RunSettings(FIVE_FEATURES, test_share=0.2, boosted_trees=20, forest_trees=30),
+    "stump": RunSettings(
+        ("total_distinct_month",), test_share=0.5, boosted_trees=1, forest_trees=1, max_depth=1
+    ),
+}
 
 
-def repurchase_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole application on the store's CSV files: both classifiers' scores and measures."""
+def _store_predictions(
+    spark: SparkSession, data_dir: str, settings: Sequence[RunSettings]
+) -> list[PredictionRun]:
     folder = new_folder(spark, "prediction")
     files = restored_files(spark, data_dir, "invoice_csv", folder)
-    run = run_prediction(
-        spark, files, "csv", f"{folder}/records", TRAINING_MONTHS, SCORING_MONTH, STORE_DIALECT
+    source = (files, "csv", f"{folder}/records")
+    return run_predictions(
+        spark, *source, TRAINING_MONTHS, SCORING_MONTH, STORE_DIALECT, settings=settings
     )
-    return run.scores
+
+
+def repurchase_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole application on the store's CSV files: both classifiers' scores and measures."""
+    (run,) = _store_predictions(spark, data_dir, [RunSettings()])
+    return run.shown()
+
+
+def configured_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole application twice: with larger models on five features, and with a single split."""
+    runs = _store_predictions(spark, data_dir, list(CONFIGURED_RUNS.values()))
+    named = [
+        run.shown().select(F.lit(name).alias("run_name"), "*")
+        for name, run in zip(CONFIGURED_RUNS, runs)
+    ]
+    return reduce(DataFrame.unionByName, named)
 
 
 def gbt_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted trees on 70% of the training rows and measure their AUC on the rest."""
     rows = checkpoint(split_rows(training_rows(spark, data_dir)))
-    return holdout.train_and_rank(BoostedTrees(), rows).drop(*FEATURES)
+    return holdout.train_and_rank(BoostedTrees(), rows).shown().drop(*FEATURES)
 
 
 def forest_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the random forest on 70% of the training rows and measure its error on the rest."""
     rows = checkpoint(split_rows(training_rows(spark, data_dir)))
-    return holdout.train_and_classify(RandomForest(), rows).drop(*FEATURES)
+    return holdout.train_and_classify(RandomForest(), rows).shown().drop(*FEATURES)
 
 
 def _scored_later_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +118,7 @@ def gbt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the scoring month's buyers a campaign reaches by following the boosted trees."""
     scores = _scored_later_month(spark, data_dir).select("customer_id", "label", "probability")
-    return metrics.decile_lift(checkpoint(scores), "probability")
+    return metrics.decile_lift(scores, "probability")
 
 
 def next_month_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +129,22 @@ def next_month_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_customers(coming.drop("label"), f"{folder}/model", f"{folder}/ranking")
 
 
+def propensity_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a boosted model, then tell how each feature moves each customer's next score."""
+    training, coming = training_and_later_rows(spark, data_dir, COMING_MONTH)
+    model_path = new_folder(spark, "explained-model")
+    train_and_save(training, model_path)
+    return explain_customers(coming.drop("label"), model_path)
+
+
+def month_end_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close a month: retrain, let the better model serve, and publish the next month's scores."""
+    lines = with_feed(ledger(spark, data_dir), read_table(spark, data_dir, "invoice_feed"))
+    models = ServingModels(spark, new_folder(spark, "serving"))
+    models.open_with(lines, TRAINING_MONTHS)
+    return models.close_month(lines, CLOSED_MONTH)
+
+
 def gbt_five_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare boosted trees on five hand-picked features with those on all twelve."""
     training, later = training_and_later_rows(spark, data_dir, SCORING_MONTH)

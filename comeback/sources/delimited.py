@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from comeback.sources import folders
 from comeback.sources.files import file_stream
 from comeback.sources.schemas import EXPORT_COLUMNS, LINE_COLUMNS, LINE_TYPES
+from comeback.sources.workspace import stored
 
 ISO_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -25,6 +26,8 @@ NUMBER_FORMS = {
     "customer_id": "[0-9]{1,18}",
 }
 
+_NAMES, _PARTS = "restored-names", "restored-parts"
+
 # The parts of a date format: numeric fields, quoted text, and punctuation.
 _DATE_PART = re.compile(r"(yyyy|MM?|dd?|HH?|mm?|ss?|S{2,6})|'([^']+)'|([^A-Za-z'])")
 
@@ -60,18 +63,22 @@ def _date_form(date_format: str) -> tuple[str, str]:
 class Dialect:
     """How one source writes its files.
 
-    ``date_format`` is a Spark datetime pattern of numeric fields. Without a ``line_end``, lines
-    may end in LF, CR LF or CR.
+    ``date_format`` is a Spark datetime pattern of numeric fields. Without a ``line_end``, lines may
+    end in LF, CR LF or CR. Fields stand in the export's order, unless ``by_name`` says that each
+    file's first line names its own columns, which may then come in any order and include others.
     """
 
     separator: str = ","
     header: bool = True
     date_format: str = ISO_DATE_FORMAT
     line_end: str | None = None
+    by_name: bool = False
 
     def __post_init__(self):
         if len(self.separator) != 1 or self.separator in '"\r\n':
             raise ValueError(f"{self.separator!r} can't separate fields")
+        if self.by_name and not self.header:
+            raise ValueError("files without a header can't be read by name")
         _date_form(self.date_format)
 
     @property
@@ -81,16 +88,13 @@ class Dialect:
 
 
 def _split_fields(line: Column, separator: str) -> Column:
-    """A line's fields as written, or null if its quotes are not those of eight proper fields."""
-    separator = _literal(separator)
+    """A line's fields as written, or null if its quotes are not those of proper fields."""
+    closed, separator = F.concat(line, F.lit(separator)), _literal(separator)
     # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-    field = f'("(?:[^"]++|"")*+"|[^"{separator}]*+)'
-    record = _whole(separator.join([field] * len(LINE_COLUMNS)))
-    plain = F.split(line, separator, len(LINE_COLUMNS) + 1)
-    quoted = F.regexp_extract_all(line, F.lit(rf"{field}(?:{separator}|\z)"))
-    return F.when(~line.contains('"'), plain).when(
-        line.rlike(record), F.slice(quoted, 1, len(LINE_COLUMNS))
-    )
+    field = f'("(?:[^"]++|"")*+"|[^"{separator}]*+){separator}'
+    quoted = F.regexp_extract_all(closed, F.lit(field))
+    plain = F.when(~line.contains('"'), F.split(line, separator))
+    return plain.when(closed.rlike(_whole(f"(?:{field})++")), quoted)
 
 
 def _unquoted(field: Column) -> Column:
@@ -115,40 +119,63 @@ def parse_records(text_lines: DataFrame, dialect: Dialect = Dialect()) -> DataFr
     """Add the eight typed fields and ``reason`` to rows that have a ``line_text``.
 
     Empty lines and headers, wherever they stand, give no row. ``reason`` is null for a good
-    record. Otherwise it is ``fields`` or the first field that is not in its form.
+    record. Otherwise it is ``fields`` or the first field that is not in its form. If the dialect
+    goes by name, rows need their file's ``layout``, and get its other fields as the map ``extras``.
     """
     line, fields = F.col("line_text"), F.col("_fields")
-    skipped = ["", dialect.header_line] if dialect.header else [""]
+    if dialect.by_name:
+        header, width = F.col("layout.header"), F.size("layout.names")
+        places = [F.array_position("layout.names", name).cast("int") - 1 for name in EXPORT_COLUMNS]
+        named = F.map_from_arrays("layout.names", F.transform(fields, _unquoted))
+        others = F.map_filter(named, lambda name, _: ~name.isin(*EXPORT_COLUMNS))
+        extras = [F.when(F.array_size(fields) == width, others).alias("extras")]
+    else:
+        header, width = F.lit(dialect.header_line if dialect.header else ""), len(LINE_COLUMNS)
+        places, extras = range(width), []
+    written = {name: _unquoted(F.get(fields, at)) for name, at in zip(LINE_COLUMNS, places)}
     records = (
-        text_lines.where(~line.isin(skipped))
+        text_lines.where(~line.isin(F.lit(""), header))
         .withColumn("_fields", _split_fields(line, dialect.separator))
-        .withColumns({name: _unquoted(F.get(fields, i)) for i, name in enumerate(LINE_COLUMNS)})
+        .withColumns(written)
         .withColumns({f"_{name}": _typed(name, dialect) for name in LINE_COLUMNS})
     )
-    reason = F.when(~F.array_size(fields).eqNullSafe(len(LINE_COLUMNS)), "fields")
+    reason = F.when(~F.array_size(fields).eqNullSafe(width), "fields")
     for name, kind in LINE_TYPES.items():
         if kind != "string":
             reason = reason.when(F.isnotnull(name) & F.isnull(f"_{name}"), name)
     values = [F.col(f"_{name}").alias(name) for name in LINE_COLUMNS]
-    parsed = records.select(*text_lines.columns, *values, reason.alias("reason"))
+    given = text_lines.drop("layout").columns
+    parsed = records.select(*given, *values, reason.alias("reason"), *extras)
     # A filter can't move below a generator. Otherwise it would parse the line anew for each test.
-    return parsed.select(*text_lines.columns, F.inline(F.array(F.struct(*LINE_COLUMNS, "reason"))))
+    return parsed.select(*given, F.inline(F.array(F.struct(*parsed.columns[len(given) :]))))
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Lay archived lines (``file_name``, ``line_no``, ``line_text``) out as text files again.
 
-    A file becomes a folder of parts, ``file_name=<name>``, so that no single task has to write
-    all of a large file. Lines end in LF.
+    A file becomes a folder of parts, so that no single task has to write all of a large file. The
+    folder is named by a digest, since a file's name may be too long for that, and a table beside
+    the parts gives the names back. Lines end in LF.
     """
-    named = archive.withColumn("file_name", F.url_encode("file_name"))
-    ordered = named.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
-    ordered.write.partitionBy("file_name").text(folder)
+    identified = archive.withColumn("file_id", F.sha2("file_name", 256))
+    identified.select("file_id", "file_name").distinct().write.parquet(f"{folder}/{_NAMES}")
+    # Readers drop U+FEFF from the start of a part, so an empty line keeps it from standing there.
+    line = F.col("line_text")
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    ordered = identified.sortWithinPartitions("file_id", "line_no").select("file_id", guarded)
+    ordered.write.partitionBy("file_id").text(f"{folder}/{_PARTS}")
 
 
 def read_text_lines(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
-    """``file_name`` and ``line_text`` of plain files, or of those from ``restore_files``."""
-    return _text_lines(spark, spark.read, path, dialect)
+    """``file_name`` and ``line_text`` of plain files, or of those from ``restore_files``.
+
+    A dialect that goes by name takes plain files only, and adds each one's ``layout``.
+    """
+    if not dialect.by_name:
+        return _text_lines(spark, spark.read, path, dialect)
+    text = spark.read.text(path, lineSep=dialect.line_end)
+    lines = text.select(_plain_file_name(), text["value"].alias("line_text"), "_metadata.file_path")
+    return lines.join(_layouts(text, dialect), "file_path").drop("file_path")
 
 
 def stream_text_lines(
@@ -158,16 +185,45 @@ def stream_text_lines(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Like ``read_text_lines``, as a stream of the files that land in a folder."""
+    if dialect.by_name:
+        raise ValueError("a stream of files can't be read by name")
     return _text_lines(spark, file_stream(spark, files_per_batch), path, dialect)
 
 
 def _text_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect
 ) -> DataFrame:
-    if folders.glob(spark, f"{path}/file_name=*"):
-        reader = reader.schema("value string, file_name string")
-        encoded_name = F.coalesce("file_name", F.lit(""))
+    if folders.glob(spark, f"{path}/{_NAMES}"):
+        names = spark.read.schema("file_id string, file_name string").parquet(f"{path}/{_NAMES}")
+        reader = reader.schema("value string, file_id string")
+        parts = reader.text(f"{path}/{_PARTS}", lineSep=dialect.line_end)
+        text = parts.join(names, "file_id").select("file_name", "value")
     else:
-        encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    text = reader.text(path, lineSep=dialect.line_end)
-    return text.select(F.url_decode(encoded_name), "value").toDF("file_name", "line_text")
+        text = reader.text(path, lineSep=dialect.line_end).select(_plain_file_name(), "value")
+    return text.toDF("file_name", "line_text")
+
+
+def _plain_file_name() -> Column:
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
+def _layouts(text: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each ``file_path`` with its ``layout``: the first line, and the column names in it.
+
+    Raises ValueError for a file that lacks one of the eight columns or has a name twice.
+    """
+    openings = text.where("_metadata.file_block_start = 0 AND value != ''")
+    numbered = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    headers = numbered.toDF("file_path", "line", "number").groupBy("file_path")
+    headers = headers.agg(F.min_by("line", "number").alias("header"))
+    fields = F.coalesce(_split_fields(F.col("header"), dialect.separator), F.array())
+    names = F.transform(fields, lambda field: F.coalesce(_unquoted(field), F.lit("unnamed")))
+    layouts = stored(headers.withColumn("names", names), "file-layouts")
+
+    missing = F.array_except(F.lit(list(EXPORT_COLUMNS)), "names")
+    faulty = layouts.where((F.size(missing) > 0) | (F.array_distinct("names") != F.col("names")))
+    for file_path, found, absent in faulty.select("file_path", "names", missing).take(1):
+        fault = f"lacks the columns {absent}" if absent else "names a column twice"
+        raise ValueError(f"{file_path} {fault}; it has {found}")
+    return layouts.select("file_path", F.struct("header", "names").alias("layout"))

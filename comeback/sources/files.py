@@ -1,12 +1,14 @@
 """Invoice lines and feed messages in typed file formats."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from comeback.sources import folders
-from comeback.sources.schemas import LINE_COLUMNS, LINE_TYPES, MESSAGE_SCHEMA, TABLE_SCHEMAS
+from comeback.sources.schemas import LINE_COLUMNS, LINE_TYPES, MESSAGE_SCHEMA, TABLE_SCHEMAS, quoted
 
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
@@ -46,14 +48,46 @@ def read_lines(
     reader = spark.read.format(file_format).options(**_READ_OPTIONS.get(file_format, {}) | options)
     if file_format in SELF_DESCRIBING_FORMATS:
         # With a declared schema, a missing column would silently read as null.
-        found = reader.load(path).columns
-        if missing := [name for name in columns if name not in found]:
-            raise ValueError(f"{path} lacks the columns {missing}; it has {found}")
+        _require_columns(path, reader.load(path).columns, columns)
     fields = zip(columns, LINE_TYPES.values(), strict=True)
     lines = reader.schema(", ".join(f"`{name}` {kind}" for name, kind in fields)).load(path)
     return lines.withColumnsRenamed(dict(zip(columns, LINE_COLUMNS)))
 
 
+def read_wide_lines(
+    spark: SparkSession, path: str, file_format: str, columns: Sequence[str] = LINE_COLUMNS
+) -> DataFrame:
+    """Like ``read_lines``, followed by every other column that any of the files has.
+
+    Raises ValueError for a Parquet or ORC file that lacks one of the eight. In formats that leave
+    null fields out, a column can be missed only in all files together.
+    """
+    file_format = file_format.lower()
+
+    def load(source: str, schema: str | None = None) -> DataFrame:
+        options = _READ_OPTIONS.get(file_format, {})
+        return spark.read.load(source, file_format, schema, mergeSchema=True, **options)
+
+    found = load(path)
+    _require_columns(path, found.columns, columns)
+    if file_format in SELF_DESCRIBING_FORMATS:
+        # A column that one file lacks reads as null there, so only such files need a closer look.
+        fewest = F.least(*[F.count(quoted(name)) for name in columns]).alias("fewest")
+        suspects = found.groupBy("_metadata.file_path").agg(fewest).where("fewest = 0")
+        for file_path, _ in suspects.toLocalIterator():
+            _require_columns(file_path, load(unquote(file_path)).columns, columns)
+    types = dict(zip(columns, LINE_TYPES.values(), strict=True))
+    extras = {name: kind for name, kind in found.dtypes if name not in types}
+    fields = {quoted(name): kind for name, kind in (types | extras).items()}
+    lines = load(path, ", ".join(map(" ".join, fields.items())))
+    return lines.select(*fields).toDF(*LINE_COLUMNS, *extras)
+
+
+def _require_columns(path: str, found: Sequence[str], columns: Sequence[str]) -> None:
+    if missing := [name for name in columns if name not in found]:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {found}")
+
+
 def write_lines(lines: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
     """Store invoice lines in a new folder, in a form that ``read_lines`` reads back."""
     file_format = file_format.lower()

@@ -15,7 +15,7 @@ FINISHED_MARKER = "_SUCCESS"
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One finished write."""
+    """One write."""
 
     number: int
     tag: str
@@ -61,9 +61,16 @@ def finished_versions(spark: SparkSession, path: str) -> list[Version]:
     return sorted(versions)
 
 
-def next_version_folder(spark: SparkSession, path: str, tag: str) -> str:
-    """Where the next write goes. Unfinished writes keep their numbers."""
+def next_version(spark: SparkSession, path: str, tag: str, last: int | None = None) -> Version:
+    """Where the next write goes, after ``last`` if known. Unfinished writes keep numbers."""
     if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
         raise ValueError(f"a write's tag may hold letters, digits, _ and -, got {tag!r}")
-    taken = [int(folder.rpartition("=")[2]) for folder in glob(spark, f"{path}/version=*")]
-    return f"{path}/version={max(taken, default=0) + 1}/write={tag}"
+    if last is None:
+        last = max(map(int, values_in(glob(spark, f"{path}/version=*"))), default=0)
+    file_system, located = _locate(spark, f"{path}/version={last + 1}/write={tag}")
+    return Version(last + 1, tag, file_system.makeQualified(located).toString())
+
+
+def values_in(paths: list[str]) -> list[str]:
+    """The values that folders named ``<column>=<value>`` stand for."""
+    return [path.rpartition("=")[2] for path in paths]

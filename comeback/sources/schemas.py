@@ -36,3 +36,8 @@ TABLE_SCHEMAS = {
     "snapshot_requests": "run_name string, snapshot_month string",
     "billing_periods": "period_name string, begin_month string, end_month string",
 }
+
+
+def quoted(name: str) -> str:
+    """A column name of any spelling, as Spark takes it in a selection or a schema."""
+    return "`" + name.replace("`", "``") + "`"

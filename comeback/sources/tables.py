@@ -2,10 +2,13 @@
 
 Plain Parquet has no upsert, and Spark's overwrite deletes before it writes, so a stopped job would
 lose the table. Here every write adds a folder (see ``folders``) and readers pick the current ones.
-The jobs store through these three classes only, so a table format could take their place.
+The jobs store through these classes only, so a table format could take their place.
 """
 
+import itertools
+import re
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,11 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.operators.joins import with_keys
+from comeback.parallel import shuffle_tasks
 from comeback.sources import folders
 from comeback.sources.literals import small_frame
 
 OPENING = "opening"
 FULL_WRITE = "full"
+COMPACT_AFTER = 8
+MIN_BUCKETS = 32
+
+# A merge's tag gives its level and the number of the first write that it stands for.
+_MERGE = re.compile(r"merge-(\d+)-from-(\d+)")
+_NAMED_PARTITIONS = 16
 
 
 class Table:
@@ -32,6 +42,7 @@ class Table:
         self._struct = StructType.fromDDL(schema)
         self.columns = self._struct.fieldNames()
         self.partition_by = list(partition_by)
+        self._written: list[folders.Version] = []
 
     def is_unwritten(self) -> bool:
         """Whether no write has finished yet."""
@@ -55,20 +66,24 @@ class Table:
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. A tagged write happens once, however often it is repeated."""
         if tag is None or not self.holds(tag):
-            self._write(rows, self._next_folder(tag or "append"))
+            self._write(rows, self._next_version(tag or "append"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
-        self._write(rows, self._next_folder(FULL_WRITE))
+        self._write(rows, self._next_version(FULL_WRITE))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame."""
-        return self._scan(self._current_folders()).drop("version")
+        return self._scan(self._current_folders()).select(*self.columns)
 
     def read_write(self, tag: str) -> DataFrame:
         """Only the rows that the write with this tag brought."""
         paths = [version.path for version in self._versions() if version.tag == tag]
-        return self._scan(paths[-1:]).drop("version")
+        return self._scan(paths[-1:]).select(*self.columns)
+
+    def partition_values(self) -> set[str]:
+        """The values of the first partition column, from the names of its folders."""
+        return set(self._partition_folders())
 
     def superseded_folders(self) -> list[str]:
         """Finished writes that no longer hold current rows, for a retention policy to expire."""
@@ -79,28 +94,58 @@ class Table:
             if not any(folder.startswith(f"{version.path}/") for folder in current)
         ]
 
+    def _wrote_last(self) -> bool:
+        """Whether the newest write is this object's, which then needn't list the others again."""
+        newer = self._written and f"{self.path}/version={self._written[-1].number + 1}"
+        return bool(newer) and not folders.glob(self.spark, newer)
+
     def _versions(self) -> list[folders.Version]:
+        if self._wrote_last():
+            return self._written
         return folders.finished_versions(self.spark, self.path)
 
-    def _next_folder(self, tag: str) -> str:
-        return folders.next_version_folder(self.spark, self.path, tag)
+    def _next_version(self, tag: str) -> folders.Version:
+        last = self._written[-1].number if self._wrote_last() else None
+        return folders.next_version(self.spark, self.path, tag, last)
+
+    def _current_versions(self) -> list[folders.Version]:
+        current = []
+        for version in self._versions():
+            if version.tag == FULL_WRITE:
+                current = []
+            elif merge := _MERGE.fullmatch(version.tag):
+                current = [earlier for earlier in current if earlier.number < int(merge[2])]
+            current.append(version)
+        return current
 
     def _current_folders(self) -> list[str]:
-        versions = self._versions()
-        start = max((each.number for each in versions if each.tag == FULL_WRITE), default=0)
-        return [version.path for version in versions if version.number >= start]
+        return [version.path for version in self._current_versions()]
+
+    def _partition_folders(self) -> dict[str, str]:
+        """The newest folder for each value of the first partition column."""
+        paths = self._partitions_like("*")
+        return dict(zip(folders.values_in(paths), paths))
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.to(self._struct).write.partitionBy(*self.partition_by)
+    def _partitions_like(self, pattern: str) -> list[str]:
+        name, writes = f"{self.partition_by[0]}={pattern}", self._current_versions()
+        return [path for each in writes for path in folders.glob(self.spark, f"{each.path}/{name}")]
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, version: folders.Version) -> None:
+        earlier = self._versions()
+        writer = self._laid_out(rows.to(self._struct)).write.partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").parquet(folder)
+        writer.mode("append").parquet(version.path)
+        self._written = [*earlier, version]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, version bigint"
+        added = [name for name in ("version", *self.partition_by) if name not in self.columns]
+        schema = ", ".join([self.schema, *(f"{name} bigint" for name in added)])
         if not paths:
             return small_frame(self.spark, [], schema)
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return stored.select(*self.columns, "version")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
 
 class MonthlyTable(Table):
@@ -112,32 +157,27 @@ class MonthlyTable(Table):
 
     def months(self) -> set[str]:
         """The months that are completely written, including those without rows."""
-        return set(self._month_folders())
+        return self.partition_values()
 
     def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Make ``rows`` the content of ``months`` and leave all other months as they are."""
-        folder = self._next_folder("months")
+        version = self._next_version("months")
         # Spark writes no folder for a month without rows, yet that month is built too.
         for month in months:
-            folders.make_folder(self.spark, f"{folder}/{self.month_column}={month}")
-        self._write(rows.where(F.col(self.month_column).isin(*months)), folder)
-
-    def _month_folders(self) -> dict[str, str]:
-        return {
-            folder.rpartition("=")[2]: folder
-            for version in super()._current_folders()
-            for folder in folders.glob(self.spark, f"{version}/{self.month_column}=*")
-        }
+            folders.make_folder(self.spark, f"{version.path}/{self.month_column}={month}")
+        self._write(rows.where(F.col(self.month_column).isin(*months)), version)
 
     def _current_folders(self) -> list[str]:
-        return list(self._month_folders().values())
+        return list(self._partition_folders().values())
 
 
-class KeyedTable(Table):
-    """A table with one row per key.
+class GrowingTable(Table):
+    """A table that each batch looks keys up in and adds to, at a cost that follows the batch.
 
-    An upsert writes only the rows it is given, and readers take each key's newest row. Once
-    ``compact_after`` writes have piled up, they are folded into one.
+    Once ``compact_after`` writes of one level have piled up, they are merged into one of the next,
+    so the current folders and the rewrites of a row both grow with the logarithm of the batches.
+    Given ``bucket_by``, rows are partitioned by a hash of those columns and sorted by them, and a
+    lookup reads only its own buckets.
     """
 
     def __init__(
@@ -145,29 +185,94 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         schema: str,
-        key: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = 32,
+        bucket_by: Sequence[str] = (),
+        compact_after: int = COMPACT_AFTER,
     ):
+        if compact_after < 2:
+            raise ValueError("a merge takes at least two writes")
+        partition_by = ["bucket", *partition_by] if bucket_by else partition_by
         super().__init__(spark, path, schema, partition_by)
-        self.key = list(key)
+        self.bucket_by = list(bucket_by)
         self.compact_after = compact_after
 
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets. The first session sizes it like its shuffles, and it stays."""
+        if noted := folders.values_in(folders.glob(self.spark, f"{self.path}/_buckets=*")):
+            return int(noted[0])
+        count = max(MIN_BUCKETS, shuffle_tasks(self.spark))
+        folders.make_folder(self.spark, f"{self.path}/_buckets={count}")
+        return count
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        # Merging first leaves the newest write a current folder, which a replay may ask for.
+        if tag is None or not self.holds(tag):
+            self._compact()
+            super().append(rows, tag)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``keys`` in all its columns."""
+        current = self._current_folders()
+        rows = self._scan(current) if keys is None or not current else self._lookup(keys)
+        return (self._merged(rows) if len(current) > 1 else rows).select(*self.columns)
+
+    def _lookup(self, keys: DataFrame) -> DataFrame:
+        # Equal numbers of different types have different hashes.
+        keys = keys.to(StructType([self._struct[name] for name in keys.columns]))
+        placed, leading = self._with_bucket(keys), keys.columns[0]
+        if not self.partition_by or self.partition_by[0] not in placed.columns:
+            return with_keys(self._scan(self._current_folders()), keys)
+        partition = F.col(self.partition_by[0])
+        outline = [F.collect_set(partition), F.count("*"), F.min(leading), F.max(leading)]
+        wanted, count, least, greatest = placed.agg(*outline).first()
+        if len(wanted) <= _NAMED_PARTITIONS:
+            rows = self._scan(self._partitions_like(f"{{{','.join(map(str, wanted))}}}"))
+        else:
+            rows = self._scan(self._current_folders()).where(partition.isin(wanted))
+        return with_keys(rows.where(F.col(leading).between(least, greatest)), keys, count)
+
+    def _compact(self) -> None:
+        def level(version: folders.Version) -> int | None:
+            if merge := _MERGE.fullmatch(version.tag):
+                return int(merge[1])
+            return None if version.tag in (OPENING, FULL_WRITE) else 0
+
+        for piled_up in itertools.count():
+            newest = self._current_versions()[-self.compact_after :]
+            if list(map(level, newest)) != [piled_up] * self.compact_after:
+                return
+            rows = self._merged(self._scan([version.path for version in newest]))
+            self._write(rows, self._next_version(f"merge-{piled_up + 1}-from-{newest[0].number}"))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several writes amount to."""
+        return rows
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by or not set(self.bucket_by) <= set(rows.columns):
+            return rows
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.bucket_by), self.buckets))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.partition_by:
+            return rows
+        # Rebalancing gives a partition few files, yet splits one that is too large for a task.
+        dealt = self._with_bucket(rows).hint("rebalance", *self.partition_by)
+        return dealt.sortWithinPartitions(*self.partition_by, *self.bucket_by)
+
+
+class KeyedTable(GrowingTable):
+    """A table with one row per key. An upsert writes only its rows, and readers take the newest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], **layout):
+        super().__init__(spark, path, schema, **layout)
+        self.key = list(key)
+
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or update ``rows``, which must hold each key at most once."""
-        if tag is not None and self.holds(tag):
-            return
-        if len(self._current_folders()) >= self.compact_after:
-            self.replace(self.read())
         self.append(rows, tag)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of ``keys``."""
-        paths = self._current_folders()
-        rows = self._scan(paths)
-        if keys is not None:
-            rows = with_keys(rows, keys)
-        if len(paths) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*self.columns)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

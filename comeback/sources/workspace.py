@@ -34,3 +34,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     # Unless the copy gets columns of its own, Spark can fail to join it back to its source.
     return rows.toDF(*rows.columns).checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table: Spark then knows its size and prunes its columns."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

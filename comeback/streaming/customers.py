@@ -19,20 +19,18 @@ from comeback.operators.features import VALUE_COUNTS, feature_columns, training_
 from comeback.operators.joins import not_yet_stored
 from comeback.operators.preparation import attributable
 from comeback.operators.totals import (
-    combine,
+    combined,
     count_kinds,
+    day_bits,
     monthly_totals,
     sightings,
     with_purchases,
 )
 from comeback.parallel import map_concurrently
 from comeback.plans.prediction import train_and_save
-from comeback.sources.tables import OPENING, KeyedTable, Table
-from comeback.streaming.jobs import FeedJob, StreamJob
+from comeback.sources.tables import OPENING, GrowingTable, KeyedTable
+from comeback.streaming.jobs import FeedJob, StreamJob, read_once
 
-# Across batches even days and months can recur, so they are remembered like items and invoices.
-# Stored values name their count by its position here, so new counts go at the end.
-_COUNTS = (*VALUE_COUNTS, "total_buying_days", "total_distinct_month", "total_distinct_month_c")
 _AMOUNTS = {
     "total_spend": MONEY,
     "total_quantity": "bigint",
@@ -41,7 +39,26 @@ _AMOUNTS = {
     "first_day": "date",
     "last_day": "date",
 }
-_TOTAL_TYPES = {**_AMOUNTS, **dict.fromkeys(_COUNTS, "bigint"), "label": "int"}
+_TOTAL_TYPES = {**_AMOUNTS, **dict.fromkeys(VALUE_COUNTS, "bigint"), "label": "int"}
+
+# A calendar maps a customer's active months to bits: bit n for a purchase on day n, and bit 0 for
+# any cancellation. Days and months that recur in a later batch set the same bits again.
+_CALENDAR = "map<int, bigint>"
+_MERGED_CALENDAR = f"""aggregate(
+    collect_list(calendar), CAST(map() AS {_CALENDAR}),
+    (merged, part) -> map_zip_with(merged, part, (month, a, b) -> ifnull(a, 0) | ifnull(b, 0))
+)"""
+_CALENDAR_COUNTS = {
+    "total_buying_days": "bit_count(shiftright(bits, 1))",
+    "total_distinct_month": "int(bits > 1)",
+    "total_distinct_month_c": "bits % 2",
+}
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    """One row per customer from partial totals and calendars."""
+    merged = {name: combined(name) for name in _TOTAL_TYPES} | {"calendar": _MERGED_CALENDAR}
+    return totals.groupBy("customer_id").agg(*[F.expr(merged[name]).alias(name) for name in merged])
 
 
 class _CustomerJob(StreamJob):
@@ -53,7 +70,8 @@ class _CustomerJob(StreamJob):
         self.month = None if month is None else parse_month(month)
         super().__init__(spark, folder if month is None else f"{folder}/{month}")
         schema = f"customer_id bigint, {self.row_schema}"
-        self.table = KeyedTable(spark, f"{self.folder}/table", schema, ["customer_id"])
+        key = ["customer_id"]
+        self.table = KeyedTable(spark, f"{self.folder}/table", schema, key, bucket_by=key)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.table.is_unwritten():
@@ -88,35 +106,37 @@ class LiveLabels(_CustomerJob):
         return in_month.select("customer_id", "invoice_date")
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        arrived = batch.groupBy("customer_id").agg(F.min("invoice_date").alias("arrived"))
-        earlier = (
-            self.table.read(batch.select("customer_id"))
-            .join(arrived, "customer_id")
-            .where(F.col("first_line_at").isNull() | (F.col("arrived") < F.col("first_line_at")))
-            .withColumns({"label": F.lit(1), "first_line_at": F.col("arrived")})
-        )
-        self.table.upsert(earlier, tag)
+        firsts = batch.groupBy("customer_id").agg(F.min("invoice_date").alias("arrived"))
+        with read_once(firsts) as arrived:
+            earlier = (
+                self.table.read(arrived.select("customer_id"))
+                .join(arrived, "customer_id")
+                .where("first_line_at IS NULL OR arrived < first_line_at")
+                .withColumns({"label": F.lit(1), "first_line_at": F.col("arrived")})
+            )
+            self.table.upsert(earlier, tag)
 
 
 class LiveFeatures(_CustomerJob, FeedJob):
     """Keeps every customer's twelve features current.
 
-    ``table`` holds totals that a batch's totals are added to. ``seen`` holds each item, invoice,
-    day and month that a customer's distinct counts include, so that only new ones are added. With
-    a snapshot ``month``, history ends before that month, and lines in it set ``label``.
+    ``table`` holds totals and a calendar that a batch's are added to. ``seen`` holds each item and
+    invoice that a customer's distinct counts include, so that only new ones are added. Its buckets
+    go by all three columns, which spreads a wholesaler's. With a snapshot ``month``, history ends
+    before that month, and lines in it set ``label``.
     """
 
-    row_schema = ", ".join(f"{name} {kind}" for name, kind in _TOTAL_TYPES.items())
+    row_schema = ", ".join(map(" ".join, [*_TOTAL_TYPES.items(), ("calendar", _CALENDAR)]))
 
     def __init__(self, spark: SparkSession, folder: str, month: str | None = None):
         super().__init__(spark, folder, month)
-        seen_schema = "customer_id bigint, kind int, value string"
-        self.seen = Table(spark, f"{self.folder}/seen", seen_schema)
+        schema, key = "customer_id bigint, kind int, value string", ["customer_id", "kind", "value"]
+        self.seen = GrowingTable(spark, f"{self.folder}/seen", schema, bucket_by=key)
 
     def open_with(self, lines: DataFrame) -> None:
         """Write the starting features from the ledger, unless that has been done."""
         self.seen.open_with(self._values(lines).distinct())
-        self.table.open_with(combine(self._additions(lines, OPENING), "customer_id"))
+        self.table.open_with(_added_up(self._additions(lines, OPENING)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return attributable(stream).where(dated_within(None, self.month)).drop("description")
@@ -124,10 +144,9 @@ class LiveFeatures(_CustomerJob, FeedJob):
     def fold(self, messages: DataFrame, tag: str) -> None:
         # Each write depends only on the writes before it, so a replay can resume between them.
         values = self._values(messages)
-        self.seen.append(not_yet_stored(values, self.seen.read(), values.columns), tag)
+        self.seen.append(not_yet_stored(values, self.seen.read(values), values.columns), tag)
         stored = self.table.read(messages.select("customer_id"))
-        added = self._additions(messages, tag)
-        self.table.upsert(combine(stored.unionByName(added), "customer_id"), tag)
+        self.table.upsert(_added_up(stored.unionByName(self._additions(messages, tag))), tag)
 
     def result(self) -> DataFrame:
         return self._features(self.table.read())
@@ -137,22 +156,29 @@ class LiveFeatures(_CustomerJob, FeedJob):
         return self._features(self.table.read_write(tag))
 
     def _features(self, totals: DataFrame) -> DataFrame:
-        rows = with_purchases(totals).select("customer_id", *feature_columns(), "label")
+        counts = {
+            name: F.expr(f"aggregate(map_values(calendar), 0L, (total, bits) -> total + {count})")
+            for name, count in _CALENDAR_COUNTS.items()
+        }
+        totals = with_purchases(totals).withColumns(counts)
+        rows = totals.select("customer_id", *feature_columns(), "label")
         return rows.drop("label") if self.month is None else rows
 
     def _values(self, lines: DataFrame) -> DataFrame:
         history = lines.where(dated_within(None, None if self.month is None else self.month - 1))
-        return sightings(history, _COUNTS).drop("month")
+        return sightings(history, VALUE_COUNTS).drop("month")
 
     def _additions(self, lines: DataFrame, tag: str) -> DataFrame:
-        """What ``lines`` add to the totals, once their new values are stored under ``label``."""
+        """What ``lines`` add to the totals, once their new values are stored under ``tag``."""
         in_month = F.col("month").eqNullSafe(self.month)
-        amounts = monthly_totals(lines.where(dated_within(None, self.month))).select(
+        relevant = lines.where(dated_within(None, self.month))
+        amounts = monthly_totals(relevant, day_bits().alias("days")).select(
             "customer_id",
             *[F.when(~in_month, F.col(name)).alias(name) for name in _AMOUNTS],
             in_month.cast("int").alias("label"),
+            F.when(~in_month, F.expr("map(month, ifnull(days, 1))")).alias("calendar"),
         )
-        counts = count_kinds(self.seen.read_write(tag), _COUNTS, "customer_id")
+        counts = count_kinds(self.seen.read_write(tag), VALUE_COUNTS, "customer_id")
         return counts.unionByName(amounts, allowMissingColumns=True)
 
 

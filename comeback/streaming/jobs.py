@@ -1,6 +1,8 @@
 """What all streaming jobs share: a folder, restarts, and counting everything exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from comeback.operators.joins import not_yet_stored
 from comeback.sources.literals import small_frame
 from comeback.sources.schemas import MESSAGE_SCHEMA
-from comeback.sources.tables import Table
+from comeback.sources.tables import GrowingTable
+
+
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that several steps use at hand until they are done."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 class StreamJob(ABC):
@@ -59,7 +70,7 @@ class FeedJob(StreamJob):
     The feed sets no limit on lateness, so a watermark would lose messages, and Spark's state store
     without one would grow for ever on the executors. Instead the messages taken are appended to the
     table ``received``. A redelivery repeats ``posted_at``, so a batch is compared only with the
-    messages of its own posting days, and Parquet's statistics skip the rest.
+    partitions of its own posting days.
 
     ``transform`` must keep ``message_id`` and ``posted_at``.
     """
@@ -67,14 +78,15 @@ class FeedJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         kept = self.transform(small_frame(spark, [], MESSAGE_SCHEMA)).schema.toNullable().toDDL()
-        self.received = Table(spark, f"{self.folder}/received", f"{kept}, posted_day date")
+        schema = f"{kept}, posted_day date"
+        self.received = GrowingTable(spark, f"{self.folder}/received", schema, ["posted_day"])
 
     def fold(self, messages: DataFrame, tag: str) -> None:
         """Update the job's other tables, if any, with messages that it has not had before."""
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        delivered = batch.withColumn("posted_day", F.to_date("posted_at"))
-        if days := [day for (day,) in delivered.select("posted_day").distinct().collect()]:
-            same_days = self.received.read().where(F.col("posted_day").isin(days))
-            self.received.append(not_yet_stored(delivered, same_days, ["message_id"]), tag)
-            self.fold(self.received.read_write(tag), tag)
+        with read_once(batch.withColumn("posted_day", F.to_date("posted_at"))) as delivered:
+            known = self.received.read(delivered.select("message_id", "posted_day"))
+            self.received.append(not_yet_stored(delivered, known, ["message_id"]), tag)
+        with read_once(self.received.read_write(tag)) as messages:
+            self.fold(messages, tag)

@@ -13,7 +13,7 @@ from comeback.operators.reports import daily_spend
 from comeback.operators.totals import combine
 from comeback.plans.ingest import GOOD, RecordTable, sort_records
 from comeback.sources.delimited import Dialect
-from comeback.sources.tables import KeyedTable, Table
+from comeback.sources.tables import GrowingTable, KeyedTable
 from comeback.streaming.jobs import FeedJob, StreamJob
 
 
@@ -24,7 +24,7 @@ class FileLoader(StreamJob):
         super().__init__(spark, folder)
         self.dialect = dialect
         self.records = RecordTable(spark, f"{self.folder}/records")
-        self._reports = Table(
+        self._reports = GrowingTable(
             spark,
             f"{self.folder}/reports",
             "file_name string, good_records bigint, bad_records bigint, "
@@ -67,10 +67,12 @@ class _RunningTotals(FeedJob):
     schema: str
     key: Sequence[str]
     inputs: Sequence[str]
+    bucket_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{self.folder}/table", self.schema, self.key)
+        path = f"{self.folder}/table"
+        self.table = KeyedTable(spark, path, self.schema, self.key, bucket_by=self.bucket_by)
 
     @abstractmethod
     def totals(self, messages: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ class CustomerMonthDays(_RunningTotals):
         "customer_id bigint, invoice_month string, first_purchase_date date, "
         "last_purchase_date date, line_count bigint"
     )
-    key = ("customer_id", "invoice_month")
+    key = bucket_by = ("customer_id", "invoice_month")
     inputs = ("customer_id", "invoice_date")
 
     def totals(self, messages: DataFrame) -> DataFrame:
@@ -103,7 +105,10 @@ class CustomerMonthDays(_RunningTotals):
 
 
 class DailySpend(_RunningTotals):
-    """Keeps daily purchase and cancellation totals current, and how much of them came late."""
+    """Keeps daily purchase and cancellation totals current, and how much of them came late.
+
+    The calendar bounds this table, so it needs no buckets.
+    """
 
     schema = (
         f"invoice_day date, cancel_flag string, line_count bigint, spend {MONEY}, "

@@ -21,10 +21,10 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Hundreds of jobs run in this session, and nothing looks at their history.
+        # Hundreds of jobs run in this session, and only the latest are ever looked at.
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.ui.retainedJobs": "20",
-        "spark.ui.retainedStages": "20",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "300",
         # Clocks there jump at midnight, which exposes any wall-clock time that meets the zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

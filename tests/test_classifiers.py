@@ -1,18 +1,23 @@
 """The classifiers and the exact rule tree on small, awkward training sets."""
 
+import math
 from fractions import Fraction
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from comeback.functions.months import month_span
 from comeback.models import experiments, holdout
 from comeback.models.classifiers import BoostedTrees, Classifier, RandomForest
+from comeback.models.inspection import score_reasons
 from comeback.models.rule_tree import grow_rule_tree
 from comeback.operators.features import FEATURES
+from comeback.operators.splits import with_folds
+from comeback.plans.prediction import RunSettings
 from comeback.queries.models import repurchase_rule_tree
 from comeback.sources.literals import small_frame
-from tests.support import assert_same_rows, snapshot_rows
+from tests.support import assert_same_rows, grouped, snapshot_rows
 
 NAMES = ("visits", "returns", "constant")
 SCHEMA = "visits int, returns int, constant int, label int"
@@ -37,12 +42,13 @@ def test_the_probability_is_that_of_buying_when_buyers_are_the_majority(rows, le
 @each_learner
 def test_nothing_is_learned_from_test_rows_even_if_one_label_remains(rows, learner):
     split = rows.withColumn("split", F.when(F.col("label") == 1, "test").otherwise("train"))
-    scored = holdout.train_and_rank(learner, split).collect()
+    scored = holdout.train_and_rank(learner, split).scores.collect()
     assert {(row.prediction, row.test_auc) for row in scored} == {(0, None)}
 
 
 def test_without_test_rows_there_is_no_error_rate(rows):
-    row = holdout.train_and_classify(FOREST, rows.withColumn("split", F.lit("train"))).first()
+    only_training = rows.withColumn("split", F.lit("train"))
+    row = holdout.train_and_classify(FOREST, only_training).scores.first()
     assert (row.test_accuracy, row.test_error) == (None, None)
 
 
@@ -71,6 +77,76 @@ def test_the_last_stage_is_the_whole_boosted_model(rows):
     assert_same_rows(last.drop("round_no"), boosted.score(rows))
 
 
+def recording_learner():
+    """A small forest, and a list of the rows that each of its trainings is given."""
+    trainings = []
+
+    class Recording(RandomForest):
+        def prepare(self, rows):
+            trainings.append(rows.collect())
+            return super().prepare(rows)
+
+    return Recording(NAMES, trees=1), trainings
+
+
+def snapshots(spark):
+    months = month_span("2011-01", "2011-06")
+    values = [(month, customer, 1, 0, 7, 0) for month in months for customer in range(30)]
+    return small_frame(spark, values, f"snapshot_month string, customer_id bigint, {SCHEMA}")
+
+
+def test_a_backtest_trains_only_on_the_months_before_the_one_it_scores(spark):
+    learner, trainings = recording_learner()
+    rows = snapshots(spark).withColumn("label", F.expr("int(snapshot_month = '2011-04')"))
+    scored = experiments.walk_forward(rows, ["2011-04", "2011-05"], 2, learner)
+    months = sorted(sorted(grouped(training, "snapshot_month")) for training in trainings)
+    assert months == [["2011-02", "2011-03"], ["2011-03", "2011-04"]]
+    knows_of_buyers = scored.select("snapshot_month", F.col("probability") > 0).distinct()
+    assert_same_rows(knows_of_buyers, [("2011-04", False), ("2011-05", True)])
+
+
+def test_tuning_prepares_each_fold_once_and_never_trains_on_the_fold_it_scores(spark):
+    learner, trainings = recording_learner()
+    rows = with_folds(snapshots(spark), 3).withColumn("label", F.expr("int(fold = 1)")).drop("fold")
+    scored = experiments.tune_depth(rows, [1, 2], 3, learner, concurrency=2).collect()
+    assert sorted(sorted(grouped(each, "fold")) for each in trainings) == [[1, 2], [1, 3], [2, 3]]
+    assert all((row.probability == 0) == (row.fold == 1) for row in scored)
+
+
+def test_reasons_add_up_to_the_score_and_go_to_the_features_that_matter(rows):
+    both_matter = rows.withColumn("label", F.expr("int(visits > 4 AND returns = 0)"))
+    customers = both_matter.selectExpr("*", "3 * visits + returns AS customer_id").distinct()
+    reasons = score_reasons(BOOSTED.fit(both_matter), customers.drop("label")).collect()
+    assert len(reasons) == 60 * len(NAMES)
+    for own in grouped(reasons, "customer_id").values():
+        own.sort(key=lambda reason: reason.reason_rank)
+        log_odds = own[0].base_log_odds + sum(reason.contribution for reason in own)
+        assert own[0].probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
+        assert abs(own[0].contribution) >= abs(own[1].contribution) >= abs(own[2].contribution)
+    by_feature = grouped(reasons, "feature")
+    assert sum(reason.contribution for reason in reasons) == pytest.approx(0, abs=1e-9)
+    assert all(reason.contribution == 0 for reason in by_feature["constant"])
+    assert all((each.contribution > 0) == (each.value == 0) for each in by_feature["returns"])
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"features": []},
+        {"features": ["shoe_size"]},
+        {"features": ["total_spend"] * 2},
+        {"test_share": 1},
+        {"boosted_trees": 0},
+        {"forest_trees": -1},
+        {"max_depth": 31},
+    ],
+    ids=str,
+)
+def test_impossible_run_settings_are_rejected(settings):
+    with pytest.raises(ValueError):
+        RunSettings(**settings)
+
+
 def test_elimination_keeps_the_features_that_matter(rows):
     both_matter = rows.withColumn("label", F.expr("int(visits > 4 AND returns = 0)"))
     steps = experiments.eliminate_features(both_matter, both_matter, learner=BOOSTED).collect()

@@ -4,6 +4,7 @@ import pytest
 
 from comeback import cli
 from comeback.models.classifiers import Classifier
+from comeback.plans.ingest import RecordTable
 from comeback.plans.prediction import ranking_table, scores_table
 from comeback.plans.training_tables import snapshot_table
 from comeback.queries import sql_parts as sql
@@ -12,7 +13,7 @@ from comeback.queries.streams import FEED_DAILY_SPEND_SQL, OPEN_MONTH, OPEN_MONT
 from comeback.sources.files import table_path
 from comeback.streaming.customers import LiveLabels
 from comeback.streaming.lines import DailySpend
-from tests.support import assert_same_rows, run_sql, snapshot_rows
+from tests.support import HEADER, assert_same_rows, run_sql, snapshot_rows
 
 
 @pytest.fixture
@@ -47,6 +48,33 @@ def test_from_csv_files_to_a_stored_snapshot(spark, run, tmp_path):
     assert stored.select("customer_id", "total_spend", "label").collect() == [(7, 3.0, 1)]
 
 
+def test_csv_records_stay_under_the_jobs_folder_and_the_log_says_so(spark, run, tmp_path, caplog):
+    # A sale and a damaged record made up for the test.
+    records = [f"Till,{HEADER}", "4,1,A,mug,2,2011-01-05 08:00:00,1.50,7,France", "cut short"]
+    (tmp_path / "shop.csv").write_text("\n".join(records))
+    run("snapshots {out}/shop.csv {out}/training --by-name --months 2011-02")
+    assert f"quarantined 1 records in {tmp_path}/training/records" in caplog.text
+    assert RecordTable(spark, f"{tmp_path}/training/records").quarantine().count() == 1
+    assert snapshot_table(spark, f"{tmp_path}/training").read().count() == 1
+    run("prepare {out}/training/records {out}/prepared --format records --by-name")
+    prepared = spark.read.parquet(f"{tmp_path}/prepared/lines")
+    assert prepared.select("Till", "spend").collect() == [("4", 3.0)]
+
+
+def test_models_take_their_settings_from_the_command_line(spark, run, tmp_path):
+    run(
+        "predict {ledger} {out} --format parquet --months 2011-05 --month 2011-08 --test-share 0.1"
+        " --features total_spend,total_quantity --boosted-trees 2 --forest-trees 3 --max-depth 1"
+    )
+    for name, trees in (("gbt", 2), ("forest", 3)):
+        saved = Classifier.load(spark, f"{tmp_path}/{name}")
+        assert saved.features == ("total_spend", "total_quantity")
+        assert [tree.depth <= 1 for tree in saved.ensemble.trees] == [True] * trees
+    run("explain {ledger} {out}/gbt {out} --format parquet --month 2011-09")
+    explained = spark.read.parquet(f"{tmp_path}/reasons").select("feature").distinct()
+    assert_same_rows(explained, [("total_spend",), ("total_quantity",)])
+
+
 def test_from_a_merged_ledger_to_a_ranking(spark, run, odd_dir, tmp_path, caplog):
     run("merge-feed {ledger} {feed} {out}/ledger --format parquet")
     run("predict {out}/ledger {out}/run --format ledger --months 2011-05,2011-06 --month 2011-08")

@@ -6,12 +6,20 @@ from decimal import Decimal
 
 import pytest
 
-from comeback.plans.ingest import ingest_files, load_lines
+from comeback.operators.preparation import prepare_lines
+from comeback.plans.ingest import audit_archive, ingest_files, load_lines, load_mixed_layouts
 from comeback.queries.inputs import ledger
-from comeback.sources.delimited import Dialect, parse_records, read_text_lines, restore_files
+from comeback.sources.delimited import (
+    Dialect,
+    parse_records,
+    read_text_lines,
+    restore_files,
+    stream_text_lines,
+)
 from comeback.sources.files import read_lines, read_table, write_lines
 from comeback.sources.literals import small_frame
-from comeback.sources.schemas import EXPORT_COLUMNS, LINE_COLUMNS
+from comeback.sources.schemas import ARCHIVE_SCHEMA, EXPORT_COLUMNS, LINE_COLUMNS
+from comeback.streaming.lines import FileLoader
 from tests.support import HEADER, assert_same_rows, line, lines_frame
 
 FIELDS = dict(zip(LINE_COLUMNS, ["1", "A", "mug", "1", "2011-01-05 08:00:00", "1", "7", "France"]))
@@ -92,7 +100,7 @@ def test_loading_a_folder_twice_doubles_nothing(spark, tmp_path, caplog):
     loaded = ingest_files(spark, str(files), table)
     assert_same_rows(loaded.lines(), [("a b+c.csv", *TYPED), ("d.csv.gz", *TYPED)])
     assert_same_rows(loaded.quarantine(), [("a b+c.csv", "cut short", "fields")])
-    assert "{'fields': 1}" in caplog.text
+    assert f"{table}: {{'fields': 1}}" in caplog.text
     assert_same_rows(load_lines(spark, table, "records"), [TYPED, TYPED])
 
 
@@ -131,3 +139,55 @@ def test_columns_under_other_names_are_mapped_and_never_read_as_null(spark, tmp_
     assert_same_rows(read_lines(spark, path, columns=EXPORT_COLUMNS), [TYPED])
     with pytest.raises(ValueError, match="lacks the columns"):
         read_lines(spark, path)
+
+
+def test_any_file_name_and_any_byte_order_mark_survive_restoring(spark, tmp_path):
+    names = ["Счета магазина за сентябрь месяц.csv", "x" * 300, "", "../a=%41"]
+    marked, marked_header = record(invoice="\ufeffC1"), f"\ufeff{HEADER}"
+    texts = [marked, marked_header, marked, "\ufeff"]
+    rows = [(name, at + 1, texts[(at + n) % 4]) for n, name in enumerate(names) for at in range(4)]
+    archive, files = small_frame(spark, rows, ARCHIVE_SCHEMA), f"{tmp_path}/files"
+    restore_files(archive, files)
+    loaded = ingest_files(spark, files, f"{tmp_path}/records")
+    assert_same_rows(loaded.lines(), [(name, "\ufeffC1", *TYPED[1:]) for name in names * 2])
+    audited = audit_archive(archive, f"{tmp_path}/audit")
+    assert_same_rows(loaded.quarantine(), audited.drop("line_no"))
+    report = FileLoader(spark, f"{tmp_path}/job").catch_up(stream_text_lines(spark, files))
+    assert_same_rows(report, [(name, 2, 2, 0, 2) for name in names])
+
+
+def test_by_name_columns_may_come_in_any_order_and_others_are_carried_along(spark, tmp_path):
+    files, typed = tmp_path / "files", str(tmp_path / "typed")
+    files.mkdir()
+    header, backwards = (",".join(row.split(",")[::-1]) for row in (HEADER, record(invoice="C77")))
+    wide = [f'"Till.`No`",{header}', f'"4, ""left""",{backwards}', backwards]
+    (files / "wide one.csv").write_text("\n".join([f"\ufeff{wide[0]}", *wide]))
+    (files / "plain.csv").write_text(f"{HEADER}\n{record()}\n")
+    lines_frame(spark, TYPED).toDF(*EXPORT_COLUMNS).selectExpr("3 AS Shelf", "*").write.orc(typed)
+    loaded = load_mixed_layouts(spark, {str(files): "csv", typed: "orc"}, f"{tmp_path}/records")
+    assert loaded.columns == [*LINE_COLUMNS, "Till.`No`", "Shelf"]
+    cancelled = ("C77", *TYPED[1:], '4, "left"', None)
+    assert_same_rows(loaded, [cancelled, (*TYPED, None, None), (*TYPED, None, 3)])
+    prepared = prepare_lines(loaded).where("cancel_flag = 'C'")
+    assert [row["Till.`No`"] for row in prepared.collect()] == ['4, "left"']
+
+
+@pytest.mark.parametrize(
+    ("header", "fault"),
+    [(HEADER.replace("Price", "Cost"), "lacks.*'Price'"), (f"{HEADER},Price", "names.*twice")],
+    ids=["missing", "twice"],
+)
+def test_by_name_a_faulty_header_is_named(spark, tmp_path, header, fault):
+    (tmp_path / "good.csv").write_text(f"{HEADER}\n{record()}")
+    (tmp_path / "bad.csv").write_text(f"{header}\n{record()}")
+    with pytest.raises(ValueError, match=f"bad.csv {fault}"):
+        load_lines(spark, str(tmp_path), "csv", dialect=Dialect(by_name=True))
+
+
+def test_by_name_one_typed_file_among_others_may_not_lack_a_column(spark, tmp_path):
+    path, lines = str(tmp_path / "two files"), lines_frame(spark, line(None, "2011-01-05"))
+    lines.write.parquet(path)
+    assert_same_rows(load_lines(spark, path, "parquet", dialect=Dialect(by_name=True)), lines)
+    lines.drop("price").write.parquet(path, mode="append")
+    with pytest.raises(ValueError, match="lacks.*'price'"):
+        load_lines(spark, path, "parquet", dialect=Dialect(by_name=True))

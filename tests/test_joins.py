@@ -16,17 +16,40 @@ def lines(spark):
     return spark.range(0, 6000, numPartitions=8).selectExpr(customer, "id")
 
 
-@pytest.mark.parametrize("broadcast_keys", [10, joins.BROADCAST_KEYS])
-def test_a_set_of_customers_divides_the_lines_without_gathering_any(spark, lines, broadcast_keys):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def join_method(request, spark, as_if_large):
+    """Either a small other side, or a large one beside which these few lines count as skewed."""
+    settings = {
+        "broadcast": {"spark.sql.autoBroadcastJoinThreshold": "10m"},
+        "shuffled": {
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        },
+    }[request.param]
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield request.param
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_a_set_of_customers_divides_the_lines_without_gathering_any(spark, lines, join_method):
     evens = range(0, 600, 2)
     wanted = small_frame(spark, [[each] for each in (*evens, *evens, None)], "customer_id bigint")
-    inside = joins.lines_of(lines, wanted, broadcast_keys)
-    outside = joins.lines_not_of(lines, wanted, broadcast_keys)
+    inside = joins.lines_of(lines, wanted.distinct())
+    outside = joins.lines_not_of(lines, wanted)
     rows = lines.collect()
     assert_same_rows(inside, [row for row in rows if row.customer_id in evens])
     assert_same_rows(outside, [row for row in rows if row.customer_id not in evens])
-    assert largest_task_share(inside) < 0.2
-    assert largest_task_share(outside) < 0.2
+    for plan in map(physical_plan, (inside, outside)):
+        assert ("Broadcast" if join_method == "broadcast" else "skew=true") in plan
+    # Spark measures skew in bytes, so whole rows are counted rather than the key alone.
+    for side in (inside, outside):
+        sizes = side.rdd.glom().map(len).collect()
+        assert max(sizes) / sum(sizes) < 0.2
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10, joins.BROADCAST_BYTES])
@@ -41,11 +64,11 @@ def test_a_list_is_joined_without_gathering_a_month(spark, broadcast_bytes):
     assert largest_task_share(joined) < 0.6
 
 
-@pytest.mark.parametrize("filter_words", [1, 50, joins.FILTER_WORDS])
-def test_stored_keys_are_found_exactly_however_full_the_filter_is(spark, filter_words):
-    stored = spark.range(-500, 500)
+@pytest.mark.parametrize("broadcast_keys", [10, joins.BROADCAST_KEYS])
+def test_stored_keys_are_found_however_many_arrive(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
     arriving = small_frame(spark, [[each] for each in [*range(300, 600)] * 2], "id int")
-    known = joins.with_keys(stored, arriving, filter_words)
-    new = joins.not_yet_stored(arriving, stored, ["id"], filter_words)
+    known = joins.with_keys(spark.range(-500, 500), arriving)
+    assert ("Broadcast" in physical_plan(known)) == (broadcast_keys > 600)
     assert_same_rows(known, spark.range(300, 500))
-    assert_same_rows(new, spark.range(500, 600))
+    assert_same_rows(joins.not_yet_stored(arriving, known, ["id"]), spark.range(500, 600))

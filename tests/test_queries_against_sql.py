@@ -17,6 +17,7 @@ STATEMENTS = {
     lines.monthly_spend_by_flags: lines.SPEND_BY_FLAGS_SQL,
     lines.line_quality_report: lines.LINE_QUALITY_SQL,
     lines.billing_period_totals: lines.PERIOD_TOTALS_SQL,
+    lines.cancellation_matching: lines.MATCHED_CANCELLATIONS_SQL,
     customers.customer_list: customers.CUSTOMERS_SQL,
     customers.month_buyers: customers.BUYERS_SQL,
     customers.month_non_buyers: customers.NON_BUYERS_SQL,

@@ -7,10 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.operators.features import VALUE_COUNTS
+from comeback.operators.ordering import with_ranges, within_ranges
 from comeback.operators.totals import sightings
+from comeback.plans.training_tables import RefreshableTrainingSet
 from comeback.queries import customers, lines, training
+from comeback.queries.inputs import ledger
 from comeback.sources.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder
-from tests.support import assert_same_rows, largest_task_share, physical_plan, run_sql
+from comeback.streaming.customers import LiveFeatures, LiveLabels
+from tests.support import (
+    assert_same_rows,
+    feed_frame,
+    largest_task_share,
+    line,
+    physical_plan,
+    rows_read,
+    run_sql,
+)
 
 LEDGER_SCAN = r"invoice_lines\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)"
 
@@ -37,6 +49,41 @@ def test_the_ledger_is_scanned_at_most_twice_by_date_and_without_its_text(spark,
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize("query", [customers.buyer_history, customers.non_buyer_history])
+def test_a_history_reads_the_ledger_twice_at_any_size(spark, sample_dir, as_if_large, query):
+    size = ledger(spark, sample_dir).count()
+    assert size <= rows_read(spark, lambda: query(spark, sample_dir).count()) < 2.1 * size
+
+
+def test_a_refresh_reads_the_ledger_once(spark, sample_dir, tmp_path):
+    all_lines = ledger(spark, sample_dir)
+    table = RefreshableTrainingSet(spark, str(tmp_path), ["2011-09"])
+    table.open_with(all_lines)
+    assert rows_read(spark, lambda: table.open_with(all_lines)) == 0
+    feed = feed_frame(spark, (1, line(1, "2011-03-01")))
+    assert rows_read(spark, lambda: table.refresh(all_lines, feed)) < 1.1 * all_lines.count()
+
+
+@pytest.mark.parametrize("job_class", [LiveFeatures, LiveLabels])
+def test_a_batch_of_one_message_reads_little_of_the_state(spark, sample_dir, tmp_path, job_class):
+    job = job_class(spark, str(tmp_path), "2011-12")
+    job.open_with(ledger(spark, sample_dir))
+    tables = [job.table, job.seen] if job_class is LiveFeatures else [job.table]
+    wholesaler = ledger(spark, sample_dir).agg(F.mode("customer_id")).first()[0]
+    day = "2011-11-30" if job_class is LiveFeatures else "2011-12-01"
+    batch = job.transform(feed_frame(spark, (1, line(wholesaler, day))))
+    read = rows_read(spark, lambda: job.store(batch, "batch-0"))
+    assert 0 < read < 0.1 * sum(table.read().count() for table in tables)
+
+
+def test_running_totals_take_one_shuffle_into_even_ranges(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("if(id < 100, 'few', 'many') AS kind", "id * id AS score")
+    ranged = with_ranges(rows, ["score"], ["kind"])
+    summed = within_ranges(ranged, ["score"], ["score"], ["kind"])
+    assert len(re.findall(r"\) Exchange", physical_plan(summed))) == 1
+    assert largest_task_share(summed.where("within_score >= 0")) < 0.2
+
+
 def test_one_customers_items_spread_over_all_tasks(spark, as_if_large):
     wholesale = spark.range(8000).select(
         F.lit(1).alias("customer_id"),

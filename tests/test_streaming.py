@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from comeback.models.classifiers import Classifier
 from comeback.operators.features import TRAINING_SCHEMA
@@ -92,6 +93,28 @@ def test_features_resume_between_two_writes_of_a_batch(spark, odd_dir, inbox, fo
     assert_same_rows(restarted.catch_up(inbox.deliver(1)), expected)
 
 
+def test_features_resume_between_a_compaction_and_the_batch_after_it(spark, odd_dir, inbox, folder):
+    def compacting_job():
+        job = LiveFeatures(spark, folder)
+        job.received.compact_after = job.seen.compact_after = job.table.compact_after = 2
+        return job
+
+    job = compacting_job()
+    job.open_with(ledger(spark, odd_dir))
+    append = job.seen.append
+
+    def stop_in_the_third(rows, tag):
+        append(rows.where(F.raise_error("stopped").isNull()) if tag == "batch-2" else rows, tag)
+
+    job.seen.append = stop_in_the_third
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        job.catch_up(inbox.deliver(2, 0, 1))
+    assert job.seen.superseded_folders() and not job.table.superseded_folders()
+    expected = run_sql(odd_dir, streams.CURRENT_FEATURES_SQL)
+    assert_same_rows(compacting_job().catch_up(inbox.deliver()), expected)
+    assert job.table.superseded_folders()
+
+
 def test_labels_resume(spark, odd_dir, inbox, folder):
     job = LiveLabels(spark, folder, streams.OPEN_MONTH)
     job.open_with(ledger(spark, odd_dir))
