@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.corpus import lookup_table, stored
+from comeback.llm.corpus import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,12 +28,14 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    """Stored, because Spark splits a hub's links over tasks only if the other side is a table."""
+    lowest = links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    return stored(lowest, "lowest-neighbours")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's own lowest neighbour."""
-    lowest = lookup_table(_lowest_neighbours(links, "low"), "lowest-neighbours")
+    lowest = _lowest_neighbours(links, "low")
     return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 

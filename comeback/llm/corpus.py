@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.sources.workspace import new_folder
+from comeback.sources import workspace
 
 BROADCAST_ROWS = 1_000_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,22 +53,18 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from that table.
 
-    The table outlives any executor. Nothing reads the shuffles behind it again, so Spark is told
-    to release them, and a job needs the disk of its largest step instead of all steps together.
+    The table outlives any executor, and in a join with it Spark can split a hot key, which it can't
+    when one side comes straight from an aggregate. Nothing reads the shuffles behind the table
+    again, so Spark is told to release them: a job needs the disk of its largest step, not of all.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    with _releasing_shuffles(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _releasing_shuffles(rows.sparkSession):
+        return workspace.stored(rows, purpose)
 
 
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store narrow ``rows`` for joining to a larger table.
+    """Store rows of a few integers that pick from a far larger table, such as the texts.
 
-    Up to BROADCAST_ROWS, they are broadcast. Beyond that both sides are shuffled for the join
-    alone, which lets Spark split a hot key over tasks; it can't when one side comes straight from
-    an aggregate.
+    Up to BROADCAST_ROWS they are broadcast, and only beyond that is the larger table shuffled.
     """
     table = stored(rows, purpose)
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

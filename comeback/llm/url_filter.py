@@ -36,9 +36,8 @@ def filter_urls(
     ends = links.select(F.explode(F.array("source", "target")).alias("address"))
     ruled = stored(_best_rules(located.select("address").union(ends), rules), "ruled-addresses")
 
-    judged = located.join(ruled, "address", "left")
-    judged = judged.join(_inherited_blocks(links, ruled), "address", "left")
-    return judged.selectExpr(
+    decided = stored(ruled.join(_inherited_blocks(links, ruled), "address", "full"), "verdicts")
+    return located.join(decided, "address", "left").selectExpr(
         "page_id",
         "host",
         "path",
