@@ -59,7 +59,7 @@ def map_blocks(
     A block holds up to ``block_rows`` rows and ``block_bytes`` bytes, or one longer text, so memory
     does not follow the size of a partition. Texts must not be null.
     """
-    layout = arrow_schema(schema)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,9 +71,12 @@ def map_blocks(
     return rows.mapInArrow(compute_all, schema)
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    """Arrow's form of a Spark schema."""
-    return to_arrow_schema(StructType.fromDDL(schema))
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Sort each partition, so that a retried task forms the same blocks as the lost one.
+
+    This matters where a row's way through a shuffle depends on the other rows of its block.
+    """
+    return rows.sortWithinPartitions("doc_id", "text")
 
 
 def slices(offsets: np.ndarray, limit: int, rows: int = BLOCK_ROWS) -> Iterator[tuple[int, int]]:

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comeback.llm.blocks import TextBlock, lists_of, map_blocks, offsets_of
+from comeback.llm.blocks import TextBlock, in_fixed_order, lists_of, map_blocks, offsets_of
 from comeback.llm.corpus import stored, texts
 
 _LOCAL_BYTES = 16 << 20
@@ -30,7 +30,7 @@ def exact_duplicates(docs: DataFrame, salts: int = 64, digest: Column | None = N
     route = {"digest": digest, "salt": F.pmod(F.xxhash64("doc_id"), F.lit(salts))}
 
     schema = "doc_id long, text string, size long, members array<long>"
-    local = map_blocks(rows, _local_groups, schema, _LOCAL_BYTES).withColumns(route)
+    local = map_blocks(in_fixed_order(rows), _local_groups, schema, _LOCAL_BYTES).withColumns(route)
     routed = local.join(_contested_routes(rows.withColumns(route)), ["digest", "salt"], "left")
     salted = _combine(routed, "digest", "salt", "text")
     salted = stored(salted.withColumn("text", F.expr("if(won AND contested, text, null)")), "salts")

@@ -51,7 +51,8 @@ def fit_quality(
         return block.rows["doc_id"], block.rows["label"], terms
 
     schema = "doc_id long, label double, terms array<float>"
-    described = blocks.map_blocks(sample.agg(F.max("text").alias("text")), describe, schema)
+    sample = sample.agg(F.max("text").alias("text"))
+    described = blocks.map_blocks(sample, describe, schema, block_rows=_BLOCK_PRODUCTS // _TERMS)
     table = described.where(F.array_max("terms") > 0).toArrow().sort_by("doc_id")
     terms = table["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
 

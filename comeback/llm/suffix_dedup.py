@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.llm import blocks, phrases
-from comeback.llm.corpus import lookup_table, stored, unique_texts
+from comeback.llm.corpus import stored, unique_texts
 from comeback.llm.hashing import mix
 
 SHARD_PHRASES = 4096
@@ -72,7 +72,7 @@ def _suspect_phrases(corpus: DataFrame, length: int) -> DataFrame:
         "route long, digest long, doc_id long, start int, windows int,"
         " crowded_anchor long, repeats boolean"
     )
-    parse = blocks.map_blocks(corpus, partial(_occurrences, length), schema)
+    parse = blocks.map_blocks(blocks.in_fixed_order(corpus), partial(_occurrences, length), schema)
     ordered = Window.partitionBy("route").orderBy("digest", "doc_id", "start")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     parse = parse.withColumns(
@@ -118,7 +118,7 @@ def _dictionary(corpus: DataFrame, suspects: DataFrame, length: int) -> DataFram
     """
     entries = suspects.where(F.col("anchor").isNotNull())
     salts = entries.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_PHRASES).alias("salts"))
-    entries = entries.join(lookup_table(salts.where("salts > 1"), "hot-anchors"), "anchor", "left")
+    entries = entries.join(stored(salts.where("salts > 1"), "hot-anchors"), "anchor", "left")
     wanted = corpus.join(_by_document(entries.fillna({"salts": 1})), "doc_id")
     schema = "shard long, doc_id long, start int, phrase binary, suffixes array<int>"
     return blocks.map_blocks(wanted, partial(_entries, length), schema)
