@@ -126,7 +126,9 @@ def parse_records(text_lines: DataFrame, dialect: Dialect = Dialect()) -> DataFr
     if dialect.by_name:
         header, width = F.col("layout.header"), F.size("layout.names")
         places = [F.array_position("layout.names", name).cast("int") - 1 for name in EXPORT_COLUMNS]
-        named = F.map_from_arrays("layout.names", F.transform(fields, _unquoted))
+        # An empty extra stays empty, since null stands for a column that the file lacks.
+        texts = F.transform(fields, lambda field: F.coalesce(_unquoted(field), F.lit("")))
+        named = F.map_from_arrays("layout.names", texts)
         others = F.map_filter(named, lambda name, _: ~name.isin(*EXPORT_COLUMNS))
         extras = [F.when(F.array_size(fields) == width, others).alias("extras")]
     else:
