@@ -9,6 +9,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,10 @@ class Classifier:
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add each row's chance of label 1. The rows need the features but no label."""
-        chance = vector_to_array(F.col(self.ensemble.getProbabilityCol()))[1]
+        if self.ensemble.hasParam("probabilityCol"):
+            chance = vector_to_array(F.col(self.ensemble.getProbabilityCol()))[1]
+        else:
+            chance = F.col(self.ensemble.getPredictionCol())
         return self.pipeline.transform(rows).select(*rows.columns, chance.alias(output))
 
     def importances(self) -> dict[str, float]:
@@ -130,8 +134,9 @@ class Learner(ABC):
     def grow(self, examples: Examples) -> Classifier:
         """Grow the trees on prepared examples."""
         ensemble = self._stages("_vector")[-1].setParams(maxDepth=self.max_depth, seed=self.seed)
-        # MLlib skips the outputs that have no name.
-        ensemble.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
+        if ensemble.hasParam("probabilityCol"):
+            # MLlib skips the outputs that have no name.
+            ensemble.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
         return Classifier(PipelineModel([*examples.encoders, ensemble.fit(examples.rows)]))
 
 
@@ -167,3 +172,18 @@ class RandomForest(Learner):
 
     def _stages(self, vector: str) -> list[Estimator]:
         return [RandomForestClassifier(featuresCol=vector, numTrees=self.trees)]
+
+
+@dataclass(frozen=True)
+class UnprunedForest(Learner):
+    """A random forest that keeps every split, so that even its shallowest trees rank customers.
+
+    MLlib's classifier merges sibling leaves that predict the same class. Buyers are a minority, so
+    a shallow tree can end as one leaf. Regression trees on the 0/1 label choose the same splits, as
+    its variance is half its Gini impurity, and their leaves are the shares of buyers.
+    """
+
+    def _stages(self, vector: str) -> list[Estimator]:
+        forest = RandomForestRegressor(featuresCol=vector, predictionCol="_chance")
+        subsets = "sqrt" if self.trees > 1 else "all"
+        return [forest.setParams(numTrees=self.trees, featureSubsetStrategy=subsets)]

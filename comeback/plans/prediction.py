@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.months import parse_month, parse_months
 from comeback.models import holdout
-from comeback.models.classifiers import BoostedTrees, Classifier, Learner, RandomForest
+from comeback.models.classifiers import BoostedTrees, Classifier, Learner, UnprunedForest
 from comeback.models.inspection import score_reasons
 from comeback.operators.features import FEATURES, training_set
 from comeback.operators.ordering import with_rank
@@ -52,11 +52,11 @@ class RunSettings:
             raise ValueError(f"the test share must lie between 0 and 1, got {self.test_share}")
         self.learners()
 
-    def learners(self) -> tuple[BoostedTrees, RandomForest]:
+    def learners(self) -> tuple[BoostedTrees, UnprunedForest]:
         """The boosted trees and the forest with these settings."""
         return (
             BoostedTrees(self.features, self.boosted_trees, self.max_depth),
-            RandomForest(self.features, self.forest_trees, self.max_depth),
+            UnprunedForest(self.features, self.forest_trees, self.max_depth),
         )
 
 

@@ -57,7 +57,7 @@ def test_auc_at_the_edges(spark, rows, auc):
 
 
 def test_ranks_are_exact_although_no_task_sees_a_whole_group(scored):
-    ranked = with_rank(scored, "rank", [F.desc("score"), "customer_id"], ["month"], size="size")
+    ranked = with_rank(scored, "rank", [-F.col("score"), "customer_id"], ["month"], size="size")
     assert largest_task_share(ranked) < 0.3
     for rows in grouped(ranked.collect(), "month").values():
         rows.sort(key=lambda row: (-row.score, row.customer_id))

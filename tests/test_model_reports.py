@@ -5,7 +5,7 @@ import pytest
 from comeback.queries import models
 
 BOOSTED = {"GBTClassificationModel: 10 trees": 1, "test AUC": 1}
-FOREST = {"RandomForestClassificationModel: 10 trees": 1, "test error": 1, "predicted": 5}
+FOREST = {"RandomForest": 1, "10 trees": 1, "test error": 1, "predicted": 5}
 
 
 @pytest.mark.parametrize(
@@ -13,7 +13,7 @@ FOREST = {"RandomForestClassificationModel: 10 trees": 1, "test error": 1, "pred
     [
         (models.gbt_train_and_test, BOOSTED),
         (models.forest_train_and_test, FOREST),
-        (models.repurchase_prediction_run, BOOSTED | FOREST | {"test_share=0.3": 1}),
+        (models.repurchase_prediction_run, BOOSTED | FOREST | {"10 trees": 2, "share=0.3": 1}),
     ],
     ids=["boosted", "forest", "both"],
 )
