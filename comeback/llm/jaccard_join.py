@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets form a class, and one set stands for them all.
 2. A set is dismissed if so many of its shingles occur nowhere else that no link is possible.
 3. The other sets are put in one global order, rare shingles first. Two similar sets then share a
-   shingle within their prefixes, and every such shingle is assigned to one group.
+   shingle within their prefixes, and the first such shingle assigns the pair to one group.
 4. Spark sends each set to the groups of its prefix and cuts large groups into cells. Each cell is
    joined in a prefix tree, and returns link counts and a spanning forest instead of pairs.
 
@@ -26,11 +26,10 @@ from comeback.llm.hashing import mix, span_hashes, window_hashes
 from comeback.llm.prefix_tree import similar_sets
 from comeback.parallel import shuffle_tasks
 
-BLOCK_SETS = 128
-BLOCK_SHINGLES = 500_000
+BLOCK_SETS = 64
+BLOCK_SHINGLES = 250_000
 
 _HASH_BITS = 58
-_RARE_SETS = 7
 _SCREENING_MARGIN = Fraction(1, 5)
 _SET_KEY = ["size", "digest", "check"]
 
@@ -43,8 +42,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     Jaccard similarity of their sets is at least ``threshold``, ties included. ``component_id`` is
     the smallest id that links lead to, and ``n_links`` counts the directly linked documents.
 
-    A null, empty or blank text has no shingles and no links. Long texts are used whole. A row without an id is left out, and of rows that share an id the greatest text counts. Other columns are ignored, and an empty
-    table gives an empty result.
+    A null, empty or blank text has no shingles and no links. Long texts are used whole. A row
+    without an id is left out, and of rows that share an id the greatest text counts. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -102,40 +102,69 @@ def _linkable_sets(corpus: DataFrame, classes: DataFrame, width: int, ratio: Fra
 
 
 def _in_global_order(sets: DataFrame) -> DataFrame:
-    """Sort each set after writing every shingle's frequency class into the bits above its hash."""
-    counts = _postings(sets).groupBy("shingle").count().where(F.col("count") > _RARE_SETS)
-    ranked = f"shingle + shiftleft(least(floor(log2(count)), 31), {_HASH_BITS}) AS ranked"
-    frequent = lookup_table(counts.selectExpr("shingle", ranked), "frequent-shingles")
-    found = _postings(sets).join(frequent, "shingle").groupBy("set_id")
-    found = found.agg(F.collect_list("shingle").alias("old"), F.collect_list("ranked").alias("new"))
-    ordered = sets.join(found, "set_id", "left").selectExpr(
-        "set_id",
-        "copies",
-        "cast(size(shingles) AS long) AS size",
-        "sort_array(coalesce(concat(array_except(shingles, old), new), shingles)) AS shingles",
+    """Sort each set after writing every shingle's frequency class into the bits above its hash.
+
+    Small counts are classes of their own. A prefix is then made of what only a set's near copies
+    share, ahead of what an unrelated set happens to have as well.
+    """
+    postings = _postings(sets, "copies")
+    counts = postings.groupBy("shingle").count().where("count > 1")
+    counted = postings.join(stored(counts, "shingle-counts"), "shingle", "left").fillna(1, "count")
+    ranked = F.expr(f"shingle + shiftleft(least(count, 8 + floor(log2(count)), 31), {_HASH_BITS})")
+    ordered = counted.select("set_id", "copies", ranked.alias("shingle")).repartition("set_id")
+    ordered = ordered.groupBy("set_id", "copies").agg(
+        F.count("*").alias("size"), F.sort_array(F.collect_list("shingle")).alias("shingles")
     )
     return stored(ordered, "ordered-sets")
 
 
-def _group_members(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """``group``, ``set_id``, ``size`` and the shingles of the set's prefix that are ``owned`` there.
+def _shared_prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each prefix ``place`` where a set could link, its ``meeting``, and the ``first`` id there.
 
-    Any assignment of shingles to groups gives the same links. A group per shingle would copy a set
-    once for each shingle of its prefix, so shingles are grouped by the neighbourhood they occur in.
-    A family of near copies then meets in one group, or a few.
+    A shingle's holders are split into meetings wherever their sizes lie too far apart. The smaller
+    of two similar sets has their first common shingle early in its prefix, so a meeting needs such
+    a holder. Holders are summed by narrow bands of size before any window sees them.
     """
     length = (F.col("size") - _least_overlap(ratio) + 1).cast("int")
-    prefixes = _postings(sets.withColumn("shingles", F.slice("shingles", 1, length)), "size")
-    holders = prefixes.groupBy("shingle")
-    holders = holders.agg(F.count("*").alias("count"), F.min("set_id").alias("first"))
-    shared = prefixes.join(lookup_table(holders.where("count > 1"), "shared-shingles"), "shingle")
-    neighbour = F.min("first").over(Window.partitionBy("set_id")).alias("neighbour")
-    shared = stored(shared.select("shingle", "set_id", "size", neighbour), "shared-prefixes")
+    band = F.floor(8 * F.log2("size")).alias("band")
+    placed = F.posexplode(F.slice("shingles", 1, length)).alias("place", "shingle")
+    prefixes = sets.select("set_id", "size", band, placed)
+    early = F.col("size") - F.col("place") >= _least_overlap(2 * ratio / (1 + ratio))
+    bands = prefixes.groupBy("shingle", "band").agg(
+        F.count("*").alias("count"),
+        F.min("set_id").alias("first"),
+        F.min(_least_overlap(ratio)).alias("needed"),
+        F.max("size").alias("largest"),
+        F.max(early).alias("early"),
+    )
+    by_size = Window.partitionBy("shingle").orderBy("band")
+    bands = bands.withColumn("gap", F.lag("largest").over(by_size) < F.col("needed"))
+    bands = bands.withColumn("gaps", F.count_if("gap").over(by_size))
+    together = Window.partitionBy("shingle", "gaps")
+    meetings = bands.select(
+        "shingle",
+        "band",
+        F.xxhash64("shingle", "gaps").alias("meeting"),
+        F.min("first").over(together).alias("first"),
+        ((F.sum("count").over(together) > 1) & F.max("early").over(together)).alias("useful"),
+    )
+    useful = stored(meetings.where("useful").drop("useful"), "meetings")
+    return prefixes.join(useful, ["shingle", "band"]).drop("shingle", "band")
 
-    group = F.xxhash64(F.min("neighbour"), F.max("neighbour")).alias("group")
-    groups = lookup_table(shared.groupBy("shingle").agg(group), "shingle-groups")
-    members = shared.join(groups, "shingle").groupBy("group", "set_id", "size")
-    return stored(members.agg(F.collect_list("shingle").alias("owned")), "group-members")
+
+def _group_members(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """``group``, ``set_id``, ``size`` and the places in the set's prefix that are ``owned`` there.
+
+    Any assignment of meetings to groups gives the same links. A group per meeting would copy a set
+    once for each shingle of its prefix, so meetings are grouped by the neighbourhood they occur in.
+    A family of near copies then comes together in one group, or a few.
+    """
+    neighbour = F.min("first").over(Window.partitionBy("set_id"))
+    shared = stored(_shared_prefixes(sets, ratio).withColumn("first", neighbour), "shared-prefixes")
+    group = F.xxhash64(F.min("first"), F.max("first")).alias("group")
+    groups = stored(shared.groupBy("meeting").agg(group), "meeting-groups")
+    members = shared.join(groups, "meeting").groupBy("group", "set_id", "size")
+    return stored(members.agg(F.collect_list("place").alias("owned")), "group-members")
 
 
 def _cells(sets: DataFrame, members: DataFrame) -> DataFrame:
@@ -147,7 +176,7 @@ def _cells(sets: DataFrame, members: DataFrame) -> DataFrame:
     for_memory = F.least(F.ceil(F.sum("size") / BLOCK_SHINGLES), F.count("*"))
     for_spread = F.least(F.ceil(F.count("*") / BLOCK_SETS), F.lit(enough))
     counts = members.groupBy("group").agg(F.greatest(for_memory, for_spread).alias("blocks"))
-    dealt = members.join(lookup_table(counts, "group-blocks"), "group")
+    dealt = members.join(stored(counts, "group-blocks"), "group")
     dealt = dealt.join(sets.drop("size"), "set_id").selectExpr(
         "*", "pmod(xxhash64(set_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
     )
@@ -156,13 +185,15 @@ def _cells(sets: DataFrame, members: DataFrame) -> DataFrame:
 
 def _join_cell(cell: pa.Table, ratio: Fraction) -> pa.Table:
     """Each linked set of a cell, the smallest id it is connected to there, and its links."""
-    ids, copies, block = (cell[name].to_numpy() for name in ("set_id", "copies", "block"))
+    ids, copies, sizes, block = map(np.asarray, cell.select(["set_id", "copies", "size", "block"]))
+    places, owned = cell["owned"].combine_chunks(), np.zeros(sizes.sum(), bool)
+    owned[blocks.offsets_of(sizes)[places.value_parent_indices()] + places.flatten()] = True
     pairs = similar_sets(
         elements=cell["shingles"].combine_chunks().flatten().to_numpy(),
-        sizes=cell["size"].to_numpy(),
+        sizes=sizes,
         in_tree=block == cell["low"].to_numpy(),
         probing=block == cell["high"].to_numpy(),
-        owned=cell["owned"].combine_chunks().flatten().to_numpy(),
+        owned=owned,
         threshold=ratio,
     )
     roots, links = ids.copy(), np.zeros_like(ids)

@@ -51,22 +51,21 @@ def similar_sets(
     owned: np.ndarray,
     threshold: Fraction,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each set ``in_tree`` with the ``probing`` sets whose Jaccard similarity reaches ``threshold``.
+    """Each set ``in_tree`` with the ``probing`` sets whose similarity reaches ``threshold``.
 
-    ``elements`` holds the sets one after another, each in ascending order. A pair is reported once,
-    and only if its smallest common element is ``owned``.
+    ``elements`` holds the sets one after another, each in ascending order, and ``owned`` has a flag
+    for each. A pair is reported once, and only if its smallest common element is flagged.
 
     All probes walk the tree together. The overlap counted on the way to a node serves every set
     below it, and a probe leaves a subtree once the elements that remain on either side can no
     longer make up the overlap it needs.
     """
     alphabet, codes, counts = np.unique(elements, return_inverse=True, return_counts=True)
-    is_owned = np.isin(alphabet, owned)
     # An element of just one set can't overlap. Without those, near copies share longer paths.
     shared = counts[codes] > 1
     codes, holders = codes[shared], np.repeat(np.arange(len(sizes)), sizes)[shared]
     offsets = offsets_of(np.bincount(holders, minlength=len(sizes)))
-    places = holders * len(alphabet) + codes
+    places, owned = holders * len(alphabet) + codes, owned[shared]
 
     root = _Node(codes[:0])
     for member in np.flatnonzero(in_tree):
@@ -91,7 +90,8 @@ def similar_sets(
         if not alive.all():
             first_common = np.full(len(sizes), node.run[-1])
             np.minimum.at(first_common, hits, np.repeat(node.run, hit_counts))
-            alive |= is_owned[first_common[probes]]
+            met = probes[~alive]
+            alive[~alive] = owned[places.searchsorted(met * len(alphabet) + first_common[met])]
 
         overlap = overlap + gained
         passed = places.searchsorted(probes * len(alphabet) + node.run[-1], "right")

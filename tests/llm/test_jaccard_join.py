@@ -24,12 +24,13 @@ from tests.llm.support import by_id, documents, edited, jaccard_by_counting, pro
 )
 def test_a_tree_reports_each_similar_pair_that_it_owns_once(sets, foreign, threshold, two_blocks):
     in_tree = np.arange(len(sets)) % 2 == 0 if two_blocks else np.ones(len(sets), bool)
+    elements = np.concatenate([sorted(each) for each in sets])
     found = similar_sets(
-        elements=np.concatenate([sorted(each) for each in sets]),
+        elements=elements,
         sizes=np.array([len(each) for each in sets]),
         in_tree=in_tree,
         probing=~in_tree if two_blocks else in_tree,
-        owned=np.setdiff1d(np.arange(10), list(foreign)),
+        owned=~np.isin(elements, list(foreign)),
         threshold=threshold,
     )
     assert sorted(sorted([one, other]) for one, others in found for other in others) == [
@@ -44,8 +45,8 @@ def test_a_tree_reports_each_similar_pair_that_it_owns_once(sets, foreign, thres
 def corpus(seed: int) -> dict[int, str | None]:
     rng = Random(seed)
     passage, long = prose(rng, 120), prose(rng, 60_000)
-    texts = [None, "", " \n", "", "one", "ONE", "one two", "one\ttwo\n", "É", "é", "a " * 50, "a " * 9]
-    texts += [long, edited(rng, long, 300), long[: len(long) // 2]]
+    texts = [None, "", " \n", "", "one", "ONE", "one two", "one\ttwo\n", "É", "é"]
+    texts += ["a " * 50, "a " * 9, long, edited(rng, long, 300), long[: len(long) // 2]]
     texts += [edited(rng, passage, rng.randint(0, 6)) for _ in range(150)]
     texts += [f"{passage} {prose(rng, rng.randint(1, 60))}" for _ in range(60)]
     texts += [" ".join(rng.choices("ab", k=rng.randint(1, 40))) for _ in range(100)]
@@ -67,7 +68,8 @@ def test_sizes_components_and_links(spark, width, threshold):
 def test_groups_that_are_cut_into_many_cells_lose_no_link(spark, nothing_broadcast, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 2000)
     texts = corpus(7)
-    assert by_id(jaccard_groups(documents(spark, texts), 2, 0.7)) == jaccard_by_counting(texts, 2, 0.7)
+    found = jaccard_groups(documents(spark, texts), 2, 0.7)
+    assert by_id(found) == jaccard_by_counting(texts, 2, 0.7)
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
