@@ -64,10 +64,13 @@ def fit_quality(
     return QualityModel(projection, _latent(terms, projection), table["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, neighbours: int = 15, sharpness: float = 8
+) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1: the mean label of the nearest examples, by cosine.
 
-    Every whole text is compared with every example, and a neighbour weighs as much as its cosine.
+    Every whole text is compared with every example, and a neighbour weighs its cosine to the power
+    of ``sharpness``, so that a few close examples of a rare kind outvote many distant ones.
     Examples that tie with the last neighbour vote too. A null, empty or blank text scores 0, and
     one that resembles no example, or has none to compare with, scores UNDECIDED. Rows are scored
     one for one and without a shuffle, so null and repeated ids pass through. Other columns are
@@ -86,7 +89,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
             last = -min(neighbours, len(examples))
             least = np.partition(cosines, last, axis=1)[:, [last]] - 1e-9
             rows, voters = np.nonzero(cosines > np.maximum(least, 1e-9))
-            weights = cosines[rows, voters]
+            weights = cosines[rows, voters] ** sharpness
             cast = np.bincount(rows, weights, block.size)
             in_favour = np.bincount(rows, weights * labels[voters], block.size)
             np.divide(in_favour, cast, out=scores, where=cast > 0)

@@ -40,7 +40,7 @@ def test_a_score_is_the_vote_of_the_nearest_examples_weighted_by_cosine(spark):
     scores = dict(score_quality(docs, model, neighbours=5).collect())
     for doc_id, cosines in enumerate(model.examples @ model.examples.T):
         nearest = np.argsort(cosines)[-5:]
-        vote = np.average(model.labels[nearest], weights=cosines[nearest])
+        vote = np.average(model.labels[nearest], weights=cosines[nearest] ** 8)
         assert scores[doc_id] == pytest.approx(vote)
 
 
