@@ -67,6 +67,8 @@ def map_blocks(
                 part = batch.slice(start, end - start)
                 columns = compute(TextBlock(part, *bytes_of(part["text"])))
                 yield pa.record_batch(list(columns), schema=layout)
+            # Workers outlive their tasks, and Arrow would keep its peak memory all that time.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute_all, schema)
 

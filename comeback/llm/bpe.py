@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from comeback.llm import blocks
 from comeback.llm.corpus import texts
 
-_INDEXED_BYTES = 8 << 20
+_INDEXED_BYTES = 4 << 20
 _DECODED_TOKENS = 1 << 20
 _NONE = -1
 
