@@ -1,15 +1,16 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
 Items and documents are cut into windows of words, as they stand and as templates, and the windows
-are joined by their hashes. A template match counts only if its slots are filled consistently.
+are joined by their hashes. A template match counts only if its slots are filled consistently. That
+is judged once for each shape: a whole item's template and the pattern in which its values repeat.
 Matching windows that lie close together form a passage, and a long enough passage is a leak.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.llm import blocks, templates
@@ -23,6 +24,7 @@ _WINDOW_SCHEMA = (
     "key long, doc_id long, length int, place int, start long, end long,"
     " width int, slots array<tinyint>, fillers array<long>"
 )
+_ITEM_SCHEMA = f"{_WINDOW_SCHEMA}, shape long"
 
 
 def find_leaks(
@@ -36,9 +38,8 @@ def find_leaks(
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. A leak is a passage in which windows of
     ``window`` words cover ``min_words`` words, or ``min_share`` of an item. It has ``start`` and
-    ``end`` in UTF-8 bytes, the number of matched ``words``, the ``item_ids``, and whether it was
-    ``reparameterised``. A window that several items share is credited to the shortest of them, so
-    that the join stays as small as the matches in the documents.
+    ``end`` in UTF-8 bytes, the number of matched ``words``, the ``item_ids`` of all items with a
+    matching window, and whether it was ``reparameterised``: some word matches only in a template.
 
     An item shorter than a window must match whole, and one under SHORTEST_ITEM words says too
     little to be matched. Null and empty texts match nothing, and long ones are used whole. A
@@ -49,9 +50,12 @@ def find_leaks(
         raise ValueError(f"window must be at least {SHORTEST_ITEM}")
     corpus = unique_texts(docs)
     known = stored(_item_windows(benchmark, window), "benchmark-windows")
-    matches = _consistent(_likely_windows(corpus, known).join(known, ["key", "width"]))
+    # Items that share a window as written, or a whole shape, give the same verdict and join as one.
+    partners = known.groupBy("key", "width", "source", "item_place", "roles")
+    partners = stored(partners.agg(F.min("length").alias("item_length")), "window-partners")
+    matches = _consistent(_likely_windows(corpus, partners).join(partners, ["key", "width"]))
     needed = F.least(F.lit(min_words), F.col("item_length") * min_share)
-    passages = _passages(matches, window).where(F.col("words") >= needed)
+    passages = _credited(_passages(matches, window).where(F.col("words") >= needed), known)
     leak = F.struct("start", "end", "words", "item_ids", "reparameterised")
     leaks = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     judged = corpus.select("doc_id").join(leaks, "doc_id", "left")
@@ -61,16 +65,28 @@ def find_leaks(
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """One item's window for each ``key`` and each pattern of equal fillers that it occurs with."""
+    """Every item's windows. Their ``source`` is a template's shape, or else the window itself."""
     items = texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    cut = partial(_windows, range(SHORTEST_ITEM, window + 1), None)
-    windows = blocks.map_blocks(items, cut, _WINDOW_SCHEMA, blocks.BLOCK_BYTES // window)
+    cut = partial(_shaped_windows, window)
+    windows = blocks.map_blocks(items, cut, _ITEM_SCHEMA, blocks.BLOCK_BYTES // window)
     # A template that is mostly slots would match any list of names or numbers.
     windows = windows.where(f"width = least(length, {window}) AND 2 * size(slots) <= width")
-    pattern = F.expr("transform(fillers, filler -> array_position(fillers, filler))")
-    item = F.min(F.struct("length", "doc_id", "place", "fillers")).alias("item")
-    chosen = windows.groupBy("key", "width", pattern).agg(item).select("key", "width", "item.*")
-    return chosen.toDF("key", "width", "item_length", "item_id", "item_place", "item_fillers")
+    return windows.selectExpr(
+        "key",
+        "width",
+        "length",
+        "doc_id AS item_id",
+        "if(size(slots) > 0, shape, key) AS source",
+        "if(size(slots) > 0, place, NULL) AS item_place",
+        "fillers AS roles",
+    )
+
+
+def _shaped_windows(window: int, block: blocks.TextBlock) -> tuple:
+    """The windows of a block of items, with roles for fillers, and the shapes of their items."""
+    words = templates.read_words(block)
+    spans = _spans(range(SHORTEST_ITEM, window + 1), None, words)
+    return *_windows(block, words, spans, words.roles()), words.shapes()[spans[1]]
 
 
 def _likely_windows(corpus: DataFrame, known: DataFrame) -> DataFrame:
@@ -81,16 +97,18 @@ def _likely_windows(corpus: DataFrame, known: DataFrame) -> DataFrame:
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     shared = corpus.sparkSession.sparkContext.broadcast(table)
     widths = [row.width for row in known.select("width").distinct().collect()] or [SHORTEST_ITEM]
-    return blocks.map_blocks(
-        corpus, lambda block: _windows(widths, shared.value, block), _WINDOW_SCHEMA
-    )
+
+    def cut(block: blocks.TextBlock) -> tuple:
+        words = templates.read_words(block)
+        return _windows(block, words, _spans(widths, shared.value, words), words.values)
+
+    return blocks.map_blocks(corpus, cut, _WINDOW_SCHEMA)
 
 
-def _windows(widths: Iterable[int], table: np.ndarray | None, block: blocks.TextBlock) -> tuple:
-    """A block's windows whose bit is set in ``table``: all as written, and those with slots also as
-    templates. Only the templates list their slots' types and fillers.
+def _spans(widths: Sequence[int], table: np.ndarray | None, words: templates.Words) -> np.ndarray:
+    """Key, first word, width and number of slots of the windows whose bit is set in ``table``: all
+    as written, and those with slots also as templates.
     """
-    words = templates.read_words(block)
     template, in_slot = words.template(), np.flatnonzero(words.slots)
 
     def listed(width: int, as_template: bool) -> np.ndarray:
@@ -102,7 +120,15 @@ def _windows(widths: Iterable[int], table: np.ndarray | None, block: blocks.Text
         counts = (in_slot.searchsorted(at + width) - in_slot.searchsorted(at)) * as_template
         return np.stack([keys[at], at, np.full(len(at), width), counts])[:, counts >= as_template]
 
-    keys, at, sizes, counts = np.hstack([listed(w, form) for w in widths for form in (False, True)])
+    return np.hstack([listed(width, form) for width in widths for form in (False, True)])
+
+
+def _windows(
+    block: blocks.TextBlock, words: templates.Words, spans: np.ndarray, fillers: np.ndarray
+) -> tuple:
+    """The columns of the windows in ``spans``. Only templates list slot types and ``fillers``."""
+    keys, at, sizes, counts = spans
+    in_slot = np.flatnonzero(words.slots)
     filled = in_slot[blocks.ranges(in_slot.searchsorted(at), counts)]
     rows = words.rows[at]
     return (
@@ -114,45 +140,60 @@ def _windows(widths: Iterable[int], table: np.ndarray | None, block: blocks.Text
         words.ends[at + sizes - 1] - block.offsets[rows],
         sizes,
         blocks.lists_of(words.slots[filled], blocks.offsets_of(counts)),
-        blocks.lists_of(words.values[filled].view(np.int64), blocks.offsets_of(counts)),
+        blocks.lists_of(fillers[filled].view(np.int64), blocks.offsets_of(counts)),
     )
 
 
 def _consistent(matches: DataFrame) -> DataFrame:
-    """The literal matches, and the template matches whose alignment with the item is consistent.
+    """The literal matches, and the template matches whose alignment with a shape is consistent.
 
     Across all windows of an alignment, each of the item's values must be replaced by one value, and
     different names must stay different.
     """
-    alignment = ["doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")]
-    changed = (F.col("fillers") != F.col("item_fillers")).alias("changed")
-    match = F.struct("place", "width", "start", "end", "item_length", changed)
-    bindings = F.collect_list(F.arrays_zip("slots", "item_fillers", "fillers"))
+    shape = F.when(F.size("slots") > 0, F.col("source")).alias("shape")
+    alignment = ["doc_id", shape, (F.col("place") - F.col("item_place")).alias("shift")]
+    match = F.struct("place", "width", "start", "end", "item_length", "source")
+    bindings = F.collect_list(F.arrays_zip("slots", "roles", "fillers"))
     aligned = matches.repartition("doc_id").groupBy(alignment)
     aligned = aligned.agg(
         F.collect_list(match).alias("matches"), F.array_distinct(F.flatten(bindings)).alias("bound")
     )
     names = F.filter("bound", lambda binding: binding["slots"] == templates.NAME)["fillers"]
-    single_valued = F.size(F.array_distinct(F.col("bound.item_fillers"))) == F.size("bound")
+    single_valued = F.size(F.array_distinct(F.col("bound.roles"))) == F.size("bound")
     consistent = single_valued & (F.size(F.array_distinct(names)) == F.size(names))
-    aligned = aligned.select("doc_id", "item_id", "matches", consistent.alias("consistent"))
-    windows = aligned.select("doc_id", "item_id", "consistent", F.inline("matches"))
-    return windows.where("consistent OR NOT changed")
+    literal = F.col("shape").isNull()
+    aligned = aligned.where(literal | consistent)
+    return aligned.select("doc_id", literal.alias("literal"), F.inline("matches"))
 
 
 def _passages(matches: DataFrame, gap: int) -> DataFrame:
     """Merge a document's matches that are at most ``gap`` words apart, counting each word once."""
     reading = Window.partitionBy("doc_id").orderBy("place", "width")
     stop = F.col("place") + F.col("width")
-    reached = F.max(stop).over(reading.rowsBetween(Window.unboundedPreceding, -1))
-    matches = matches.withColumn("reached", reached)
+    earlier = reading.rowsBetween(Window.unboundedPreceding, -1)
+    reached = {"reached": stop, "quoted": F.when(F.col("literal"), stop)}
+    matches = matches.withColumns({name: F.max(at).over(earlier) for name, at in reached.items()})
+
+    def beyond(covered: str) -> Column:
+        return F.greatest(stop - F.greatest("place", covered), F.lit(0))
+
+    words = F.sum(beyond("reached"))
+    quoted_words = F.sum(F.when(F.col("literal"), beyond("quoted")).otherwise(0))
     passage = F.count_if(F.col("place") - F.col("reached") > gap).over(reading)
     passages = matches.withColumn("passage", passage).groupBy("doc_id", "passage")
     return passages.agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.sum(F.greatest(stop - F.greatest("place", "reached"), F.lit(0))).alias("words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.max("changed").alias("reparameterised"),
+        words.alias("words"),
+        F.collect_set("source").alias("sources"),
+        (words > quoted_words).alias("reparameterised"),
         F.min("item_length").alias("item_length"),
     )
+
+
+def _credited(passages: DataFrame, known: DataFrame) -> DataFrame:
+    """The passages with the ``item_ids`` that their ``sources`` stand for."""
+    leak = ["doc_id", "start", "end", "words", "reparameterised"]
+    members = stored(known.select("source", "item_id").distinct(), "source-items")
+    credits = passages.select(*leak, F.explode("sources").alias("source")).join(members, "source")
+    return credits.groupBy(leak).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

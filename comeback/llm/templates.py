@@ -45,6 +45,22 @@ class Words(NamedTuple):
         """The hashes with each slot's value replaced by a placeholder for its type."""
         return np.where(self.slots == LITERAL, self.values, mix(np.arange(NAME + 1))[self.slots])
 
+    def roles(self) -> np.ndarray:
+        """For each slot the first place in its text that its value fills, and -1 elsewhere."""
+        at = np.flatnonzero(self.slots)
+        values = self.values[at] + mix(self.rows[at])
+        _, firsts, groups = np.unique(values, return_index=True, return_inverse=True)
+        roles = np.full(len(self.slots), -1, np.int64)
+        roles[at] = self.places[at[firsts[groups]]]
+        return roles
+
+    def shapes(self) -> np.ndarray:
+        """For each word a hash of the template and the roles of its whole text."""
+        hashes = np.zeros(self.rows.max(initial=0) + 1, np.uint64)
+        placed = mix(self.template() + self.places.astype(np.uint64))
+        np.add.at(hashes, self.rows, mix(placed + self.roles().view(np.uint64)))
+        return hashes.view(np.int64)[self.rows]
+
 
 def read_words(block: blocks.TextBlock) -> Words:
     """Cut texts into runs of letters and into numbers. Case, punctuation and spacing don't count.

@@ -79,6 +79,20 @@ def test_a_leak_tells_where_it_is_and_whether_it_was_changed(found):
     assert (leak.words, leak.reparameterised) == (len(ORIGINAL.split()), True)
 
 
+def test_items_with_one_template_do_not_hide_each_other(spark, nothing_broadcast):
+    def asked(walker: str, host: str, first: int, second: int, third: int) -> str:
+        text = QUESTION.format(walker, host, first, second, "miles")
+        return text.replace(f"first {first}", f"first {third}")
+
+    items = [(1, ORIGINAL), (9, asked("Eve", "Dan", 4, 6, 2)), (10, asked("Kim", "Lee", 1, 2, 3))]
+    copy = asked("Ann", "Zoe", 7, 9, 8)
+    texts = [copy, copy.replace("miles", "km"), ORIGINAL, asked("Zoe", "Zoe", 7, 9, 8)]
+    rows = by_id(find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items)))
+    leaks = [[(leak.item_ids, leak.reparameterised) for leak in rows[n].leaks] for n in range(4)]
+    # In miles, the words between the first two numbers are a window of item 1 as well.
+    assert leaks == [[([1, 9, 10], True)], [([9, 10], True)], [([1, 9, 10], False)], []]
+
+
 def test_an_empty_benchmark_finds_nothing(spark, nothing_broadcast):
     found = find_leaks(documents(spark, {1: ORIGINAL}), benchmark(spark, []))
     assert found.collect() == [(1, False, [])]
