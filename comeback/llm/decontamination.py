@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from comeback.llm import blocks, templates
 from comeback.llm.corpus import stored, texts, unique_texts
-from comeback.llm.hashing import window_hashes
+from comeback.llm.hashing import range_hashes, window_hashes
 
 SHORTEST_ITEM = 5
 
@@ -41,6 +41,10 @@ def find_leaks(
     ``end`` in UTF-8 bytes, the number of matched ``words``, the ``item_ids`` of all items with a
     matching window, and whether it was ``reparameterised``: some word matches only in a template.
 
+    A template that is mostly slots would match any list of names or numbers, so it is widened until
+    it has half a window of literal words. An item with fewer than that in all, or a shorter one
+    that is mostly slots, is found only as written.
+
     An item shorter than a window must match whole, and one under SHORTEST_ITEM words says too
     little to be matched. Null and empty texts match nothing, and long ones are used whole. A
     document without an id is left out, and of those that share an id the greatest text counts.
@@ -53,7 +57,8 @@ def find_leaks(
     # Items that share a window as written, or a whole shape, give the same verdict and join as one.
     partners = known.groupBy("key", "width", "source", "item_place", "roles")
     partners = stored(partners.agg(F.min("length").alias("item_length")), "window-partners")
-    matches = _consistent(_likely_windows(corpus, partners).join(partners, ["key", "width"]))
+    likely = _likely_windows(corpus, partners, window)
+    matches = _consistent(likely.join(partners, ["key", "width"]))
     needed = F.least(F.lit(min_words), F.col("item_length") * min_share)
     passages = _credited(_passages(matches, window).where(F.col("words") >= needed), known)
     leak = F.struct("start", "end", "words", "item_ids", "reparameterised")
@@ -69,8 +74,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     cut = partial(_shaped_windows, window)
     windows = blocks.map_blocks(items, cut, _ITEM_SCHEMA, blocks.BLOCK_BYTES // window)
-    # A template that is mostly slots would match any list of names or numbers.
-    windows = windows.where(f"width = least(length, {window}) AND 2 * size(slots) <= width")
+    usual = f"least(length, {window})"
+    windows = windows.where(f"width >= {usual} AND 2 * (width - size(slots)) >= {usual}")
     return windows.selectExpr(
         "key",
         "width",
@@ -86,21 +91,29 @@ def _shaped_windows(window: int, block: blocks.TextBlock) -> tuple:
     """The windows of a block of items, with roles for fillers, and the shapes of their items."""
     words = templates.read_words(block)
     spans = _spans(range(SHORTEST_ITEM, window + 1), None, words)
+    spans = np.hstack([spans, _wide_spans(window, words)])
     return *_windows(block, words, spans, words.roles()), words.shapes()[spans[1]]
 
 
-def _likely_windows(corpus: DataFrame, known: DataFrame) -> DataFrame:
+def _likely_windows(corpus: DataFrame, known: DataFrame, window: int) -> DataFrame:
     """The documents' windows, less those that a bit table of fixed size proves to be unknown."""
     cell = F.shiftright("key", 3).bitwiseAND(_FILTER_BYTES - 1).cast("int").alias("cell")
     cells = known.groupBy(cell).agg(F.expr("bit_or(shiftleft(1, int(key & 7))) AS bits")).toArrow()
     table = np.zeros(_FILTER_BYTES, np.uint8)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     shared = corpus.sparkSession.sparkContext.broadcast(table)
-    widths = [row.width for row in known.select("width").distinct().collect()] or [SHORTEST_ITEM]
+    widths = [row.width for row in known.select("width").distinct().collect()]
+    usual = [width for width in widths if width <= window] or [SHORTEST_ITEM]
+    wider = [width for width in widths if width > window]
 
     def cut(block: blocks.TextBlock) -> tuple:
         words = templates.read_words(block)
-        return _windows(block, words, _spans(widths, shared.value, words), words.values)
+        spans = _spans(usual, shared.value, words)
+        if wider:
+            wide = _wide_spans(window, words)
+            likely = _is_set(shared.value, wide[0]) & np.isin(wide[2], wider)
+            spans = np.hstack([spans, wide[:, likely]])
+        return _windows(block, words, spans, words.values)
 
     return blocks.map_blocks(corpus, cut, _WINDOW_SCHEMA)
 
@@ -115,7 +128,7 @@ def _spans(widths: Sequence[int], table: np.ndarray | None, words: templates.Wor
         keys = window_hashes(template if as_template else words.values, width).view(np.int64)
         wanted = words.places[width - 1 :] >= width - 1
         if table is not None:
-            wanted &= table.take(keys >> 3 & len(table) - 1) >> (keys & 7) & 1 == 1
+            wanted &= _is_set(table, keys)
         at = np.flatnonzero(wanted)
         counts = (in_slot.searchsorted(at + width) - in_slot.searchsorted(at)) * as_template
         return np.stack([keys[at], at, np.full(len(at), width), counts])[:, counts >= as_template]
@@ -123,6 +136,19 @@ def _spans(widths: Sequence[int], table: np.ndarray | None, words: templates.Wor
     return np.hstack([listed(width, form) for width in widths for form in (False, True)])
 
 
+def _wide_spans(window: int, words: templates.Words) -> np.ndarray:
+    """Like ``_spans``, for the templates that need more than ``window`` words to say enough."""
+    starts, ends = words.widened(window)
+    in_slot = np.flatnonzero(words.slots)
+    keys = range_hashes(words.template(), starts, ends).view(np.int64)
+    counts = in_slot.searchsorted(ends) - in_slot.searchsorted(starts)
+    return np.stack([keys, starts, ends - starts, counts])
+
+
+def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return table.take(keys >> 3 & len(table) - 1) >> (keys & 7) & 1 == 1
+
+
 def _windows(
     block: blocks.TextBlock, words: templates.Words, spans: np.ndarray, fillers: np.ndarray
 ) -> tuple:

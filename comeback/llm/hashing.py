@@ -45,3 +45,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         windows *= STEP
         windows += hashes[step : step + count]
     return mix(windows)
+
+
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each ``hashes[start:end]``, at a cost that doesn't depend on the ranges' widths."""
+    powers = np.cumprod(np.full(len(hashes), STEP))
+    inverses = np.cumprod(np.full(len(hashes), pow(int(STEP), -1, 1 << 64), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * inverses))
+    return mix((sums[ends] - sums[starts]) * powers[ends - 1])

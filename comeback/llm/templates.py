@@ -45,6 +45,20 @@ class Words(NamedTuple):
         """The hashes with each slot's value replaced by a placeholder for its type."""
         return np.where(self.slots == LITERAL, self.values, mix(np.arange(NAME + 1))[self.slots])
 
+    def widened(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the windows in which under half of ``width`` words are literal, each
+        stretched forwards and also backwards, within its text, until it has that many.
+        """
+        needed, is_literal = (width + 1) // 2, self.slots == LITERAL
+        literals, before = np.flatnonzero(is_literal), np.append(0, np.cumsum(is_literal))
+        dense = np.flatnonzero(before[width:] - before[:-width] < needed)
+        onward = dense[before[dense] + needed <= len(literals)]
+        back = dense[before[dense + width] >= needed] + width
+        starts = np.append(onward, literals[before[back] - needed])
+        ends = np.append(literals[before[onward] + needed - 1] + 1, back)
+        inside = self.rows[starts] == self.rows[ends - 1]
+        return starts[inside], ends[inside]
+
     def roles(self) -> np.ndarray:
         """For each slot the first place in its text that its value fills, and -1 elsewhere."""
         at = np.flatnonzero(self.slots)

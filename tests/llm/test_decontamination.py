@@ -15,6 +15,8 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Alice", "Bob", 3, 5, "miles")
 SHORT = "Which planet has the most moons?"
 OPENING = "read the following short story with care and then say who"
+RACE = "{} ran {} km in {} minutes. {} ran {} km in {} minutes. Who was faster?"
+SERIES = "{} are sorted and then come {}"
 ITEMS = [
     (1, ORIGINAL),
     (1, ORIGINAL),
@@ -26,6 +28,8 @@ ITEMS = [
     (7, f"{OPENING} lost her hat at sea"),
     (8, "One Two Three Four Five Six Seven Eight Nine Ten"),
     (None, "a question that nobody has given a number yet"),
+    (11, RACE.format("Tom", 5, 20, "Ann", 8, 30)),
+    (12, SERIES.format("1 2 3 4 5 6 7 8 9", "10 11 12 13 14 15 16 17 18")),
 ]
 FILLER = prose(Random(1), 40)
 CASES = {
@@ -46,6 +50,13 @@ CASES = {
     "an item that shares its opening": (ITEMS[7][1], [6, 7]),
     "nothing but slots": ("11 12 13 14 15 16 17 18 19 20", None),
     "nothing but slots, verbatim": (ITEMS[8][1], [8]),
+    "mostly slots": (f"{FILLER} {RACE.format('Max', 7, 25, 'Eva', 9, 40)} {FILLER}", [11]),
+    "mostly slots, one name for two": (RACE.format("Max", 7, 25, "Max", 9, 40), None),
+    "mostly slots, other words": (
+        RACE.format("Max", 7, 25, "Eva", 9, 40).replace("ran", "swam"),
+        None,
+    ),
+    "slots at both ends": (SERIES.format("7 " * 12, "8 " * 12), [12]),
     "an item without an id": (ITEMS[9][1], []),
     "clean": (FILLER, None),
     "empty": ("", None),
@@ -79,6 +90,11 @@ def test_a_leak_tells_where_it_is_and_whether_it_was_changed(found):
     assert (leak.words, leak.reparameterised) == (len(ORIGINAL.split()), True)
 
 
+def test_an_item_that_is_mostly_slots_is_matched_whole(found):
+    for name, words in {"mostly slots": 17, "slots at both ends": 23}.items():
+        assert [(leak.words, leak.reparameterised) for leak in found[name].leaks] == [(words, True)]
+
+
 def test_items_with_one_template_do_not_hide_each_other(spark, nothing_broadcast):
     def asked(walker: str, host: str, first: int, second: int, third: int) -> str:
         text = QUESTION.format(walker, host, first, second, "miles")
