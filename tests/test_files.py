@@ -118,6 +118,15 @@ def test_typed_formats_give_back_every_line_exactly(spark, odd_dir, tmp_path, fi
     assert_same_rows(load_lines(spark, path, file_format), lines)
 
 
+def test_json_is_compressed_unless_plain_text_is_asked_for(spark, tmp_path):
+    lines = lines_frame(spark, *[line(n, "2011-01-05") for n in range(2000)]).coalesce(1)
+    write_lines(lines, str(tmp_path / "packed"), "json")
+    write_lines(lines, str(tmp_path / "plain"), "json", compression="none")
+    (packed,), (plain,) = tmp_path.glob("packed/part-*"), tmp_path.glob("plain/part-*")
+    assert packed.stat().st_size < plain.stat().st_size / 5
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+
+
 @pytest.mark.parametrize(
     ("file_format", "text"),
     [
