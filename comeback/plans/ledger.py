@@ -24,9 +24,11 @@ class Ledger(Table):
     def open_with(self, rows: DataFrame) -> None:
         """Store the lines that precede the feed, unless that has been done.
 
-        They lie roughly in date order, so each task meets few months and no shuffle is needed.
+        A writing task sorts its lines by month, and one input split can unpack to gigabytes. So the
+        lines are rebalanced into tasks of Spark's advisory size, which also splits a busy moment.
         """
-        super().open_with(_with_month(rows).withColumn("message_id", F.lit(None)))
+        dealt = rows.hint("rebalance", "invoice_date")
+        super().open_with(_with_month(dealt).withColumn("message_id", F.lit(None)))
 
     def merge(self, feed: DataFrame) -> None:
         """Add each message that is not stored yet to its own month. No stored file is rewritten.
