@@ -153,6 +153,11 @@ def stored_files(folder: Path) -> dict[Path, int]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the Spark jobs of ``action`` take from files and caches."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that ``action`` runs."""
     context, group = spark.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -163,4 +168,4 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [scheduler.statusStore().lastStageAttempt(stage) for stage in stages]
