mixed_layout_ingest: find files' columns without scanning their rows

Symptom: Loading by name made three full passes only to learn column names: over the CSV text, the stored records and the Parquet files.
Evidence: On 1.5 million input lines those passes took 2,474,220 of the 10,902,129 rows read, and the 170 MB of CSV text was read twice.
Fix: Read just the first line or footer of each file (folders of over 1,000 files keep the distributed scan), and note the extra columns' names while the records are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1284 -> 1342 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.48 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5262 -> 4599 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.58 -> 27.04 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1351 -> 1091 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.48 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,11 +1,11 @@
 """Load invoice files into typed tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.operators.reports import control_totals
@@ -53,13 +53,18 @@ class RecordTable(Table):
         """The good records as typed invoice lines, with their file's name."""
         return self.read().where(F.col("status") == GOOD).select("file_name", *LINE_COLUMNS)
 
-    def wide_lines(self) -> DataFrame:
-        """The good records as typed invoice lines, then a text column for each of their extras."""
+    def wide_lines(self, names: Collection[str] | None = None) -> DataFrame:
+        """The good records as typed invoice lines, then a text column for each of their extras.
+
+        Unless the extras' ``names`` are given, the records are scanned for them.
+        """
         good = self.read().where(F.col("status") == GOOD)
-        names = good.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRAS + 1)
+        if names is None:
+            found = good.select(F.explode(F.map_keys("extras"))).distinct()
+            names = [name for (name,) in found.take(MAX_EXTRAS + 1)]
         if len(names) > MAX_EXTRAS:
             raise ValueError(f"the files have more than {MAX_EXTRAS} further columns")
-        extras = [F.col("extras")[name].alias(name) for (name,) in sorted(names)]
+        extras = [F.col("extras")[name].alias(name) for name in sorted(names)]
         return good.select(*LINE_COLUMNS, *extras)
 
     def quarantine(self) -> DataFrame:
@@ -77,11 +82,21 @@ def report_rejects(rejected: DataFrame, path: str) -> dict[str, int]:
 
 
 def ingest_files(
-    spark: SparkSession, input_path: str, table_path: str, dialect: Dialect = Dialect()
+    spark: SparkSession,
+    input_path: str,
+    table_path: str,
+    dialect: Dialect = Dialect(),
+    extras: Observation | None = None,
 ) -> RecordTable:
-    """Load delimited files into a table. Bad records never stop the job; a rerun replaces all."""
+    """Load delimited files into a table. Bad records never stop the job; a rerun replaces all.
+
+    During the write, ``extras`` observes ``names``: each list of extras that a good record has.
+    """
     table = RecordTable(spark, table_path)
-    table.replace(sort_records(read_text_lines(spark, input_path, dialect), dialect))
+    records = sort_records(read_text_lines(spark, input_path, dialect), dialect)
+    if extras is not None:
+        records = records.observe(extras, F.collect_set(F.map_keys("extras")).alias("names"))
+    table.replace(records)
     report_rejects(table.quarantine(), table.path)
     return table
 
@@ -105,7 +120,10 @@ def load_lines(
     match file_format.lower():
         case "csv":
             records_path = records_path or new_folder(spark, "records")
-            records = ingest_files(spark, input_path, records_path, dialect)
+            extras = Observation() if dialect.by_name else None
+            records = ingest_files(spark, input_path, records_path, dialect, extras)
+            if extras is not None:
+                return records.wide_lines(set().union(*extras.get["names"]))
         case "records":
             records = RecordTable(spark, input_path).existing()
         case "ledger":

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from comeback.sources import folders
+from comeback.sources import folders, headers
 from comeback.sources.files import file_stream
 from comeback.sources.schemas import EXPORT_COLUMNS, LINE_COLUMNS, LINE_TYPES
 from comeback.sources.workspace import stored
@@ -210,18 +210,25 @@ def _plain_file_name() -> Column:
     return F.url_decode(encoded).alias("file_name")
 
 
+def _headers(text: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each ``file_path`` with its ``header``, the first line that is not empty."""
+    files = text.inputFiles()
+    if len(files) <= headers.MAX_OPENED_FILES:
+        return headers.first_lines(text.sparkSession, files, dialect.line_end)
+    openings = text.where("_metadata.file_block_start = 0 AND value != ''")
+    numbered = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    by_file = numbered.toDF("file_path", "line", "number").groupBy("file_path")
+    return by_file.agg(F.min_by("line", "number").alias("header"))
+
+
 def _layouts(text: DataFrame, dialect: Dialect) -> DataFrame:
     """Each ``file_path`` with its ``layout``: the first line, and the column names in it.
 
     Raises ValueError for a file that lacks one of the eight columns or has a name twice.
     """
-    openings = text.where("_metadata.file_block_start = 0 AND value != ''")
-    numbered = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id())
-    headers = numbered.toDF("file_path", "line", "number").groupBy("file_path")
-    headers = headers.agg(F.min_by("line", "number").alias("header"))
     fields = F.coalesce(_split_fields(F.col("header"), dialect.separator), F.array())
     names = F.transform(fields, lambda field: F.coalesce(_unquoted(field), F.lit("unnamed")))
-    layouts = stored(headers.withColumn("names", names), "file-layouts")
+    layouts = stored(_headers(text, dialect).withColumn("names", names), "file-layouts")
 
     missing = F.array_except(F.lit(list(EXPORT_COLUMNS)), "names")
     faulty = layouts.where((F.size(missing) > 0) | (F.array_distinct("names") != F.col("names")))

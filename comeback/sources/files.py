@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from comeback.sources import folders
+from comeback.sources import folders, headers
 from comeback.sources.schemas import LINE_COLUMNS, LINE_TYPES, MESSAGE_SCHEMA, TABLE_SCHEMAS, quoted
 
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
@@ -76,7 +76,7 @@ def read_wide_lines(
 
     found = load(path)
     _require_columns(path, found.columns, columns)
-    if file_format in SELF_DESCRIBING_FORMATS:
+    if file_format in SELF_DESCRIBING_FORMATS and not _known_complete(found, file_format, columns):
         # A column that one file lacks reads as null there, so only such files need a closer look.
         fewest = F.least(*[F.count(quoted(name)) for name in columns]).alias("fewest")
         suspects = found.groupBy("_metadata.file_path").agg(fewest).where("fewest = 0")
@@ -89,6 +89,13 @@ def read_wide_lines(
     return lines.select(*fields).toDF(*LINE_COLUMNS, *extras)
 
 
+def _known_complete(found: DataFrame, file_format: str, columns: Sequence[str]) -> bool:
+    """Whether the footers alone show that every file behind ``found`` has all ``columns``."""
+    if file_format != "parquet" or len(files := found.inputFiles()) > headers.MAX_OPENED_FILES:
+        return False
+    return headers.footers_name_all(found.sparkSession, files, columns)
+
+
 def _require_columns(path: str, found: Sequence[str], columns: Sequence[str]) -> None:
     if missing := [name for name in columns if name not in found]:
         raise ValueError(f"{path} lacks the columns {missing}; it has {found}")

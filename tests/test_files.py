@@ -4,11 +4,14 @@ import gzip
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from comeback.operators.preparation import prepare_lines
+from comeback.plans import ingest
 from comeback.plans.ingest import audit_archive, ingest_files, load_lines, load_mixed_layouts
 from comeback.queries.inputs import ledger
+from comeback.sources import headers
 from comeback.sources.delimited import (
     Dialect,
     parse_records,
@@ -20,7 +23,7 @@ from comeback.sources.files import read_lines, read_table, write_lines
 from comeback.sources.literals import small_frame
 from comeback.sources.schemas import ARCHIVE_SCHEMA, EXPORT_COLUMNS, LINE_COLUMNS
 from comeback.streaming.lines import FileLoader
-from tests.support import HEADER, assert_same_rows, line, lines_frame
+from tests.support import HEADER, assert_same_rows, line, lines_frame, rows_read
 
 FIELDS = dict(zip(LINE_COLUMNS, ["1", "A", "mug", "1", "2011-01-05 08:00:00", "1", "7", "France"]))
 TYPED = line(7, "2011-01-05 08:00")
@@ -200,3 +203,72 @@ def test_by_name_one_typed_file_among_others_may_not_lack_a_column(spark, tmp_pa
     lines.drop("price").write.parquet(path, mode="append")
     with pytest.raises(ValueError, match="lacks.*'price'"):
         load_lines(spark, path, "parquet", dialect=Dialect(by_name=True))
+
+
+def test_by_name_no_rows_are_read_only_to_find_the_columns(spark, tmp_path):
+    files, typed = tmp_path / "files", str(tmp_path / "typed")
+    files.mkdir()
+    (files / "a.csv").write_text("\n".join([f"{HEADER},Till", *[f"{record()},4"] * 500]))
+    lines_frame(spark, *[TYPED] * 500).toDF(*EXPORT_COLUMNS).write.parquet(typed)
+    formats = {str(files): "csv", typed: "parquet"}
+    read = rows_read(spark, lambda: load_mixed_layouts(spark, formats, f"{tmp_path}/records"))
+    assert 500 < read < 550
+
+
+@pytest.fixture(params=["opened", "scanned"])
+def few_or_many_files(request, monkeypatch):
+    """First files are few enough to be opened one by one, then they are too many."""
+    if request.param == "scanned":
+        monkeypatch.setattr(headers, "MAX_OPENED_FILES", 0)
+
+
+def test_by_name_headers_are_found_in_awkward_files(spark, tmp_path, few_or_many_files):
+    files, records = tmp_path / "in 100%", str(tmp_path / "records")
+    text = f"{HEADER},Till\n{record()},4\n".encode()
+    packed = small_frame(spark, [[text.decode()]], "value string")
+    packed.write.text(str(files), compression="bzip2")
+    contents = {
+        "a b+c%41#Счета.csv": text,
+        "blank lines.csv": "\ufeff\n\n".encode() + text,
+        "crlf.csv": text.replace(b"\n", b"\r\n"),
+        "cr.csv": text.replace(b"\n", b"\r"),
+        "packed.csv.gz": gzip.compress(text),
+        "packed.csv.zst": pa.compress(text, "zstd", asbytes=True),
+        "nulls.csv": f"{HEADER},Till\n,,,,,,,,\n,,,,,,,,".encode(),
+        "empty.csv": b"",
+        "blank.csv": b"\n\n",
+        "only header.csv": f"{HEADER},Größe".encode("latin-1"),
+        "only bad.csv": f"{HEADER},Shelf\n{record(price='x')},1".encode(),
+    }
+    for name, content in contents.items():
+        (files / name).write_bytes(content)
+    loaded = load_lines(spark, str(files), "csv", records, Dialect(by_name=True))
+    assert loaded.columns == [*LINE_COLUMNS, "Till"]
+    assert_same_rows(loaded, [(*TYPED, "4")] * 7 + [(*[None] * 8, "")] * 2)
+    table = ingest.RecordTable(spark, records)
+    assert_same_rows(table.wide_lines(), loaded)
+    assert_same_rows(table.quarantine().drop("line_text"), [("only bad.csv", "price")])
+
+
+@pytest.mark.parametrize("text", ["", "\n", f"{HEADER},Till", f"{HEADER},Till\ncut short"])
+def test_by_name_a_file_without_good_records_adds_nothing(spark, tmp_path, text, few_or_many_files):
+    (tmp_path / "a.csv").write_text(text)
+    loaded = load_lines(spark, str(tmp_path), "csv", dialect=Dialect(by_name=True))
+    assert (loaded.columns, loaded.count()) == ([*LINE_COLUMNS], 0)
+
+
+def test_by_name_too_many_further_columns_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_EXTRAS", 1)
+    for name in ("Till", "Shelf"):
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER},{name}\n{record()},4")
+    with pytest.raises(ValueError, match="more than 1 further"):
+        load_lines(spark, str(tmp_path), "csv", dialect=Dialect(by_name=True))
+
+
+def test_by_name_a_folder_may_supply_a_column_and_an_empty_file_lack_one(
+    spark, tmp_path, few_or_many_files
+):
+    path, lines = str(tmp_path / "typed"), lines_frame(spark, TYPED, TYPED)
+    lines.write.partitionBy("country").parquet(path)
+    lines_frame(spark).select("invoice").write.parquet(f"{path}/country=France", mode="append")
+    assert_same_rows(load_lines(spark, path, "parquet", dialect=Dialect(by_name=True)), lines)
