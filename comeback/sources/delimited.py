mixed_layout_ingest: locate columns once per file, not once per line

Symptom: Parsing by name searched the header for all eight columns on every line, and built a map of all fields only to drop those eight again.
Evidence: On 1.5 million input lines the parsing stage was the most expensive one, with 25 s of JVM CPU for 989,676 CSV lines.
Fix: Keep the positions of the eight columns and of the extras in each file's layout, and build the map from the extras alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1284 -> 1342 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.48 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5262 -> 4599 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.58 -> 27.04 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1351 -> 1091 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.48 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -124,12 +124,12 @@ def parse_records(text_lines: DataFrame, dialect: Dialect = Dialect()) -> DataFr
     """
     line, fields = F.col("line_text"), F.col("_fields")
     if dialect.by_name:
-        header, width = F.col("layout.header"), F.size("layout.names")
-        places = [F.array_position("layout.names", name).cast("int") - 1 for name in EXPORT_COLUMNS]
+        header, width = F.col("layout.header"), F.col("layout.width")
+        places = [F.col("layout.places")[number] for number in range(len(LINE_COLUMNS))]
         # An empty extra stays empty, since null stands for a column that the file lacks.
-        texts = F.transform(fields, lambda field: F.coalesce(_unquoted(field), F.lit("")))
-        named = F.map_from_arrays("layout.names", texts)
-        others = F.map_filter(named, lambda name, _: ~name.isin(*EXPORT_COLUMNS))
+        others = F.transform_values(
+            "layout.extra_places", lambda _, at: F.coalesce(_unquoted(F.get(fields, at)), F.lit(""))
+        )
         extras = [F.when(F.array_size(fields) == width, others).alias("extras")]
     else:
         header, width = F.lit(dialect.header_line if dialect.header else ""), len(LINE_COLUMNS)
@@ -222,7 +222,7 @@ def _headers(text: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def _layouts(text: DataFrame, dialect: Dialect) -> DataFrame:
-    """Each ``file_path`` with its ``layout``: the first line, and the column names in it.
+    """Each ``file_path`` with its ``layout``: the first line, and where each column stands.
 
     Raises ValueError for a file that lacks one of the eight columns or has a name twice.
     """
@@ -235,4 +235,15 @@ def _layouts(text: DataFrame, dialect: Dialect) -> DataFrame:
     for file_path, found, absent in faulty.select("file_path", "names", missing).take(1):
         fault = f"lacks the columns {absent}" if absent else "names a column twice"
         raise ValueError(f"{file_path} {fault}; it has {found}")
-    return layouts.select("file_path", F.struct("header", "names").alias("layout"))
+
+    def place(name: Column | str) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
+    extras = F.array_except("names", F.lit(list(EXPORT_COLUMNS)))
+    layout = F.struct(
+        "header",
+        F.size("names").alias("width"),
+        F.array(*map(place, EXPORT_COLUMNS)).alias("places"),
+        F.map_from_arrays(extras, F.transform(extras, place)).alias("extra_places"),
+    )
+    return layouts.select("file_path", layout.alias("layout"))

@@ -22,8 +22,9 @@ from comeback.sources.delimited import (
 from comeback.sources.files import read_lines, read_table, write_lines
 from comeback.sources.literals import small_frame
 from comeback.sources.schemas import ARCHIVE_SCHEMA, EXPORT_COLUMNS, LINE_COLUMNS
+from comeback.sources.workspace import stored
 from comeback.streaming.lines import FileLoader
-from tests.support import HEADER, assert_same_rows, line, lines_frame, rows_read
+from tests.support import HEADER, assert_same_rows, line, lines_frame, physical_plan, rows_read
 
 FIELDS = dict(zip(LINE_COLUMNS, ["1", "A", "mug", "1", "2011-01-05 08:00:00", "1", "7", "France"]))
 TYPED = line(7, "2011-01-05 08:00")
@@ -272,3 +273,15 @@ def test_by_name_a_folder_may_supply_a_column_and_an_empty_file_lack_one(
     lines.write.partitionBy("country").parquet(path)
     lines_frame(spark).select("invoice").write.parquet(f"{path}/country=France", mode="append")
     assert_same_rows(load_lines(spark, path, "parquet", dialect=Dialect(by_name=True)), lines)
+
+
+def test_by_name_columns_are_located_once_per_file_and_not_per_line(spark, tmp_path):
+    dialect, good = Dialect(by_name=True), f'"",{record()},"a,""b"""'
+    texts = [f"Till,{HEADER},", good, good, "," * 9, f"{good},", record(), f'"open,{record()},1']
+    (tmp_path / "a.csv").write_text("\n".join(texts))
+    text_lines = stored(read_text_lines(spark, str(tmp_path), dialect), "text-lines")
+    parsed = parse_records(text_lines, dialect)
+    assert "array_position" not in physical_plan(parsed)
+    found = parsed.where("reason IS NULL").select(*LINE_COLUMNS, "extras.Till", "extras.unnamed")
+    assert_same_rows(found, [(*TYPED, "", 'a,"b"')] * 2 + [(*[None] * 8, "", "")])
+    assert_same_rows(parsed.where("reason = 'fields'").select("extras"), [(None,)] * 3)
