@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from comeback.operators.joins import with_keys
+from comeback.operators.joins import BROADCAST_KEYS, not_yet_stored, with_keys
 from comeback.parallel import shuffle_tasks
 from comeback.sources import folders
 from comeback.sources.literals import small_frame
@@ -217,12 +217,29 @@ class GrowingTable(Table):
         rows = self._scan(current) if keys is None or not current else self._lookup(keys)
         return (self._merged(rows) if len(current) > 1 else rows).select(*self.columns)
 
+    def missing(self, keys: DataFrame) -> DataFrame:
+        """The distinct rows of ``keys`` that no stored row agrees with in all their columns."""
+        keys = self._typed(keys)
+        known, count = self._candidates(keys)
+        # Broadcast keys spare most stored rows a shuffle. Shuffled ones would repeat the anti join.
+        if count <= BROADCAST_KEYS:
+            known = with_keys(known, keys, count)
+        return not_yet_stored(keys, known, keys.columns)
+
     def _lookup(self, keys: DataFrame) -> DataFrame:
+        keys = self._typed(keys)
+        rows, count = self._candidates(keys)
+        return with_keys(rows, keys, count)
+
+    def _typed(self, keys: DataFrame) -> DataFrame:
         # Equal numbers of different types have different hashes.
-        keys = keys.to(StructType([self._struct[name] for name in keys.columns]))
+        return keys.to(StructType([self._struct[name] for name in keys.columns]))
+
+    def _candidates(self, keys: DataFrame) -> tuple[DataFrame, int]:
+        """The stored rows in the partitions and the range of ``keys``, and the number of keys."""
         placed, leading = self._with_bucket(keys), keys.columns[0]
         if not self.partition_by or self.partition_by[0] not in placed.columns:
-            return with_keys(self._scan(self._current_folders()), keys)
+            return self._scan(self._current_folders()), keys.count()
         partition = F.col(self.partition_by[0])
         outline = [F.collect_set(partition), F.count("*"), F.min(leading), F.max(leading)]
         wanted, count, least, greatest = placed.agg(*outline).first()
@@ -230,7 +247,7 @@ class GrowingTable(Table):
             rows = self._scan(self._partitions_like(f"{{{','.join(map(str, wanted))}}}"))
         else:
             rows = self._scan(self._current_folders()).where(partition.isin(wanted))
-        return with_keys(rows.where(F.col(leading).between(least, greatest)), keys, count)
+        return rows.where(F.col(leading).between(least, greatest)), count
 
     def _compact(self) -> None:
         def level(version: folders.Version) -> int | None:

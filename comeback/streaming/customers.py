@@ -16,7 +16,6 @@ from comeback.functions.lines import MONEY, is_cancellation
 from comeback.functions.months import dated_within, parse_month
 from comeback.models.classifiers import Classifier
 from comeback.operators.features import VALUE_COUNTS, feature_columns, training_set
-from comeback.operators.joins import not_yet_stored
 from comeback.operators.preparation import attributable
 from comeback.operators.totals import (
     combined,
@@ -143,8 +142,7 @@ class LiveFeatures(_CustomerJob, FeedJob):
 
     def fold(self, messages: DataFrame, tag: str) -> None:
         # Each write depends only on the writes before it, so a replay can resume between them.
-        values = self._values(messages)
-        self.seen.append(not_yet_stored(values, self.seen.read(values), values.columns), tag)
+        self.seen.append(self.seen.missing(self._values(messages)), tag)
         stored = self.table.read(messages.select("customer_id"))
         self.table.upsert(_added_up(stored.unionByName(self._additions(messages, tag))), tag)
 

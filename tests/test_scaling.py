@@ -2,16 +2,20 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from comeback.operators.features import VALUE_COUNTS
+from comeback.operators import joins
+from comeback.operators.features import VALUE_COUNTS, customer_features
 from comeback.operators.ordering import with_ranges, within_ranges
+from comeback.operators.preparation import with_feed
 from comeback.operators.totals import sightings
 from comeback.plans.training_tables import RefreshableTrainingSet
 from comeback.queries import customers, lines, training
 from comeback.queries.inputs import ledger
+from comeback.sources import tables as stored_tables
 from comeback.sources.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder
 from comeback.streaming.customers import LiveFeatures, LiveLabels
 from tests.support import (
@@ -19,6 +23,7 @@ from tests.support import (
     feed_frame,
     largest_task_share,
     line,
+    lines_frame,
     physical_plan,
     rows_read,
     run_sql,
@@ -76,6 +81,24 @@ def test_a_batch_of_one_message_reads_little_of_the_state(spark, sample_dir, tmp
     assert 0 < read < 0.1 * sum(table.read().count() for table in tables)
 
 
+def test_a_batch_too_large_to_broadcast_meets_the_seen_values_once(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    for module in (joins, stored_tables):
+        monkeypatch.setattr(module, "BROADCAST_KEYS", 0, raising=False)
+    known, new = line(1, "2011-01-05"), line(1, "2011-02-05", "C2", "B")
+    odd = [line(1, "2011-03-05", None, None), line(None, "2011-03-05"), line(2, None)]
+    opening = lines_frame(spark, known)
+    feed = feed_frame(spark, (0, new), *enumerate([new, new, known, *odd]))
+    job = LiveFeatures(spark, str(tmp_path))
+    job.open_with(opening)
+    job.seen.append = Mock(wraps=job.seen.append)
+    job.store(job.transform(feed), "batch-0")
+    plan = physical_plan(job.seen.append.call_args.args[0])
+    assert re.findall(r"Join type: (\w+)", plan) == ["LeftAnti"]
+    assert_same_rows(job.result(), customer_features(with_feed(opening, feed)))
+
+
 def test_running_totals_take_one_shuffle_into_even_ranges(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("if(id < 100, 'few', 'many') AS kind", "id * id AS score")
     ranged = with_ranges(rows, ["score"], ["kind"])
