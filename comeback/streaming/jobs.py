@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +85,9 @@ class FeedJob(StreamJob):
         """Update the job's other tables, if any, with messages that it has not had before."""
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        with read_once(batch.withColumn("posted_day", F.to_date("posted_at"))) as delivered:
+        # The first batch has no earlier messages to look up, so only the write reads it.
+        at_hand = nullcontext if self.received.is_unwritten() else read_once
+        with at_hand(batch.withColumn("posted_day", F.to_date("posted_at"))) as delivered:
             known = self.received.read(delivered.select("message_id", "posted_day"))
             self.received.append(not_yet_stored(delivered, known, ["message_id"]), tag)
         with read_once(self.received.read_write(tag)) as messages:

@@ -99,6 +99,25 @@ def test_a_batch_too_large_to_broadcast_meets_the_seen_values_once(
     assert_same_rows(job.result(), customer_features(with_feed(opening, feed)))
 
 
+def test_a_batch_is_cached_only_if_there_are_earlier_messages_to_look_up(spark, tmp_path):
+    sale, blank = line(1, "2011-01-05"), line(1, "2011-02-05", None, None, None, None)
+    opening = lines_frame(spark, sale)
+    feed = feed_frame(spark, (1, sale), (1, sale), (2, blank), (3, line(None, None)))
+    job = LiveFeatures(spark, str(tmp_path))
+    job.open_with(opening)
+    append, cached = job.received.append, []
+
+    def note_and_append(rows, tag):
+        cached.append("InMemoryTableScan" in physical_plan(rows))
+        append(rows, tag)
+
+    job.received.append = note_and_append
+    for number, batch in enumerate([feed, feed, feed_frame(spark)]):
+        job.store(job.transform(batch), f"batch-{number}")
+    assert cached[:2] == [False, True]
+    assert_same_rows(job.result(), customer_features(with_feed(opening, feed)))
+
+
 def test_running_totals_take_one_shuffle_into_even_ranges(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("if(id < 100, 'few', 'many') AS kind", "id * id AS score")
     ranged = with_ranges(rows, ["score"], ["kind"])
